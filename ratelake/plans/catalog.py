@@ -278,3 +278,46 @@ def rate_as_of(spark, folder):
 
 def latest_rates(spark, folder):
     return reports.latest_rates(_table(spark, folder, "rate_history"))
+
+
+# Incremental jobs, each run over everything available now.
+
+
+def stream_clean_quotes(spark, folder):
+    from ratelake.streaming.clean_stream import stream_clean_quotes as run
+    from ratelake.streaming.sources import table_glob
+
+    configure(spark)
+    return run(
+        spark,
+        table_glob(folder, "flat_quotes"),
+        zone=scratch_path(spark, "validated-zone"),
+        checkpoint=scratch_path(spark, "stream-checkpoint"),
+    )
+
+
+def stream_land_responses(spark, folder):
+    from ratelake.streaming.land_stream import stream_land_responses as run
+    from ratelake.streaming.sources import table_glob
+
+    configure(spark)
+    return run(
+        spark,
+        table_glob(folder, "quote_responses"),
+        zone=scratch_path(spark, "raw-zone"),
+        checkpoint=scratch_path(spark, "stream-checkpoint"),
+    )
+
+
+def incremental_snapshot_load(spark, folder):
+    from ratelake.streaming.history_stream import incremental_snapshot_load as run
+    from ratelake.streaming.sources import table_glob
+
+    return run(
+        spark,
+        table_glob(folder, "snapshot_docs"),
+        start=_table(spark, folder, "rate_history"),
+        history=scratch_path(spark, "history"),
+        state=scratch_path(spark, "fold-state"),
+        checkpoint=scratch_path(spark, "stream-checkpoint"),
+    )

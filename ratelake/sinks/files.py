@@ -34,14 +34,14 @@ def _dynamic(writer):
 def land_documents(docs: DataFrame, path: str) -> None:
     """Write documents (one line each) to the raw zone, partitioned by run_date. A rerun
     overwrites only the run dates it lands."""
-    _dynamic(docs.select("document", "run_date").write).partitionBy("run_date").text(path)
+    _dynamic(docs.select("document", "run_date").hint("rebalance", "run_date").write).partitionBy("run_date").text(path)
 
 
 def write_csv_by_run_date(rows: DataFrame, path: str, single_file: bool = True) -> None:
     """Write rows as CSV with a header, one folder per run_date, replacing only the run dates
     present. With ``single_file`` each run date is written by one task, so it gets exactly
     one file."""
-    data = rows.repartition("run_date") if single_file else rows
+    data = rows.repartition("run_date") if single_file else rows.hint("rebalance", "run_date")
     _dynamic(data.write).options(**CSV_OPTIONS).partitionBy("run_date").csv(path)
 
 

@@ -24,9 +24,10 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists_at(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
     try:
-        spark.read.schema(HISTORY).parquet(path).limit(0).collect()
+        spark.read.parquet(path).schema
         return True
     except AnalysisException:
         return False
@@ -35,7 +36,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def create_history_table(spark: SparkSession, path: str) -> bool:
     """Create an empty table (date, base, currency, rate) partitioned by date if absent.
     Returns True when it was created."""
-    if table_exists(spark, path):
+    if table_exists_at(spark, path):
         return False
     spark.createDataFrame([], HISTORY).write.mode("errorifexists").partitionBy("date").parquet(path)
     return True
