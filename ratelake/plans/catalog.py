@@ -17,7 +17,7 @@ from ratelake.operators import reports
 from ratelake.operators import snapshots as snap
 from ratelake.plans import jobs
 from ratelake.session import configure, scratch_path
-from ratelake.sinks.files import CSV_OPTIONS, land_documents, write_daily_csv as write_daily_files
+from ratelake.sinks.files import CSV_READ_OPTIONS, land_documents, write_daily_csv as write_daily_files
 from ratelake.sinks.history_table import load_history_batches, read_history, write_history
 from ratelake.sources.files import read_landed_lines, read_validated_csv
 from ratelake.sources.rest import fetch_quotes
@@ -156,7 +156,7 @@ def export_uncleaned(spark, folder):
     jobs.export_uncleaned(docs, out)
     return (
         spark.read.schema("date string, base string, currency string, rate string, run_date date")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .csv(out)
         .select("run_date", "date", "base", "currency", "rate")
     )

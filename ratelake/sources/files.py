@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelake.operators.replies import parse_documents
-from ratelake.sinks.files import CSV_OPTIONS
+from ratelake.sinks.files import CSV_OPTIONS, CSV_READ_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ def read_validated_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in names] + [T.StructField("run_date", T.DateType())]
     )
-    raw = spark.read.options(**CSV_OPTIONS).option("enforceSchema", False).schema(schema).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", False).schema(schema).csv(path)
     ts_format = CSV_OPTIONS["timestampFormat"]
     typed = raw.select(
         "run_date",
