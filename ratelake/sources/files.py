@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratelake.functions.replies import parse_reply
 from ratelake.operators.replies import parse_documents
 from ratelake.sinks.files import CSV_OPTIONS, CSV_READ_OPTIONS
 
@@ -26,36 +27,31 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return parse_documents(lines, "value").select("run_date", "date", "base", "rates")
 
 
-def read_document_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """Documents stored one per file, in folders ``run_date=YYYY-MM-DD``, each file read whole.
+def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+    """Documents stored one per file under ``path``, each file read whole, in one scan.
 
-    Returns file, run_date (from the folder), value (the file text). Every folder is read in
-    one scan.
+    Returns the file path, every partition column of the folder layout (such as
+    ``run_date=YYYY-MM-DD``) and ``value``, the file text.
     """
-    files = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", False)
-        .schema(LANDED_LINE)
-        .text(path)
-    )
-    return files.select(F.col("_metadata.file_name").alias("file"), "run_date", "value")
+    files = spark.read.text(path, wholetext=True)
+    others = [c for c in files.columns if c != "value"]
+    return files.select(F.col("_metadata.file_path").alias("file"), *others, "value")
 
 
 def scan_document_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(snapshot rows, rejects) from one-document-per-file storage.
 
-    Snapshot rows carry file, run_date, date, base, rates; parsing follows the reply rules
-    (numbers as written). ``rejects`` lists files whose text is not one usable document.
+    Snapshot rows carry the file, the partition columns, date, base and rates, parsed by the
+    reply rules (numbers as written). ``rejects`` lists files whose text is not one usable
+    document, with the reason; they are counted, never fatal.
     """
     files = read_document_files(spark, path)
-    from ratelake.functions.replies import parse_reply
-
+    keep = [c for c in files.columns if c != "value"]
     parsed = files.withColumn("doc", parse_reply("value"))
     good = parsed.where(F.col("doc.verdict").isNull()).select(
-        "file", "run_date", F.col("doc.date").alias("date"), F.col("doc.base").alias("base"), F.col("doc.rates").alias("rates")
+        *keep, F.col("doc.date").alias("date"), F.col("doc.base").alias("base"), F.col("doc.rates").alias("rates")
     )
-    rejects = parsed.where(F.col("doc.verdict").isNotNull()).select("file", "run_date", F.col("doc.verdict").alias("reason"))
+    rejects = parsed.where(F.col("doc.verdict").isNotNull()).select(*keep, F.col("doc.verdict").alias("reason"))
     return good, rejects
 
 
