@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.sinks.layout import cluster_by, write_tasks
+
 log = logging.getLogger(__name__)
 
 # CSV settings that make a write and a read an exact round trip: white space and Unicode in
@@ -39,14 +41,18 @@ def _dynamic(writer):
 def land_documents(docs: DataFrame, path: str) -> None:
     """Write documents (one line each) to the raw zone, partitioned by run_date. A rerun
     overwrites only the run dates it lands."""
-    _dynamic(docs.select("document", "run_date").hint("rebalance", "run_date").write).partitionBy("run_date").text(path)
+    data = docs.select("document", "run_date").persist()
+    try:
+        _dynamic(cluster_by(data, "run_date").write).partitionBy("run_date").text(path)
+    finally:
+        data.unpersist()
 
 
 def write_csv_by_run_date(rows: DataFrame, path: str, single_file: bool = True) -> None:
     """Write rows as CSV with a header, one folder per run_date, replacing only the run dates
     present. With ``single_file`` each run date is written by one task, so it gets exactly
     one file."""
-    data = rows.repartition("run_date") if single_file else rows.hint("rebalance", "run_date")
+    data = rows.repartition(write_tasks(rows), "run_date") if single_file else cluster_by(rows, "run_date")
     _dynamic(data.write).options(**CSV_OPTIONS).partitionBy("run_date").csv(path)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratelake.operators.history import accepted_batches, refused_runs
 from ratelake.operators.joins import KeyTable, join_null_safe
 from ratelake.schemas import HISTORY, HISTORY_COLUMNS
+from ratelake.sinks.layout import cluster_by
 
 log = logging.getLogger(__name__)
 
@@ -42,21 +43,21 @@ def create_history_table(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _write_days(rows: DataFrame, path: str, mode: str) -> None:
-    # Rebalancing by day clusters each day's rows while letting adaptive execution split a
-    # very large day over several tasks, instead of giving it to one.
-    clustered = rows.select(*HISTORY_COLUMNS).hint("rebalance", "date")
-    writer = clustered.write.mode(mode)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("date").parquet(path)
+def write_days(rows: DataFrame, path: str, counts: KeyTable | None = None) -> None:
+    """Rewrite the day partitions ``rows`` holds; other partitions are not touched."""
+    clustered = cluster_by(rows.select(*HISTORY_COLUMNS), "date", counts)
+    clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
 def write_history(rows: DataFrame, path: str) -> None:
     """Write the whole table afresh, replacing any previous content."""
-    rows.select(*HISTORY_COLUMNS).hint("rebalance", "date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("date").parquet(path)
+    data = rows.select(*HISTORY_COLUMNS).persist()
+    try:
+        cluster_by(data, "date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "date"
+        ).parquet(path)
+    finally:
+        data.unpersist()
 
 
 def load_history_batches(spark: SparkSession, path: str, batches: DataFrame) -> list:
@@ -72,9 +73,12 @@ def load_history_batches(spark: SparkSession, path: str, batches: DataFrame) ->
     if refused:
         log.warning("refused %d batches holding a null quote date: %s", len(refused), refused[:20])
     accepted = accepted_batches(batches)
-    winners = KeyTable(accepted.groupBy("date").agg(F.max("run_date").alias("run_date")))
+    # Per day, the latest accepted run and how many rows it brings (for the file layout).
+    per_run = accepted.groupBy("date", "run_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    latest = per_run.groupBy("date").agg(F.max(F.struct("run_date", "n_rows")).alias("w"))
+    winners = KeyTable(latest.select("date", "w.run_date", "w.n_rows"))
     if winners.rows == 0:
         return refused
-    fresh = join_null_safe(accepted, winners.side(), ["date", "run_date"], "left_semi")
-    _write_days(fresh, path, "overwrite")
+    fresh = join_null_safe(accepted, winners.side("date", "run_date"), ["date", "run_date"], "left_semi")
+    write_days(fresh, path, winners)
     return refused

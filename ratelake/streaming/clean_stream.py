@@ -16,6 +16,7 @@ from ratelake.functions.text import DEFAULT_SENTINELS, parse_quote_ts, parse_rat
 from ratelake.operators.clean import drop_missing_rates
 from ratelake.schemas import RAW_QUOTE, RAW_QUOTE_COLUMNS
 from ratelake.sinks.history_table import table_exists_at
+from ratelake.sinks.layout import cluster_by
 from ratelake.streaming.sources import read_stream, run_to_completion
 
 ZONE_COLUMNS = ["run_date", "source_file", "date", "base", "currency", "rate"]
@@ -40,8 +41,9 @@ def append_clean_batch(batch: DataFrame, zone: str, sentinels=DEFAULT_SENTINELS)
         if table_exists_at(spark, zone):
             seen = spark.read.parquet(zone).where(F.col("run_date").isin(run_dates)).select("run_date", "row_key")
             fresh = kept.join(seen, ["run_date", "row_key"], "left_anti")
-        typed = fresh.withColumn("date", parse_quote_ts("date"))
-        typed.select(*ZONE_COLUMNS, "row_key").hint("rebalance", "run_date").write.mode("append").partitionBy("run_date").parquet(zone)
+        typed = fresh.withColumn("date", parse_quote_ts("date")).select(*ZONE_COLUMNS, "row_key").persist()
+        cluster_by(typed, "run_date").write.mode("append").partitionBy("run_date").parquet(zone)
+        typed.unpersist()
     finally:
         kept.unpersist()
 

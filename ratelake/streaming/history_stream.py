@@ -29,7 +29,8 @@ from ratelake.operators.history import conform
 from ratelake.operators.joins import KeyTable
 from ratelake.operators.snapshots import flatten_rates
 from ratelake.schemas import HISTORY, HISTORY_COLUMNS
-from ratelake.sinks.history_table import table_exists_at, write_history
+from ratelake.sinks.history_table import table_exists_at, write_days, write_history
+from ratelake.sinks.layout import cluster_by, write_tasks
 from ratelake.streaming.sources import read_stream, run_to_completion
 
 log = logging.getLogger(__name__)
@@ -78,7 +79,9 @@ class HistoryFold:
             seen = self._staged_runs(run_dates).select("doc_id").distinct()
             new_docs = docs.join(seen, "doc_id", "left_anti")
         flat = flatten_rates(new_docs, keep=("doc_id", "run_date", "date", "base"))
-        flat.hint("rebalance", "run_date").write.mode("append").partitionBy("run_date").parquet(self.staged)
+        flat = flat.persist()
+        cluster_by(flat, "run_date").write.mode("append").partitionBy("run_date").parquet(self.staged)
+        flat.unpersist()
         if not table_exists_at(spark, self.staged):
             return
 
@@ -89,7 +92,7 @@ class HistoryFold:
             days = batches.where(F.col("date").isNotNull()).select("run_date", "date").distinct()
             index_rows = days.join(refused, "run_date")
             (
-                index_rows.hint("rebalance", "run_date")
+                index_rows.repartition(write_tasks(index_rows), "run_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("run_date")
@@ -113,13 +116,7 @@ class HistoryFold:
                 fresh = self._batches(winner_runs).join(winners.side(), ["date", "run_date"], "left_semi")
                 rows = rows.unionByName(fresh.select(*HISTORY_COLUMNS))
             rows = rows.persist()
-            (
-                rows.hint("rebalance", "date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date")
-                .parquet(self.history)
-            )
+            write_days(rows, self.history)
             self._clear_emptied_days(touched.frame, rows)
             rows.unpersist()
         finally:
