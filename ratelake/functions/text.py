@@ -17,14 +17,16 @@ DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NOT_A_NUMBER = r"^[+-]?nan$"
 POSITIVE_INFINITY = r"^\+?inf(inity)?$"
 NEGATIVE_INFINITY = r"^-inf(inity)?$"
-SURROUNDING_SPACE = r"^\s+|\s+$"
+# White space stripped from rate text before it is read as a number.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Quote date text: YYYY-MM-DD, then optionally a space or T with HH:MM[:SS[.fraction]] and an
-# optional zone (Z, +-HH, +-HH:MM, +-HHMM). No zone means UTC.
+# optional zone (Z, +-HH, +-HH:MM, +-HHMM). No zone, or Z, means UTC. Groups: year, month,
+# day, hour, minute, second, fraction, offset.
 QUOTE_DATE = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?"
-    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
+    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-5][0-9])(?:\.([0-9]+))?)?"
+    r"(?:Z|([+-][0-9]{2}(?::?[0-9]{2})?))?)?$"
 )
 
 # The provider's sentinel for a missing rate; case matters.
@@ -51,7 +53,7 @@ def parse_rate(rate: Column | str) -> Column:
     infinity in any case with an optional sign. Overflow gives a signed infinity and
     underflow zero.
     """
-    text = F.regexp_replace(_col(rate), SURROUNDING_SPACE, "")
+    text = F.btrim(_col(rate), F.lit(WHITE_SPACE))
     lowered = F.lower(text)
     return (
         F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
@@ -62,39 +64,31 @@ def parse_rate(rate: Column | str) -> Column:
     )
 
 
+# Steps that rewrite a quote date of the accepted form into yyyy-MM-dd HH:mm:ss.fraction+HH:MM.
+_CANONICAL_STEPS = (
+    (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1 00:00"),  # a bare day is midnight
+    (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 "),  # T separator
+    (r"^(.{16})(?![0-9:])", "$1:00"),  # seconds
+    (r"^(.{19})(?![.0-9])", "$1.0"),  # fraction
+    (r"^(.{20}[0-9]+)$", "$1+00:00"),  # no zone is UTC
+    (r"Z$", "+00:00"),
+    (r"([+-][0-9]{2})$", "$1:00"),
+    (r"([+-][0-9]{2})([0-9]{2})$", "$1:$2"),
+)
+_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSSSSXXX"
+
+
 def parse_quote_ts(text: Column | str) -> Column:
     """Quote date text as a UTC instant, or null when it is not a date of the accepted form.
 
-    Impossible days, out-of-range times and other layouts give null. Fractions beyond
-    microseconds are truncated.
+    Impossible days, out-of-range times and other layouts give null. Text of the accepted
+    form is rewritten step by step into one canonical layout and parsed strictly; each step
+    is used once, so the expression stays cheap wherever the optimizer copies it.
     """
-    text = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, QUOTE_DATE, i)
-
-    hour = F.when(part(4) == "", F.lit("00")).otherwise(part(4))
-    minute = F.when(part(5) == "", F.lit("00")).otherwise(part(5))
-    second = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(second, F.lit("."), fraction).cast("decimal(8,6)")
-    zone = part(8)
-    offset = (
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00"))
-        .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-        .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-        .otherwise(zone)
-    )
-    built = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        seconds,
-        offset,
-    )
-    return F.when(text.rlike(QUOTE_DATE) & (second.cast("int") < 60), built)
+    canonical = F.regexp_extract(_col(text), QUOTE_DATE, 0)  # empty unless of the accepted form
+    for pattern, replacement in _CANONICAL_STEPS:
+        canonical = F.regexp_replace(canonical, pattern, replacement)
+    return F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
 
 
 def utc_day(ts: Column | str) -> Column:

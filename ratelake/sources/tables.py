@@ -14,6 +14,19 @@ FEED_TABLES = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster's cores when it has fewer partitions.
+
+    A small Parquet file is one row group and so one scan task; the parsing that follows would
+    then run on one core. Large inputs already have more splits than cores and are left as
+    they are. Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as ``<folder>/<name>.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))

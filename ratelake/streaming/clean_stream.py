@@ -17,6 +17,7 @@ from ratelake.operators.clean import drop_missing_rates
 from ratelake.schemas import RAW_QUOTE, RAW_QUOTE_COLUMNS
 from ratelake.sinks.history_table import table_exists_at
 from ratelake.sinks.layout import cluster_by
+from ratelake.sources.tables import spread
 from ratelake.streaming.sources import read_stream, run_to_completion
 
 ZONE_COLUMNS = ["run_date", "source_file", "date", "base", "currency", "rate"]
@@ -30,7 +31,7 @@ def raw_row_key(columns=RAW_QUOTE_COLUMNS):
 def append_clean_batch(batch: DataFrame, zone: str, sentinels=DEFAULT_SENTINELS) -> None:
     """Clean one micro-batch and append its new rows to the validated zone."""
     spark = batch.sparkSession
-    present = drop_missing_rates(batch.select(*RAW_QUOTE_COLUMNS), sentinels).distinct()
+    present = drop_missing_rates(spread(batch).select(*RAW_QUOTE_COLUMNS), sentinels).distinct()
     keyed = present.withColumn("row_key", raw_row_key())
     kept = keyed.withColumn("rate", parse_rate("rate")).where(F.col("rate") > 0).persist()
     try:
