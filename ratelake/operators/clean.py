@@ -111,3 +111,12 @@ def rate_conflicts(cleaned: DataFrame) -> DataFrame:
         )
         .where(F.col("n_values") > 1)
     )
+
+
+# Reference SQL (DuckDB, over the feed tables as views) for the filters that need no parsing.
+DROP_MISSING_RATES_SQL = """
+SELECT * FROM flat_quotes
+WHERE rate IS NOT NULL AND trim(rate, ' ') NOT IN ('', 'na')
+"""
+
+DEDUPE_QUOTES_SQL = "SELECT DISTINCT * FROM flat_quotes"

@@ -142,3 +142,81 @@ def latest_run_batch(validated: DataFrame) -> DataFrame:
     """The rows of the greatest run_date present: one run's batch."""
     last = validated.agg(F.max("run_date").alias("run_date"))
     return validated.join(F.broadcast(last), "run_date", "left_semi")
+
+
+# Reference SQL (DuckDB, over the feed tables as views). Validated quotes conformed to the
+# table's types: the UTC day, and the double narrowed to a float (out of range is infinite).
+CONFORMED_QUOTES_SQL = """
+SELECT run_date,
+       CAST(timezone('UTC', date) AS DATE) AS date,
+       base,
+       currency,
+       CASE WHEN isnan(rate) THEN CAST('NaN' AS FLOAT)
+            WHEN rate >= 3.4028235677973366e38 THEN CAST('Infinity' AS FLOAT)
+            WHEN rate <= -3.4028235677973366e38 THEN CAST('-Infinity' AS FLOAT)
+            ELSE CAST(rate AS FLOAT) END AS rate
+FROM validated_quotes
+"""
+
+BATCH_DATES_SQL = f"SELECT DISTINCT date FROM ({CONFORMED_QUOTES_SQL})"
+
+LATEST_RUN_PER_DAY_SQL = f"""
+WITH c AS ({CONFORMED_QUOTES_SQL}),
+     m AS (SELECT date, max(run_date) AS run_date FROM c GROUP BY date)
+SELECT c.date, c.base, c.currency, c.rate
+FROM c JOIN m ON c.date IS NOT DISTINCT FROM m.date AND c.run_date = m.run_date
+"""
+
+LATEST_RUN_PER_DAY_AND_BASE_SQL = f"""
+WITH c AS ({CONFORMED_QUOTES_SQL}),
+     m AS (SELECT date, base, max(run_date) AS run_date FROM c GROUP BY date, base)
+SELECT c.date, c.base, c.currency, c.rate
+FROM c JOIN m ON c.date IS NOT DISTINCT FROM m.date AND c.base IS NOT DISTINCT FROM m.base
+             AND c.run_date = m.run_date
+"""
+
+REPLACE_BY_DATE_SQL = f"""
+WITH b AS ({LATEST_RUN_PER_DAY_SQL})
+SELECT * FROM rate_history t
+WHERE t.date IS NULL OR t.date NOT IN (SELECT date FROM b WHERE date IS NOT NULL)
+UNION ALL
+SELECT * FROM b
+"""
+
+REPLACE_BY_DATE_AND_BASE_SQL = f"""
+WITH b AS ({LATEST_RUN_PER_DAY_AND_BASE_SQL})
+SELECT * FROM rate_history t
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.date = t.date AND b.base = t.base)
+UNION ALL
+SELECT * FROM b
+"""
+
+# Every run date's batch loaded in run-date order: refused batches skipped, each day taken
+# from its latest accepted batch, other days as they were.
+LOADED_HISTORY_SQL = f"""
+WITH c AS ({CONFORMED_QUOTES_SQL}),
+     refused AS (SELECT DISTINCT run_date FROM c WHERE date IS NULL),
+     a AS (SELECT * FROM c WHERE run_date NOT IN (SELECT run_date FROM refused)),
+     w AS (SELECT date, max(run_date) AS run_date FROM a GROUP BY date)
+SELECT * FROM rate_history t
+WHERE t.date IS NULL OR t.date NOT IN (SELECT date FROM w)
+UNION ALL
+SELECT a.date, a.base, a.currency, a.rate FROM a JOIN w USING (date, run_date)
+"""
+
+# The latest run date's batch alone, refused whole when it holds a null day.
+LOADED_LATEST_BATCH_SQL = f"""
+WITH c AS ({CONFORMED_QUOTES_SQL}),
+     b AS (SELECT * FROM c WHERE run_date = (SELECT max(run_date) FROM c)),
+     refused AS (SELECT count(*) > 0 AS yes FROM b WHERE date IS NULL)
+SELECT * FROM rate_history t
+WHERE (SELECT yes FROM refused) OR t.date IS NULL OR t.date NOT IN (SELECT date FROM b)
+UNION ALL
+SELECT date, base, currency, rate FROM b WHERE NOT (SELECT yes FROM refused)
+"""
+
+PUBLISHED_TARGETS_SQL = f"""
+SELECT 1 AS target, * FROM ({LOADED_HISTORY_SQL})
+UNION ALL
+SELECT 2 AS target, * FROM ({LOADED_HISTORY_SQL})
+"""

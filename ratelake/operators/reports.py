@@ -124,3 +124,57 @@ def rerun_dates(validated: DataFrame) -> DataFrame:
         )
         .where(F.col("n_runs") > 1)
     )
+
+
+# Reference SQL (DuckDB, over the feed tables as views).
+HISTORY_DUPLICATES_SQL = """
+SELECT date, base, currency, count(*) AS n_rows, count(DISTINCT rate) AS n_rates
+FROM rate_history GROUP BY date, base, currency HAVING count(*) > 1
+"""
+
+DAILY_COVERAGE_SQL = """
+SELECT date, base, count(DISTINCT currency) AS n_currencies, count(*) AS n_rows,
+       count(*) - count(rate) AS n_missing_rates
+FROM rate_history WHERE date IS NOT NULL GROUP BY date, base
+"""
+
+HISTORY_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT base, date FROM rate_history WHERE date IS NOT NULL AND base IS NOT NULL),
+     n AS (SELECT base, date, lead(date) OVER (PARTITION BY base ORDER BY date) AS nxt FROM d)
+SELECT base, date + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - date - 1 AS INTEGER) AS days
+FROM n WHERE nxt - date > 1
+"""
+
+CURRENCY_DRIFT_SQL = """
+WITH q AS (SELECT DISTINCT base, date, currency FROM rate_history
+           WHERE date IS NOT NULL AND base IS NOT NULL AND currency IS NOT NULL),
+     d AS (SELECT DISTINCT base, date FROM q),
+     l AS (SELECT base, date, lag(date) OVER (PARTITION BY base ORDER BY date) AS prev FROM d)
+SELECT q.base, q.date, q.currency, 'added' AS change
+FROM q JOIN l ON q.base = l.base AND q.date = l.date
+WHERE l.prev IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM q p WHERE p.base = q.base AND p.date = l.prev AND p.currency = q.currency)
+UNION ALL
+SELECT l.base, l.date, p.currency, 'removed' AS change
+FROM l JOIN q p ON p.base = l.base AND p.date = l.prev
+WHERE NOT EXISTS (SELECT 1 FROM q c WHERE c.base = l.base AND c.date = l.date AND c.currency = p.currency)
+"""
+
+_AS_OF_TEMPLATE = """
+WITH u AS (SELECT * FROM rate_history
+           WHERE date IS NOT NULL AND base IS NOT NULL AND currency IS NOT NULL AND rate IS NOT NULL {limit}),
+     l AS (SELECT base, currency, max(date) AS as_of FROM u GROUP BY base, currency)
+SELECT l.base, l.currency, l.as_of, max(u.rate) AS rate, count(*) AS n_rows
+FROM l JOIN u ON u.base = l.base AND u.currency = l.currency AND u.date = l.as_of
+GROUP BY l.base, l.currency, l.as_of
+"""
+RATE_AS_OF_SQL = _AS_OF_TEMPLATE.format(limit="AND date <= DATE '2025-06-30'")
+LATEST_RATES_SQL = _AS_OF_TEMPLATE.format(limit="")
+
+RERUN_DATES_SQL = """
+WITH k AS (SELECT CAST(timezone('UTC', date) AS DATE) AS quote_day, run_date
+           FROM validated_quotes WHERE date IS NOT NULL)
+SELECT quote_day, count(DISTINCT run_date) AS n_runs, min(run_date) AS first_run,
+       max(run_date) AS last_run, count(*) AS n_rows
+FROM k GROUP BY quote_day HAVING count(DISTINCT run_date) > 1
+"""

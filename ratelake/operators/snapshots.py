@@ -66,3 +66,22 @@ def run_date_lag(docs: DataFrame) -> DataFrame:
     quote_day = utc_day(parse_quote_ts("date"))
     lagged = docs.select(F.datediff("run_date", quote_day).alias("lag_days"))
     return lagged.groupBy("lag_days").agg(F.count(F.lit(1)).alias("docs"))
+
+
+# Reference SQL (DuckDB, over the feed tables as views).
+STRUCTURE_GATE_SQL = """
+SELECT doc_id, run_date,
+       CAST(coalesce(cardinality(rates), 0) AS INTEGER) AS n_rates,
+       coalesce(cardinality(rates), 0) > 0 AS passed
+FROM snapshot_docs
+"""
+
+FLATTEN_RATES_SQL = """
+SELECT doc_id, run_date, date, base, unnest(map_keys(rates)) AS currency, unnest(map_values(rates)) AS rate
+FROM snapshot_docs
+WHERE cardinality(rates) > 0
+"""
+
+SELECT_RUN_DATES_SQL = """
+SELECT * FROM snapshot_docs WHERE run_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+"""
