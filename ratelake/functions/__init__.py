@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators. All run inside the JVM except ``parse_reply``."""
+"""Column expressions shared by the operators. All run inside the JVM except reply parsing."""
 
 from ratelake.functions.text import (
     is_missing_rate,
@@ -9,16 +9,16 @@ from ratelake.functions.text import (
     to_rate_type,
     utc_day,
 )
-from ratelake.functions.replies import parse_reply, reply_is_accepted
+from ratelake.functions.replies import reply_is_accepted, with_parsed_reply
 
 __all__ = [
     "is_missing_rate",
     "parse_quote_ts",
     "parse_rate",
-    "parse_reply",
     "reply_is_accepted",
     "single_line",
     "strip_bom",
     "to_rate_type",
     "utc_day",
+    "with_parsed_reply",
 ]

@@ -14,7 +14,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,27 +99,33 @@ def judge_body(body):
     return (BAD_RATES if not rates else None, date, base, texts)
 
 
-@F.pandas_udf(PARSED_REPLY)
-def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
+def _parse_bodies_batch(bodies: pd.Series) -> pd.DataFrame:
     rows = [judge_body(None if pd.isna(b) else b) for b in bodies]
     return pd.DataFrame(rows, columns=["verdict", "date", "base", "rates_json"])
 
 
-def parse_reply(body: Column | str) -> Column:
-    """Struct (verdict, date, base, rates) for a reply body; rates is map<string,string>.
+# Declared nondeterministic only so that the optimizer neither copies the call into pushed-down
+# filters nor evaluates it twice: each body is parsed once.
+_parse_bodies = F.pandas_udf(_parse_bodies_batch, PARSED_REPLY).asNondeterministic()
+
+
+def with_parsed_reply(frame: DataFrame, body: Column | str, name: str = "parsed") -> DataFrame:
+    """Add column ``name``: struct (verdict, date, base, rates) of a reply body.
 
     rates maps each key of the ``rates`` object, case kept, to its value as text: strings
     unchanged, numbers as written, JSON null as null, nested values as compact JSON. A repeated
-    key keeps its last value.
+    key keeps its last value. The body is parsed once per row.
     """
     body = F.col(body) if isinstance(body, str) else body
-    parsed = _parse_bodies(body)
-    return F.struct(
-        parsed["verdict"].alias("verdict"),
-        parsed["date"].alias("date"),
-        parsed["base"].alias("base"),
-        F.from_json(parsed["rates_json"], "map<string,string>").alias("rates"),
+    raw = f"__{name}_raw"
+    with_raw = frame.withColumn(raw, _parse_bodies(body))
+    parsed = F.struct(
+        F.col(f"{raw}.verdict").alias("verdict"),
+        F.col(f"{raw}.date").alias("date"),
+        F.col(f"{raw}.base").alias("base"),
+        F.from_json(F.col(f"{raw}.rates_json"), "map<string,string>").alias("rates"),
     )
+    return with_raw.withColumn(name, parsed).drop(raw)
 
 
 def status_ok(status: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelake.functions.replies import parse_reply
+from ratelake.functions.replies import with_parsed_reply
 from ratelake.operators.replies import parse_documents
 from ratelake.sinks.files import CSV_OPTIONS, CSV_READ_OPTIONS
 
@@ -47,7 +47,7 @@ def scan_document_files(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     """
     files = read_document_files(spark, path)
     keep = [c for c in files.columns if c != "value"]
-    parsed = files.withColumn("doc", parse_reply("value"))
+    parsed = with_parsed_reply(files, "value", "doc")
     good = parsed.where(F.col("doc.verdict").isNull()).select(
         *keep, F.col("doc.date").alias("date"), F.col("doc.base").alias("base"), F.col("doc.rates").alias("rates")
     )
