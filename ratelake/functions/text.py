@@ -70,6 +70,7 @@ _CANONICAL_STEPS = (
     (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 "),  # T separator
     (r"^(.{16})(?![0-9:])", "$1:00"),  # seconds
     (r"^(.{19})(?![.0-9])", "$1.0"),  # fraction
+    (r"^(.{20}[0-9]{9})[0-9]+", "$1"),  # beyond nanoseconds, truncated
     (r"^(.{20}[0-9]+)$", "$1+00:00"),  # no zone is UTC
     (r"Z$", "+00:00"),
     (r"([+-][0-9]{2})$", "$1:00"),

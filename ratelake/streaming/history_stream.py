@@ -19,6 +19,7 @@ and restarts give the same table, and a micro-batch with no new documents change
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from ratelake.operators.joins import KeyTable
 from ratelake.operators.snapshots import flatten_rates
 from ratelake.schemas import HISTORY, HISTORY_COLUMNS
 from ratelake.sinks.history_table import table_exists_at, write_days, write_history
-from ratelake.sinks.layout import cluster_by, write_tasks
+from ratelake.sinks.layout import cluster_by
 from ratelake.sources.tables import spread
 from ratelake.streaming.sources import read_stream, run_to_completion
 
@@ -92,22 +93,24 @@ class HistoryFold:
         try:
             refused = batches.groupBy("run_date").agg(F.max(F.col("date").isNull()).alias("refused"))
             days = batches.where(F.col("date").isNotNull()).select("run_date", "date").distinct()
-            index_rows = days.join(refused, "run_date")
-            (
-                index_rows.repartition(write_tasks(index_rows), "run_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_date")
-                .parquet(self.index)
-            )
+            # The index is small and append-only: each micro-batch appends the entries of the
+            # run dates it touched, stamped with the time of the fold; the latest stamp of a run
+            # date counts. Entries are a function of the staged documents, so a replay appends
+            # equal entries, and stamps keep increasing across restarts.
+            stamp = time.time_ns()
+            index_rows = days.join(refused, "run_date", "right").withColumn("epoch", F.lit(stamp).cast("long"))
+            index_rows.write.mode("append").parquet(self.index)
             touched = KeyTable(days.select("date").distinct())
             if touched.rows == 0:
                 return
 
             # 3. Rewrite the touched days from their latest accepted run, or the start table.
-            index = spark.read.parquet(self.index)
+            entries = spark.read.parquet(self.index)
+            current = entries.join(
+                entries.groupBy("run_date").agg(F.max("epoch").alias("epoch")), ["run_date", "epoch"], "left_semi"
+            )
             winners = KeyTable(
-                index.where(~F.col("refused"))
+                current.where(~F.col("refused") & F.col("date").isNotNull())
                 .join(touched.side(), "date", "left_semi")
                 .groupBy("date")
                 .agg(F.max("run_date").alias("run_date"))

@@ -75,6 +75,8 @@ DATE_CASES = [
     ("2025-06-12 10:15", dt.datetime(2025, 6, 12, 10, 15), dt.date(2025, 6, 12)),
     ("2025-06-12 10:15:30.1234567+0530", dt.datetime(2025, 6, 12, 4, 45, 30, 123456), dt.date(2025, 6, 12)),
     ("2025-06-12 10:15:30+05:30", dt.datetime(2025, 6, 12, 4, 45, 30), dt.date(2025, 6, 12)),
+    ("2025-06-12 10:15:30.123456789012Z", dt.datetime(2025, 6, 12, 10, 15, 30, 123456), dt.date(2025, 6, 12)),
+    ("2025-06-12 10:15:30.5", dt.datetime(2025, 6, 12, 10, 15, 30, 500000), dt.date(2025, 6, 12)),
     ("2025-02-30", None, None),
     ("2025-13-01", None, None),
     ("2025-06-12 25:00:00+00", None, None),
