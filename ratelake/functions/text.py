@@ -111,3 +111,8 @@ def strip_bom(text: Column | str) -> Column:
 def single_line(text: Column | str) -> Column:
     """Replace every carriage return and line feed by one space, so a document fits one line."""
     return F.regexp_replace(_col(text), r"[\r\n]", " ")
+
+
+def run_date_or_today(run_date: Column | str) -> Column:
+    """The given run date, or today (resolved once per query) when it is null."""
+    return F.coalesce(_col(run_date).cast("date"), F.current_date())

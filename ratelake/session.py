@@ -47,3 +47,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder, for one job's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/ratelake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def s3_options(
+    endpoint: str,
+    access_key: str | None = None,
+    secret_key: str | None = None,
+    path_style: bool = True,
+    ssl: bool = True,
+) -> dict[str, str]:
+    """Spark settings for an S3-compatible object store reached through ``s3a://`` paths.
+
+    Pass them to ``SparkSession.builder.config(map=...)``; every reader and writer of the
+    package then takes ``s3a://bucket/...`` paths. Keys left as None fall back to the
+    connector's own credential chain.
+    """
+    options = {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }
+    if access_key is not None:
+        options["spark.hadoop.fs.s3a.access.key"] = access_key
+    if secret_key is not None:
+        options["spark.hadoop.fs.s3a.secret.key"] = secret_key
+    return options

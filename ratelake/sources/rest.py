@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ratelake.functions.text import run_date_or_today
+
 # Ship this module's code with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,6 +73,7 @@ def fetch_quotes(
     requests: DataFrame,
     transport: Transport | None = None,
     key_env: str | None = None,
+    key_provider: Callable[[], str | None] | None = None,
     key_param: str = "access_key",
     timeout: float = 10.0,
     max_attempts: int = 1,
@@ -79,13 +82,18 @@ def fetch_quotes(
 ) -> DataFrame:
     """Fetch every request (request_id, run_date, endpoint) and keep every attempt.
 
-    ``transport`` replaces the HTTP client (for tests or another protocol). ``key_env`` names
-    an environment variable read on the executor for the API key.
+    ``transport`` replaces the HTTP client (for tests or another protocol). The API key comes
+    from ``key_provider``, called on the executor, or else from the executor's environment
+    variable ``key_env``.
     """
     get = transport or http_get
+    env_name = key_env
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = os.environ.get(key_env) if key_env else None
+        if key_provider is not None:
+            key = key_provider()
+        else:
+            key = os.environ.get(env_name) if env_name else None
         for batch in batches:
             out = []
             for req in batch.itertuples(index=False):
@@ -111,5 +119,7 @@ def fetch_quotes(
                 {"http_status": "Int32", "attempt": "int32"}
             )
 
-    spread = requests.select("request_id", "run_date", "endpoint").repartition(concurrency)
+    spread = requests.select(
+        "request_id", run_date_or_today("run_date").alias("run_date"), "endpoint"
+    ).repartition(concurrency)
     return spread.mapInPandas(fetch, REPLY_ROW)

@@ -21,10 +21,12 @@ def spread(df: DataFrame) -> DataFrame:
     then run on one core. Large inputs already have more splits than cores and are left as
     they are. Filters and column pruning still reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
