@@ -14,7 +14,7 @@ from ratelake.functions.text import parse_quote_ts, utc_day
 def rate_count(rates: Column | str = "rates") -> Column:
     """Entries in a rates map, null values included; 0 for a null map."""
     rates = F.col(rates) if isinstance(rates, str) else rates
-    return F.coalesce(F.size(rates), F.lit(0)).cast("int")
+    return F.when(rates.isNull(), F.lit(0)).otherwise(F.size(rates)).cast("int")
 
 
 def structure_gate(docs: DataFrame) -> DataFrame:

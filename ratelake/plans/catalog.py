@@ -241,11 +241,8 @@ def end_to_end_run(spark, folder):
 
 
 def rebuild_history_from_raw(spark, folder):
-    docs = _table(spark, folder, "snapshot_docs")
-    batches = hist.conform(jobs.validate_snapshots(docs))
-    rebuilt = hist.latest_run_wins(hist.accepted_batches(batches))
     path = scratch_path(spark, "history")
-    write_history(rebuilt, path)
+    jobs.rebuild_history(spark, _table(spark, folder, "snapshot_docs"), path)
     return read_history(spark, path)
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.operators.clean import clean_quotes
-from ratelake.operators.history import conform
+from ratelake.operators.history import accepted_batches, conform, latest_run_wins, refused_runs
 from ratelake.operators.replies import accepted_documents
 from ratelake.operators.snapshots import flatten_rates, rate_count
 from ratelake.schemas import VALIDATED_COLUMNS
 from ratelake.sinks.files import land_documents, write_csv_by_run_date, write_daily_csv
-from ratelake.sinks.history_table import load_history_batches, read_history
+from ratelake.sinks.history_table import load_history_batches, read_history, write_history
 from ratelake.sources.files import read_landed_lines
 
 log = logging.getLogger(__name__)
@@ -103,6 +103,24 @@ def daily_run(
     return read_history(spark, history_path)
 
 
+def rebuild_history(spark: SparkSession, docs: DataFrame, history_path: str) -> list:
+    """Rebuild the whole history from snapshot rows and write it afresh, partitioned by day.
+
+    Documents are flattened and cleaned as in :func:`raw_to_validated`, conformed, and grouped
+    into one batch per run date; batches holding a null day are refused. Each quote day keeps
+    the rows of the latest accepted run holding it. Returns (and logs) the refused run dates.
+    """
+    batches = conform(validate_snapshots(docs)).persist()
+    try:
+        refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
+        if refused:
+            log.warning("refused %d run dates holding a null quote date: %s", len(refused), refused[:20])
+        write_history(latest_run_wins(accepted_batches(batches)), history_path)
+    finally:
+        batches.unpersist()
+    return refused
+
+
 def publish(spark: SparkSession, validated: DataFrame, targets: list[str]) -> dict:
     """Load the same validated batches into several history tables, in order.
 

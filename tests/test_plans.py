@@ -65,3 +65,13 @@ def test_reports_project_only_needed_columns(spark, folder):
     text = plan(catalog.history_gaps(spark, folder))
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     assert scans and all("rate" not in s and "currency" not in s for s in scans)
+
+
+def test_structure_gate_counts_null_maps_as_zero_in_any_mode(spark, data_dir, ansi):
+    from ratelake.operators.snapshots import structure_gate
+
+    docs = spark.createDataFrame(
+        [(1, None, None), (2, None, {}), (3, None, {"A": None})], "doc_id long, run_date date, rates map<string,string>"
+    )
+    got = {r["doc_id"]: (r["n_rates"], r["passed"]) for r in structure_gate(docs).collect()}
+    assert got == {1: (0, False), 2: (0, False), 3: (1, True)}
