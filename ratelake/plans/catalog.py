@@ -39,37 +39,45 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def drop_missing_rates(spark, folder):
+    """Raw quote rows whose rate is present: not null, blank or the na sentinel."""
     return clean_ops.drop_missing_rates(_table(spark, folder, "flat_quotes"))
 
 
 def dedupe_quotes(spark, folder):
+    """Raw quote rows once each, comparing all six columns exactly."""
     return clean_ops.dedupe_quotes(_table(spark, folder, "flat_quotes"))
 
 
 def parse_rate_text(spark, folder):
+    """Every distinct rate text with its numeric value, or null when it is not a number."""
     texts = _table(spark, folder, "flat_quotes").select("rate").distinct()
     return texts.select("rate", parse_rate("rate").alias("value"))
 
 
 def parse_quote_dates(spark, folder):
+    """Every distinct quote date text with its UTC instant and UTC day, or nulls."""
     texts = _table(spark, folder, "flat_quotes").select("date").distinct()
     ts = parse_quote_ts("date")
     return texts.select("date", ts.alias("quote_ts"), utc_day(ts).alias("quote_day"))
 
 
 def clean_quotes(spark, folder):
+    """Validated quotes: missing, repeated, malformed and non-positive rates dropped, typed."""
     return clean_ops.clean_quotes(_table(spark, folder, "flat_quotes"))
 
 
 def clean_quotes_finite(spark, folder):
+    """As clean_quotes, also dropping NaN and infinite rates."""
     return clean_ops.clean_quotes(_table(spark, folder, "flat_quotes"), finite_only=True)
 
 
 def clean_reject_counts(spark, folder):
+    """Per run date, the rows each cleaning stage removes and the rows kept."""
     return clean_ops.clean_reject_counts(_table(spark, folder, "flat_quotes"))
 
 
 def rate_conflicts(spark, folder):
+    """Quote keys one run reports with more than one distinct rate after cleaning."""
     return clean_ops.rate_conflicts(clean_ops.clean_quotes(_table(spark, folder, "flat_quotes")))
 
 
@@ -77,6 +85,7 @@ def rate_conflicts(spark, folder):
 
 
 def write_daily_csv(spark, folder):
+    """Validated quotes written as one CSV file per run date, read back."""
     validated = _table(spark, folder, "validated_quotes")
     out = scratch_path(spark, "validated")
     write_daily_files(validated, out)
@@ -87,35 +96,42 @@ def write_daily_csv(spark, folder):
 
 
 def fetch_latest_quotes(spark, folder):
+    """Every scheduled request fetched from the quote service, one row per attempt."""
     requests = _table(spark, folder, "fetch_requests")
     return fetch_quotes(requests, timeout=5.0)
 
 
 def validate_responses(spark, folder):
+    """A verdict per reply: accepted (null) or the first reason it is unusable."""
     return reply_ops.validate_responses(_table(spark, folder, "quote_responses"))
 
 
 def response_reject_counts(spark, folder):
+    """Replies per run date and verdict."""
     return reply_ops.response_reject_counts(_table(spark, folder, "quote_responses"))
 
 
 def fetch_outcomes_by_day(spark, folder):
+    """Per run date: requests, attempts, successes, failures and late replies."""
     return reply_ops.fetch_outcomes_by_day(
         _table(spark, folder, "fetch_requests"), _table(spark, folder, "quote_responses")
     )
 
 
 def parse_snapshot_bodies(spark, folder):
+    """Accepted replies as snapshot rows: date, base and rates as text."""
     return reply_ops.parse_snapshot_bodies(_table(spark, folder, "quote_responses"))
 
 
 def land_raw_snapshots(spark, folder):
+    """Accepted replies landed in the raw zone, one document per line by run date."""
     docs = reply_ops.accepted_documents(_table(spark, folder, "quote_responses"))
     land_documents(docs, scratch_path(spark, "raw"))
     return docs
 
 
 def scan_landed_lines(spark, folder):
+    """The raw zone read back into snapshot rows."""
     docs = reply_ops.accepted_documents(_table(spark, folder, "quote_responses"))
     raw = scratch_path(spark, "raw")
     land_documents(docs, raw)
@@ -126,23 +142,28 @@ def scan_landed_lines(spark, folder):
 
 
 def structure_gate(spark, folder):
+    """Per document, the number of rates entries and whether it passes."""
     return snap.structure_gate(_table(spark, folder, "snapshot_docs"))
 
 
 def flatten_rates(spark, folder):
+    """One untyped row per document and currency."""
     docs = _table(spark, folder, "snapshot_docs")
     return snap.flatten_rates(docs, keep=("doc_id", "run_date", "date", "base"))
 
 
 def select_run_dates(spark, folder):
+    """Documents landed in a range of run dates (folder date, not quote date)."""
     return snap.select_run_dates(_table(spark, folder, "snapshot_docs"), SELECT_START, SELECT_END)
 
 
 def run_date_lag(spark, folder):
+    """Documents per difference between run date and quote day."""
     return snap.run_date_lag(_table(spark, folder, "snapshot_docs"))
 
 
 def raw_to_validated(spark, folder):
+    """Documents flattened, cleaned and written as one CSV file per run date, read back."""
     docs = _table(spark, folder, "snapshot_docs")
     out = scratch_path(spark, "validated")
     validated = jobs.raw_to_validated(docs, out, rejects_path=scratch_path(spark, "gate-rejects"))
@@ -151,6 +172,7 @@ def raw_to_validated(spark, folder):
 
 
 def export_uncleaned(spark, folder):
+    """Documents flattened without cleaning and written as CSV by run date, read back."""
     docs = _table(spark, folder, "snapshot_docs")
     out = scratch_path(spark, "uncleaned")
     jobs.export_uncleaned(docs, out)
@@ -166,38 +188,46 @@ def export_uncleaned(spark, folder):
 
 
 def conform_quotes(spark, folder):
+    """Validated quotes in the history table's types (UTC day, 4-byte float)."""
     return hist.conform(_table(spark, folder, "validated_quotes"))
 
 
 def batch_dates(spark, folder):
+    """The distinct quote days a batch holds: the days a load replaces."""
     return hist.batch_dates(_table(spark, folder, "validated_quotes"))
 
 
 def preview_batch(spark, folder):
+    """The first five conformed rows in a repeatable order."""
     conformed = hist.conform(_table(spark, folder, "validated_quotes"))
     return hist.preview(conformed).select("run_date", "date", "base", "currency", "rate")
 
 
 def latest_run_wins(spark, folder):
+    """Per quote day, the rows of the latest run carrying it."""
     return hist.latest_run_wins(hist.conform(_table(spark, folder, "validated_quotes")))
 
 
 def latest_run_per_base(spark, folder):
+    """Per quote day and base, the rows of the latest run carrying them."""
     conformed = hist.conform(_table(spark, folder, "validated_quotes"))
     return hist.latest_run_wins(conformed, hist.DAY_AND_BASE_KEYS)
 
 
 def replace_by_date(spark, folder):
+    """The history table merged with the latest-run batch, replacing whole days."""
     batch = latest_run_wins(spark, folder)
     return hist.replace_by_keys(_table(spark, folder, "rate_history"), batch, hist.DAY_KEYS)
 
 
 def replace_by_date_and_base(spark, folder):
+    """The history table merged with the per-base batch, replacing (day, base) pairs."""
     batch = latest_run_per_base(spark, folder)
     return hist.replace_by_keys(_table(spark, folder, "rate_history"), batch, hist.DAY_AND_BASE_KEYS)
 
 
 def replay_loads_in_order(spark, folder):
+    """The history after replaying every run date's load in run-date order."""
     batches = hist.conform(_table(spark, folder, "validated_quotes"))
     return hist.replay_in_order(_table(spark, folder, "rate_history"), batches)
 
@@ -210,12 +240,14 @@ def _stored_history(spark, folder, name="history"):
 
 
 def validated_to_history(spark, folder):
+    """The Parquet history table after loading every run date's batch in order."""
     path = _stored_history(spark, folder)
     jobs.validated_to_history(spark, _table(spark, folder, "validated_quotes"), path)
     return read_history(spark, path)
 
 
 def load_history_table(spark, folder):
+    """The Parquet history table after loading the latest run's batch."""
     path = _stored_history(spark, folder)
     batch = hist.conform(hist.latest_run_batch(_table(spark, folder, "validated_quotes")))
     load_history_batches(spark, path, batch)
@@ -223,6 +255,7 @@ def load_history_table(spark, folder):
 
 
 def publish_to_targets(spark, folder):
+    """Two history tables loaded in turn with the same batches."""
     targets = [_stored_history(spark, folder, f"target{i}") for i in (1, 2)]
     jobs.publish(spark, _table(spark, folder, "validated_quotes"), targets)
     frames = [read_history(spark, p).select(F.lit(i).alias("target"), "*") for i, p in enumerate(targets, 1)]
@@ -230,6 +263,7 @@ def publish_to_targets(spark, folder):
 
 
 def end_to_end_run(spark, folder):
+    """The whole daily flow on raw replies, ending with the loaded history table."""
     history = _stored_history(spark, folder)
     return jobs.daily_run(
         spark,
@@ -241,6 +275,7 @@ def end_to_end_run(spark, folder):
 
 
 def rebuild_history_from_raw(spark, folder):
+    """The history rebuilt afresh from every landed document."""
     path = scratch_path(spark, "history")
     jobs.rebuild_history(spark, _table(spark, folder, "snapshot_docs"), path)
     return read_history(spark, path)
@@ -250,30 +285,37 @@ def rebuild_history_from_raw(spark, folder):
 
 
 def rerun_dates(spark, folder):
+    """Quote days delivered by more than one run."""
     return reports.rerun_dates(_table(spark, folder, "validated_quotes"))
 
 
 def history_duplicates(spark, folder):
+    """History keys held more than once."""
     return reports.history_duplicates(_table(spark, folder, "rate_history"))
 
 
 def history_gaps(spark, folder):
+    """Per base, runs of days missing between its first and last day."""
     return reports.history_gaps(_table(spark, folder, "rate_history"))
 
 
 def currency_drift(spark, folder):
+    """Currencies added or removed between consecutive days of each base."""
     return reports.currency_drift(_table(spark, folder, "rate_history"))
 
 
 def daily_coverage(spark, folder):
+    """Per day and base: currencies quoted, rows and missing rates."""
     return reports.daily_coverage(_table(spark, folder, "rate_history"))
 
 
 def rate_as_of(spark, folder):
+    """Per base and currency, the latest rate on or before the lookup day."""
     return reports.rate_as_of(_table(spark, folder, "rate_history"), AS_OF_DAY)
 
 
 def latest_rates(spark, folder):
+    """Per base and currency, the rate on the latest day held."""
     return reports.latest_rates(_table(spark, folder, "rate_history"))
 
 
@@ -281,6 +323,7 @@ def latest_rates(spark, folder):
 
 
 def stream_clean_quotes(spark, folder):
+    """Raw quote rows cleaned as a stream into the validated zone."""
     from ratelake.streaming.clean_stream import stream_clean_quotes as run
     from ratelake.streaming.sources import table_glob
 
@@ -294,6 +337,7 @@ def stream_clean_quotes(spark, folder):
 
 
 def stream_land_responses(spark, folder):
+    """Replies gated as a stream and landed once each."""
     from ratelake.streaming.land_stream import stream_land_responses as run
     from ratelake.streaming.sources import table_glob
 
@@ -307,6 +351,7 @@ def stream_land_responses(spark, folder):
 
 
 def incremental_snapshot_load(spark, folder):
+    """Documents folded as a stream into the history table, once each."""
     from ratelake.streaming.history_stream import incremental_snapshot_load as run
     from ratelake.streaming.sources import table_glob
 
