@@ -7,6 +7,7 @@ overwrite); rows with a null day sit in their own partition, which no accepted b
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,52 @@ def load_history_batches(spark: SparkSession, path: str, batches: DataFrame) ->
     fresh = join_null_safe(accepted, winners.side("date", "run_date"), ["date", "run_date"], "left_semi")
     write_days(fresh, path, winners)
     return refused
+
+
+_TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
+
+
+def _quoted(name: str) -> str:
+    if not _TABLE_NAME.match(name):
+        raise ValueError(f"invalid table name: {name!r}")
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def create_history_catalog_table(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the catalog table ``name`` (date, base, currency, rate) partitioned by date,
+    if absent; ``location`` places its files."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} (date DATE, base STRING, currency STRING, rate FLOAT) "
+        f"USING parquet PARTITIONED BY (date){where}"
+    )
+
+
+def load_history_catalog_table(spark: SparkSession, name: str, batches: DataFrame, location: str | None = None) -> list:
+    """:func:`load_history_batches` for a catalog table: creates it if absent and overwrites
+    only the partitions of the days the accepted batches hold.
+
+    ``insertInto`` ignores the writer's partition-overwrite option, so the session setting is
+    switched to dynamic for the insert and restored afterwards.
+    """
+    create_history_catalog_table(spark, name, location)
+    refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
+    if refused:
+        log.warning("refused %d batches holding a null quote date: %s", len(refused), refused[:20])
+    accepted = accepted_batches(batches)
+    per_run = accepted.groupBy("date", "run_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    latest = per_run.groupBy("date").agg(F.max(F.struct("run_date", "n_rows")).alias("w"))
+    winners = KeyTable(latest.select("date", "w.run_date", "w.n_rows"))
+    if winners.rows == 0:
+        return refused
+    fresh = join_null_safe(accepted, winners.side("date", "run_date"), ["date", "run_date"], "left_semi")
+    # Catalog inserts bind by position, with the partition column last.
+    ordered = cluster_by(fresh.select(*HISTORY_COLUMNS), "date", winners).select("base", "currency", "rate", "date")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    return refused

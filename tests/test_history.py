@@ -166,3 +166,20 @@ def test_preview_order(spark):
         (D(2025, 1, 1), "USD", "EUR"),
     ]
     assert got[2][4] is None and got[3][4] == 2.0 and got[3][0] == D(2025, 1, 1)
+
+
+def test_catalog_table_load(spark, scratch):
+    from ratelake.sinks.history_table import load_history_catalog_table
+
+    table, batches = frames(spark)
+    name = "ratelake_test_history"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    try:
+        load_history_catalog_table(spark, name, spark.createDataFrame([], BATCH_SCHEMA), location=f"{scratch}/catalog")
+        table.select("base", "currency", "rate", "date").write.insertInto(name)
+        refused = load_history_catalog_table(spark, name, batches)
+        assert refused == [D(2025, 6, 15)]
+        assert_same_rows(spark.table(name).select("date", "base", "currency", "rate"), replay(TABLE, BATCHES))
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
