@@ -10,7 +10,6 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratelake.sinks.layout import cluster_by, write_tasks
 
@@ -62,7 +61,6 @@ def clear_run_dates(rows: DataFrame, path: str, run_dates: Iterable) -> list:
     Each such folder is overwritten by Spark with an empty result, so a run date that now
     cleans to nothing loses its old file. Returns the run dates cleared.
     """
-    spark = rows.sparkSession
     wanted = {str(d) for d in run_dates}
     present = {str(r[0]) for r in rows.select("run_date").distinct().collect()}
     cleared = sorted(wanted - present)
@@ -71,7 +69,6 @@ def clear_run_dates(rows: DataFrame, path: str, run_dates: Iterable) -> list:
         empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path.rstrip('/')}/run_date={day}")
     if cleared:
         log.info("cleared %d run dates with no rows left", len(cleared))
-    del spark
     return cleared
 
 
