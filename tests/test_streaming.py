@@ -60,3 +60,36 @@ def test_incremental_load_equals_batch(spark, data_dir, scratch):
     assert_same_rows(got, expected)
     again = incremental_snapshot_load(spark, source, start, history, state, cp, files_per_batch=1)
     assert_same_rows(again, expected)
+
+
+def test_incremental_load_handles_late_and_refusing_documents(spark, scratch):
+    """Documents are made up for the test and arrive one per micro-batch, out of order."""
+    import datetime as dt
+    import time
+
+    from ratelake.schemas import HISTORY
+    from ratelake.streaming.history_stream import SNAPSHOT_DOC
+
+    D = dt.date
+    start_rows = [(D(2025, 6, 12), "USD", "GBP", 9.0), (D(2025, 6, 10), "USD", "GBP", 8.0)]
+    start = spark.createDataFrame(start_rows, HISTORY)
+    docs = [
+        (1, D(2025, 6, 12), "a", "2025-06-12", "USD", {"EUR": "1.0"}, None),
+        (2, D(2025, 6, 13), "b", "2025-06-12", "USD", {"EUR": "2.0", "JPY": "na"}, None),
+        (3, D(2025, 6, 13), "c", "yesterday", "USD", {"EUR": "3.0"}, None),  # refuses run 2025-06-13
+        (4, D(2025, 6, 11), "d", "2025-06-12 00:00:00+00", "USD", {"EUR": "4.0"}, None),  # older run
+        (5, D(2025, 6, 14), "e", "2025-06-10", "EUR", {}, None),  # no rates: gives nothing
+    ]
+    source = f"{scratch}/source"
+    for doc in docs:
+        spark.createDataFrame([doc], SNAPSHOT_DOC).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(1.1)  # distinct modification times keep the arrival order
+    history, state, cp = f"{scratch}/history", f"{scratch}/state", f"{scratch}/cp"
+    got = incremental_snapshot_load(spark, source, start, history, state, cp, files_per_batch=1)
+    all_docs = spark.createDataFrame(docs, SNAPSHOT_DOC)
+    expected = hist.load_batches(start, hist.conform(jobs.validate_snapshots(all_docs))).collect()
+    assert_same_rows(got, expected)
+    assert sorted((r["date"], r["currency"], r["rate"]) for r in got.collect()) == [
+        (D(2025, 6, 10), "GBP", 8.0),
+        (D(2025, 6, 12), "EUR", 1.0),
+    ]
