@@ -23,6 +23,9 @@ from ratelake.sources.files import read_landed_lines, read_validated_csv
 from ratelake.sources.rest import fetch_quotes
 from ratelake.sources.tables import read_table
 
+# Column order of the validated CSV files this package writes (run_date is the folder).
+WRITTEN_HEADER = ["date", "base", "currency", "rate"]
+
 # Range of run dates picked by select_run_dates, both ends inclusive.
 SELECT_START = dt.date(2023, 1, 1)
 SELECT_END = dt.date(2024, 12, 31)
@@ -86,10 +89,10 @@ def rate_conflicts(spark, folder):
 
 def write_daily_csv(spark, folder):
     """Validated quotes written as one CSV file per run date, read back."""
-    validated = _table(spark, folder, "validated_quotes")
+    validated = _table(spark, folder, "validated_quotes").select("run_date", *WRITTEN_HEADER)
     out = scratch_path(spark, "validated")
     write_daily_files(validated, out)
-    return read_validated_csv(spark, out)
+    return read_validated_csv(spark, out, header=WRITTEN_HEADER)
 
 
 # Replies of the quote service.
@@ -168,7 +171,7 @@ def raw_to_validated(spark, folder):
     out = scratch_path(spark, "validated")
     validated = jobs.raw_to_validated(docs, out, rejects_path=scratch_path(spark, "gate-rejects"))
     validated.unpersist()
-    return read_validated_csv(spark, out)
+    return read_validated_csv(spark, out, header=WRITTEN_HEADER)
 
 
 def export_uncleaned(spark, folder):

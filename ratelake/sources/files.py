@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +57,19 @@ def scan_document_files(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     return good, rejects
 
 
-def read_validated_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_validated_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
     """Validated daily CSV files (folders run_date=...) with columns bound by header name.
 
-    The header of the files fixes the column order of the declared schema; with
-    ``enforceSchema`` off every file's header is checked against it, so a file whose header
-    is missing a name, or orders them differently, is refused instead of read by position.
+    ``header`` is the column order the files were written with; when not given it is read from
+    the first line of the files. The declared schema follows that order and, with
+    ``enforceSchema`` off, every file's header is checked against it: a file whose header lacks
+    a name, or orders the names differently, is refused instead of read by position.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    if header is None:
+        first = spark.read.text(path).limit(1).collect()
+        if not first:
+            raise ValueError(f"no validated CSV data under {path}")
+        header = next(csv.reader(io.StringIO(first[0][0])))
     names = [c for c in header if c != "run_date"]
     missing = sorted(set(VALIDATED_TYPES) - set(names))
     if missing:
@@ -72,11 +79,10 @@ def read_validated_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     raw = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", False).schema(schema).csv(path)
     ts_format = CSV_OPTIONS["timestampFormat"]
-    typed = raw.select(
+    return raw.select(
         "run_date",
         F.try_to_timestamp("date", F.lit(ts_format)).alias("date"),
         "base",
         "currency",
         F.col("rate").cast("double").alias("rate"),
     )
-    return typed
