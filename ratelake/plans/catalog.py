@@ -18,7 +18,7 @@ from ratelake.operators import snapshots as snap
 from ratelake.plans import jobs
 from ratelake.session import configure, scratch_path
 from ratelake.sinks.files import CSV_READ_OPTIONS, land_documents, write_daily_csv as write_daily_files
-from ratelake.sinks.history_table import load_history_batches, read_history, write_history
+from ratelake.sinks.history_table import load_history_batches, read_history
 from ratelake.sources.files import read_landed_lines, read_validated_csv
 from ratelake.sources.rest import fetch_quotes
 from ratelake.sources.tables import read_table
@@ -235,45 +235,40 @@ def replay_loads_in_order(spark, folder):
     return hist.replay_in_order(_table(spark, folder, "rate_history"), batches)
 
 
-def _stored_history(spark, folder, name="history"):
-    """A history table at a new path holding the rows of ``rate_history``."""
-    path = scratch_path(spark, name)
-    write_history(_table(spark, folder, "rate_history"), path)
-    return path
-
-
 def validated_to_history(spark, folder):
     """The Parquet history table after loading every run date's batch in order."""
-    path = _stored_history(spark, folder)
-    jobs.validated_to_history(spark, _table(spark, folder, "validated_quotes"), path)
+    path = scratch_path(spark, "history")
+    start = _table(spark, folder, "rate_history")
+    jobs.validated_to_history(spark, _table(spark, folder, "validated_quotes"), path, initial=start)
     return read_history(spark, path)
 
 
 def load_history_table(spark, folder):
     """The Parquet history table after loading the latest run's batch."""
-    path = _stored_history(spark, folder)
+    path = scratch_path(spark, "history")
     batch = hist.conform(hist.latest_run_batch(_table(spark, folder, "validated_quotes")))
-    load_history_batches(spark, path, batch)
+    load_history_batches(spark, path, batch, initial=_table(spark, folder, "rate_history"))
     return read_history(spark, path)
 
 
 def publish_to_targets(spark, folder):
     """Two history tables loaded in turn with the same batches."""
-    targets = [_stored_history(spark, folder, f"target{i}") for i in (1, 2)]
-    jobs.publish(spark, _table(spark, folder, "validated_quotes"), targets)
+    targets = [scratch_path(spark, f"target{i}") for i in (1, 2)]
+    start = _table(spark, folder, "rate_history")
+    jobs.publish(spark, _table(spark, folder, "validated_quotes"), targets, initial=start)
     frames = [read_history(spark, p).select(F.lit(i).alias("target"), "*") for i, p in enumerate(targets, 1)]
     return frames[0].unionByName(frames[1])
 
 
 def end_to_end_run(spark, folder):
     """The whole daily flow on raw replies, ending with the loaded history table."""
-    history = _stored_history(spark, folder)
     return jobs.daily_run(
         spark,
         _table(spark, folder, "quote_responses"),
         raw_path=scratch_path(spark, "raw"),
         validated_path=scratch_path(spark, "validated"),
-        history_path=history,
+        history_path=scratch_path(spark, "history"),
+        initial=_table(spark, folder, "rate_history"),
     )
 
 

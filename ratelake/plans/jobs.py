@@ -71,10 +71,13 @@ def export_uncleaned(docs: DataFrame, path: str) -> DataFrame:
     return rows
 
 
-def validated_to_history(spark: SparkSession, validated: DataFrame, history_path: str) -> list:
+def validated_to_history(
+    spark: SparkSession, validated: DataFrame, history_path: str, initial: DataFrame | None = None
+) -> list:
     """Load validated quotes into the Parquet history table, one batch per run date in
-    run-date order, each replacing whole quote days. Returns the refused run dates."""
-    return load_history_batches(spark, history_path, conform(validated))
+    run-date order, each replacing whole quote days. A missing table starts from ``initial``.
+    Returns the refused run dates."""
+    return load_history_batches(spark, history_path, conform(validated), initial)
 
 
 def daily_run(
@@ -83,12 +86,14 @@ def daily_run(
     raw_path: str,
     validated_path: str,
     history_path: str,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """The whole daily flow on raw replies: gate, land, parse, flatten, clean, write the
     validated files and load the history. Returns the history table after the load.
 
     Later steps read the landed zone back, restricted to the run dates just landed, so the
-    service replies are never recomputed. Rerunning the same run dates changes nothing.
+    service replies are never recomputed. A missing history table starts from ``initial``.
+    Rerunning the same run dates changes nothing.
     """
     docs = accepted_documents(replies).persist()
     run_dates = run_dates_of(docs)
@@ -96,7 +101,7 @@ def daily_run(
     docs.unpersist()
     landed = read_landed_lines(spark, raw_path).where(F.col("run_date").isin(run_dates))
     validated = raw_to_validated(landed, validated_path)
-    refused = validated_to_history(spark, validated, history_path)
+    refused = validated_to_history(spark, validated, history_path, initial)
     if refused:
         log.warning("run dates refused for the history: %s", refused[:20])
     validated.unpersist()
@@ -121,18 +126,18 @@ def rebuild_history(spark: SparkSession, docs: DataFrame, history_path: str) ->
     return refused
 
 
-def publish(spark: SparkSession, validated: DataFrame, targets: list[str]) -> dict:
+def publish(spark: SparkSession, validated: DataFrame, targets: list[str], initial: DataFrame | None = None) -> dict:
     """Load the same validated batches into several history tables, in order.
 
     The batch is computed once and cached; each target is loaded only after the previous one
-    succeeded, so a failure stops before touching the next target. Returns refused run dates
-    per target.
+    succeeded, so a failure stops before touching the next target. Missing targets start from
+    ``initial``. Returns refused run dates per target.
     """
     batches = conform(validated).persist()
     refused = {}
     try:
         for path in targets:
-            refused[path] = load_history_batches(spark, path, batches)
+            refused[path] = load_history_batches(spark, path, batches, initial)
     finally:
         batches.unpersist()
     return refused

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.operators.history import accepted_batches, refused_runs
+from ratelake.operators.history import accepted_batches, load_batches, refused_runs
 from ratelake.operators.joins import KeyTable, join_null_safe
 from ratelake.schemas import HISTORY, HISTORY_COLUMNS
 from ratelake.sinks.layout import cluster_by
@@ -61,18 +61,23 @@ def write_history(rows: DataFrame, path: str) -> None:
         data.unpersist()
 
 
-def load_history_batches(spark: SparkSession, path: str, batches: DataFrame) -> list:
+def load_history_batches(spark: SparkSession, path: str, batches: DataFrame, initial: DataFrame | None = None) -> list:
     """Load conformed batches (rows with run_date) into the table at ``path``.
 
-    Creates the table if absent. Batches holding a null day are refused before any write and
-    their run dates returned. For each day held by an accepted batch, the day's partition is
-    rewritten with the rows of the latest accepted batch holding it; other partitions are not
-    touched, so loading the same batches again changes nothing.
+    Creates the table if absent; with ``initial`` (rows of an existing history, such as an
+    export of it) a new table starts from those rows, and is then written once, already
+    loaded. Batches holding a null day are refused before any write and their run dates
+    returned. For each day held by an accepted batch, the day's partition is rewritten with the
+    rows of the latest accepted batch holding it; other partitions are not touched, so loading
+    the same batches again changes nothing.
     """
-    create_history_table(spark, path)
     refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
     if refused:
         log.warning("refused %d batches holding a null quote date: %s", len(refused), refused[:20])
+    if initial is not None and not table_exists_at(spark, path):
+        write_history(load_batches(initial, batches), path)
+        return refused
+    create_history_table(spark, path)
     accepted = accepted_batches(batches)
     # Per day, the latest accepted run and how many rows it brings (for the file layout).
     per_run = accepted.groupBy("date", "run_date").agg(F.count(F.lit(1)).alias("n_rows"))

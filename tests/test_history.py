@@ -183,3 +183,13 @@ def test_catalog_table_load(spark, scratch):
         assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_new_table_from_initial_rows_equals_load(spark, scratch):
+    table, batches = frames(spark)
+    path = f"{scratch}/fresh"
+    refused = load_history_batches(spark, path, batches, initial=table)
+    assert refused == [D(2025, 6, 15)]
+    assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
+    load_history_batches(spark, path, batches, initial=table)  # existing table: a normal load
+    assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
