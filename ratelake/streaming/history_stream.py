@@ -59,8 +59,11 @@ class HistoryFold:
         self.history = history
         self.staged = f"{state.rstrip('/')}/staged"
         self.index = f"{state.rstrip('/')}/run_days"
-        if not table_exists_at(spark, history):
-            write_history(self.start, history)
+
+    def ensure_table(self) -> None:
+        """The table as it starts, when no fold has written it yet."""
+        if not table_exists_at(self.spark, self.history):
+            write_history(self.start, self.history)
 
     def _staged_runs(self, run_dates: list) -> DataFrame:
         return self.spark.read.parquet(self.staged).where(F.col("run_date").isin(run_dates))
@@ -120,6 +123,11 @@ class HistoryFold:
             if winner_runs:
                 fresh = self._batches(winner_runs).join(winners.side(), ["date", "run_date"], "left_semi")
                 rows = rows.unionByName(fresh.select(*HISTORY_COLUMNS))
+            if not table_exists_at(spark, self.history):
+                # First fold: the table is written once, with the start rows of untouched days.
+                untouched = self.start.join(touched.side(), "date", "left_anti")
+                write_history(untouched.unionByName(rows), self.history)
+                return
             rows = rows.persist()
             write_days(rows, self.history)
             self._clear_emptied_days(touched.frame, rows)
@@ -150,4 +158,5 @@ def incremental_snapshot_load(
     stream = read_stream(spark, source, SNAPSHOT_DOC, files_per_batch)
     writer = stream.writeStream.foreachBatch(lambda df, _epoch: fold.fold(df))
     run_to_completion(writer, checkpoint)
+    fold.ensure_table()
     return spark.read.schema(HISTORY).parquet(history).select(*HISTORY_COLUMNS)
