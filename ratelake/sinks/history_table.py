@@ -27,7 +27,16 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_exists_at(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a readable Parquet table.
+
+    The commit marker of a finished write is checked first, which costs one file lookup;
+    folders written without one are opened, which lists all their files.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        pass
     try:
         spark.read.parquet(path).schema
         return True

@@ -65,12 +65,13 @@ class HistoryFold:
         if not table_exists_at(self.spark, self.history):
             write_history(self.start, self.history)
 
-    def _staged_runs(self, run_dates: list) -> DataFrame:
-        return self.spark.read.parquet(self.staged).where(F.col("run_date").isin(run_dates))
+    def _staged_runs(self, run_dates: list, staged: DataFrame | None = None) -> DataFrame:
+        staged = staged if staged is not None else self.spark.read.parquet(self.staged)
+        return staged.where(F.col("run_date").isin(run_dates))
 
-    def _batches(self, run_dates: list) -> DataFrame:
+    def _batches(self, run_dates: list, staged: DataFrame) -> DataFrame:
         """Conformed batches (with run_date) of the given run dates, from all staged rows."""
-        raw = self._staged_runs(run_dates).select("run_date", "date", "base", "currency", "rate")
+        raw = self._staged_runs(run_dates, staged).select("run_date", "date", "base", "currency", "rate")
         return conform(clean_quotes(raw))
 
     def fold(self, docs: DataFrame) -> None:
@@ -90,9 +91,10 @@ class HistoryFold:
         flat.unpersist()
         if not table_exists_at(spark, self.staged):
             return
+        staged = spark.read.parquet(self.staged)  # listed once for the rest of the fold
 
         # 2. Index the touched run dates: quote days held, refused or not.
-        batches = self._batches(run_dates).persist()
+        batches = self._batches(run_dates, staged).persist()
         try:
             refused = batches.groupBy("run_date").agg(F.max(F.col("date").isNull()).alias("refused"))
             days = batches.where(F.col("date").isNotNull()).select("run_date", "date").distinct()
@@ -118,11 +120,19 @@ class HistoryFold:
                 .groupBy("date")
                 .agg(F.max("run_date").alias("run_date"))
             )
-            winner_runs = [r[0] for r in winners.frame.select("run_date").distinct().collect()]
             rows = self.start.join(touched.side(), "date", "left_semi").join(winners.side("date"), "date", "left_anti")
-            if winner_runs:
-                fresh = self._batches(winner_runs).join(winners.side(), ["date", "run_date"], "left_semi")
-                rows = rows.unionByName(fresh.select(*HISTORY_COLUMNS))
+            # Winning runs touched by this fold are already cleaned in ``batches``; only runs of
+            # earlier folds are cleaned again from their staged documents.
+            fresh = batches.join(winners.side(), ["date", "run_date"], "left_semi")
+            touched_runs = {str(d) for d in run_dates}
+            earlier = [
+                r[0] for r in winners.frame.select("run_date").distinct().collect() if str(r[0]) not in touched_runs
+            ]
+            if earlier:
+                fresh = fresh.unionByName(
+                    self._batches(earlier, staged).join(winners.side(), ["date", "run_date"], "left_semi")
+                )
+            rows = rows.unionByName(fresh.select(*HISTORY_COLUMNS))
             if not table_exists_at(spark, self.history):
                 # First fold: the table is written once, with the start rows of untouched days.
                 untouched = self.start.join(touched.side(), "date", "left_anti")
