@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.text import DEFAULT_SENTINELS, is_missing_rate, parse_quote_ts, parse_rate, utc_day
+from ratelake.sources.tables import spread
 
 
 def drop_missing_rates(quotes: DataFrame, sentinels: Iterable[str] = DEFAULT_SENTINELS) -> DataFrame:
@@ -40,7 +41,7 @@ def clean_quotes(
     NaN counts as above zero and stays unless ``finite_only`` is set, which also drops
     infinities. ``dedupe_on`` names the columns that make rows repeats (default: all).
     """
-    present = drop_missing_rates(quotes, sentinels)
+    present = drop_missing_rates(spread(quotes, keep_predicates_above=True), sentinels)
     unique = dedupe_quotes(present, dedupe_on)
     typed = unique.withColumn("rate", parse_rate("rate"))
     kept = typed.where(F.col("rate") > 0)
@@ -100,12 +101,16 @@ def rate_conflicts(cleaned: DataFrame) -> DataFrame:
     Keys are (run_date, UTC quote day, base, currency); rows with a null date are left out.
     NaN counts as one value and as the greatest.
     """
+    keys = ["run_date", "quote_day", "base", "currency"]
     keyed = cleaned.where(F.col("date").isNotNull()).withColumn("quote_day", utc_day("date"))
+    # Two grouped steps instead of a distinct count: per (key, value), then per key. Grouping
+    # puts every NaN in one group.
+    per_value = keyed.groupBy(*keys, "rate").agg(F.count(F.lit(1)).alias("n"))
     return (
-        keyed.groupBy("run_date", "quote_day", "base", "currency")
+        per_value.groupBy(*keys)
         .agg(
-            F.countDistinct("rate").alias("n_values"),
-            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.lit(1)).alias("n_values"),
+            F.sum("n").cast("long").alias("n_rows"),
             F.min("rate").alias("min_rate"),
             F.max("rate").alias("max_rate"),
         )

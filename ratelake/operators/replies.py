@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.replies import FETCH_FAILED, reply_is_accepted, status_ok, with_parsed_reply
 from ratelake.functions.text import single_line, strip_bom, utc_day
+from ratelake.sources.tables import spread
 
 ACCEPTED = "accepted"
 
@@ -17,7 +18,7 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     Checks run in order: fetch_failed (status null or not 2xx), not_json, no_rates,
     bad_rates (rates null, not an object, or empty). Bodies of failed fetches are not parsed.
     """
-    judged = with_parsed_reply(replies, F.when(status_ok("http_status"), F.col("body")))
+    judged = with_parsed_reply(spread(replies), F.when(status_ok("http_status"), F.col("body")))
     reason = F.when(~status_ok("http_status"), F.lit(FETCH_FAILED)).otherwise(F.col("parsed.verdict"))
     return judged.withColumn("reject_reason", reason)
 
@@ -56,7 +57,7 @@ def parse_documents(lines: DataFrame, text_column: str = "value") -> DataFrame:
 
     Keeps every other column of ``lines`` and adds date, base and rates.
     """
-    parsed = with_parsed_reply(lines, text_column, "__doc")
+    parsed = with_parsed_reply(spread(lines), text_column, "__doc")
     kept = parsed.where(F.col("__doc.verdict").isNull())
     others = [c for c in lines.columns if c != text_column]
     return kept.select(

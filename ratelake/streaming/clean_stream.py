@@ -31,7 +31,7 @@ def raw_row_key(columns=RAW_QUOTE_COLUMNS):
 def append_clean_batch(batch: DataFrame, zone: str, sentinels=DEFAULT_SENTINELS) -> None:
     """Clean one micro-batch and append its new rows to the validated zone."""
     spark = batch.sparkSession
-    present = drop_missing_rates(spread(batch).select(*RAW_QUOTE_COLUMNS), sentinels).distinct()
+    present = drop_missing_rates(spread(batch, keep_predicates_above=True).select(*RAW_QUOTE_COLUMNS), sentinels).distinct()
     keyed = present.withColumn("row_key", raw_row_key())
     kept = keyed.withColumn("rate", parse_rate("rate")).where(F.col("rate") > 0).persist()
     try:
