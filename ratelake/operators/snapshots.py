@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelake.functions.text import parse_quote_ts, utc_day
+from ratelake.sources.tables import spread
 
 
 def rate_count(rates: Column | str = "rates") -> Column:
@@ -47,7 +48,7 @@ def struct_to_map(rates: Column | str) -> Column:
 def flatten_struct_rates(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Flatten rates held as a struct (one field per currency) into currency and rate rows;
     fields whose value is null give no row."""
-    as_map = docs.select(*keep, struct_to_map("rates").alias("rates"))
+    as_map = spread(docs).select(*keep, struct_to_map("rates").alias("rates"))
     flat = as_map.select(*keep, F.explode("rates").alias("currency", "rate"))
     return flat.where(F.col("rate").isNotNull())
 
