@@ -68,7 +68,7 @@ def _as_text(value):
     return _compact(value)
 
 
-def judge_body(body):
+def assess_body(body):
     """(verdict, date, base, rates as a JSON object of texts) for one body.
 
     The verdict is None for a usable document, else the first failed check: not_json,
@@ -100,7 +100,7 @@ def judge_body(body):
 
 
 def _parse_bodies_batch(bodies: pd.Series) -> pd.DataFrame:
-    rows = [judge_body(None if pd.isna(b) else b) for b in bodies]
+    rows = [assess_body(None if pd.isna(b) else b) for b in bodies]
     return pd.DataFrame(rows, columns=["verdict", "date", "base", "rates_json"])
 
 

@@ -66,7 +66,7 @@ def clean_reject_counts(quotes: DataFrame, sentinels: Iterable[str] = DEFAULT_SE
     """Per run date, how many rows each cleaning stage removes and how many survive.
 
     One aggregation over whole rows does it: a group of n identical rows is removed whole by
-    an early stage, or else gives n - 1 duplicates and one row judged by the parse stages.
+    an early stage, or else gives n - 1 duplicates and one row assessed by the parse stages.
     """
     cols = quotes.columns
     groups = quotes.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
@@ -118,7 +118,7 @@ def rate_conflicts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the feed tables as views) for the filters that need no parsing.
+# SQL stating the expected result (DuckDB, over the feed tables as views) for the filters that need no parsing.
 DROP_MISSING_RATES_SQL = """
 SELECT * FROM flat_quotes
 WHERE rate IS NOT NULL AND trim(rate, ' ') NOT IN ('', 'na')

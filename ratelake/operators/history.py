@@ -144,7 +144,7 @@ def latest_run_batch(validated: DataFrame) -> DataFrame:
     return validated.join(F.broadcast(last), "run_date", "left_semi")
 
 
-# Reference SQL (DuckDB, over the feed tables as views). Validated quotes conformed to the
+# SQL stating the expected result (DuckDB, over the feed tables as views). Validated quotes conformed to the
 # table's types: the UTC day, and the double narrowed to a float (out of range is infinite).
 CONFORMED_QUOTES_SQL = """
 SELECT run_date,

@@ -12,27 +12,27 @@ from ratelake.sources.tables import spread
 ACCEPTED = "accepted"
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
+def assess_replies(replies: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (null when accepted) and the parsed body ``parsed``.
 
     Checks run in order: fetch_failed (status null or not 2xx), not_json, no_rates,
     bad_rates (rates null, not an object, or empty). Bodies of failed fetches are not parsed.
     """
-    judged = with_parsed_reply(spread(replies), F.when(status_ok("http_status"), F.col("body")))
+    assessed = with_parsed_reply(spread(replies), F.when(status_ok("http_status"), F.col("body")))
     reason = F.when(~status_ok("http_status"), F.lit(FETCH_FAILED)).otherwise(F.col("parsed.verdict"))
-    return judged.withColumn("reject_reason", reason)
+    return assessed.withColumn("reject_reason", reason)
 
 
 def validate_responses(replies: DataFrame) -> DataFrame:
     """One verdict per reply: response_id, run_date, reject_reason (null when accepted)."""
-    return judge_replies(replies).select("response_id", "run_date", "reject_reason")
+    return assess_replies(replies).select("response_id", "run_date", "reject_reason")
 
 
 def accepted_documents(replies: DataFrame) -> DataFrame:
     """Replies to land: 2xx with a JSON object holding a top-level ``rates`` key, whatever its
     value. ``document`` is the body without its byte-order mark, on one line."""
-    judged = judge_replies(replies)
-    accepted = judged.where(status_ok("http_status") & reply_is_accepted(F.col("parsed.verdict")))
+    assessed = assess_replies(replies)
+    accepted = assessed.where(status_ok("http_status") & reply_is_accepted(F.col("parsed.verdict")))
     return accepted.select(
         "response_id",
         "run_date",
@@ -42,8 +42,8 @@ def accepted_documents(replies: DataFrame) -> DataFrame:
 
 def parse_snapshot_bodies(replies: DataFrame) -> DataFrame:
     """Snapshot rows of fully accepted replies: response_id, run_date, date, base, rates."""
-    judged = judge_replies(replies).where(F.col("reject_reason").isNull())
-    return judged.select(
+    assessed = assess_replies(replies).where(F.col("reject_reason").isNull())
+    return assessed.select(
         "response_id",
         "run_date",
         F.col("parsed.date").alias("date"),
@@ -82,13 +82,13 @@ def fetch_outcomes_by_day(requests: DataFrame, replies: DataFrame) -> DataFrame:
     Replies are first reduced to one row per request (map-side partial aggregation), so the
     join that follows moves one row per request, not one per attempt.
     """
-    judged = judge_replies(replies).select(
+    assessed = assess_replies(replies).select(
         "request_id",
         F.col("reject_reason").isNull().cast("int").alias("ok"),
         utc_day("fetched_at").alias("fetched_day"),
         "run_date",
     )
-    per_request = judged.groupBy("request_id").agg(
+    per_request = assessed.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max("ok").alias("ok"),
         F.sum((F.col("fetched_day") > F.col("run_date")).cast("int")).alias("late"),

@@ -126,7 +126,7 @@ def rerun_dates(validated: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the feed tables as views).
+# SQL stating the expected result (DuckDB, over the feed tables as views).
 HISTORY_DUPLICATES_SQL = """
 SELECT date, base, currency, count(*) AS n_rows, count(DISTINCT rate) AS n_rates
 FROM rate_history GROUP BY date, base, currency HAVING count(*) > 1

@@ -69,7 +69,7 @@ def run_date_lag(docs: DataFrame) -> DataFrame:
     return lagged.groupBy("lag_days").agg(F.count(F.lit(1)).alias("docs"))
 
 
-# Reference SQL (DuckDB, over the feed tables as views).
+# SQL stating the expected result (DuckDB, over the feed tables as views).
 STRUCTURE_GATE_SQL = """
 SELECT doc_id, run_date,
        CAST(coalesce(cardinality(rates), 0) AS INTEGER) AS n_rates,

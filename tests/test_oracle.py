@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against SQL stating their expected result, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
