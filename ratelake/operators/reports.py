@@ -61,27 +61,25 @@ def history_gaps(history: DataFrame) -> DataFrame:
 def currency_drift(history: DataFrame) -> DataFrame:
     """Currencies added to or removed from each base's quotes between consecutive present days.
 
-    Present days are linked with a window over (base, day) pairs; the set differences are
-    anti joins on (base, day, currency), which spread a hot base over many keys.
+    Present days are linked with a window over (base, day) pairs. Each day's currency set is
+    then full-outer-joined with the previous present day's set, moved forward to the day: a
+    currency only on the day's side was added, one only on the previous side was removed. The
+    join keys (base, day, currency) spread a hot base over many keys.
     """
     quoted = _present_days(history, "currency")
     days = quoted.select("base", "date").distinct()
     by_base = Window.partitionBy("base").orderBy("date")
     links = days.withColumn("prev_day", F.lag("date").over(by_base)).where(F.col("prev_day").isNotNull())
 
-    # Currencies of a day that the previous present day lacks.
-    later = quoted.join(links, ["base", "date"])
-    earlier_sets = quoted.select("base", F.col("date").alias("prev_day"), "currency")
-    added = later.join(earlier_sets, ["base", "prev_day", "currency"], "left_anti").select(
-        "base", "date", "currency", F.lit("added").alias("change")
+    current = quoted.join(links.select("base", "date"), ["base", "date"], "left_semi").withColumn("now", F.lit(True))
+    previous = (
+        quoted.withColumnRenamed("date", "prev_day")
+        .join(links, ["base", "prev_day"])
+        .select("base", "date", "currency", F.lit(True).alias("before"))
     )
-
-    # Currencies of the previous present day that the day lacks.
-    earlier = quoted.withColumnRenamed("date", "prev_day").join(links, ["base", "prev_day"])
-    removed = earlier.join(quoted, ["base", "date", "currency"], "left_anti").select(
-        "base", "date", "currency", F.lit("removed").alias("change")
-    )
-    return added.unionByName(removed)
+    both = current.join(previous, ["base", "date", "currency"], "full")
+    change = F.when(F.col("before").isNull(), F.lit("added")).when(F.col("now").isNull(), F.lit("removed"))
+    return both.select("base", "date", "currency", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def rate_as_of(history: DataFrame, day: dt.date | str | None = None) -> DataFrame:
