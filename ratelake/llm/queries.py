@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import byte_bpe, exact_dedup, token_counts
+from ratelake.llm import byte_bpe, exact_dedup, line_dedup, token_counts
 from ratelake.session import configure
 from ratelake.sources.tables import read_table
 
@@ -41,3 +41,10 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(byte_bpe.pack_ids(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(bpe, F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds: line counts and a digest."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    index = line_dedup.LineIndex(spark).insert(docs)
+    return index.deduplicate(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
