@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-LEAF_CHARS = 4096
+LEAF_CHARS = 16_384
 WINDOW_CHARS = 64
 
 _STABLE = re.compile(r"(?<=\S)[ \n]")
@@ -127,9 +127,10 @@ def decode(bpe, ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def bytes_of(rows: pa.Array) -> pa.Array:
-        return pa.array(
-            [None if r is None else bpe.value.decode(r) for r in rows.to_pylist()], pa.binary()
-        )
+        flat, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        known = rows.is_valid().to_pylist()
+        parts = zip(known, ends[:-1], ends[1:])
+        return pa.array([bpe.value.decode(flat[a:b].tolist()) if k else None for k, a, b in parts], pa.binary())
 
     return bytes_of(ids)
 

@@ -13,8 +13,13 @@ from ratelake.session import configure
 from ratelake.sources.tables import read_table
 
 
+# Rows that a Python worker holds at once: texts can be long, and their tokens take more room.
+ROWS_PER_BATCH = 500
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(configure(spark), folder, "documents")
+    configure(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    return read_table(spark, folder, "documents")
 
 
 def _bpe(spark: SparkSession):

@@ -15,10 +15,17 @@ TREE = byte_bpe.ByteBpe(RANKS.read_bytes(), leaf_chars=2)
 @settings(max_examples=400, deadline=None)
 @given(st.text(alphabet="ab're's  \n\t\r.,!1é漢 \x1c\x85", max_size=60))
 def test_tree_equals_whole(text):
-    assert TREE.encode(text) == WHOLE.encode(text)
+    assert TREE.encode(text) == WHOLE.encoding.encode_ordinary(text)
+    assert WHOLE.encode(text) == WHOLE.encoding.encode_ordinary(text)
     assert TREE.decode(TREE.encode(text)) == text.encode()
 
 
+def test_every_latin_character():
+    for code in range(0x250):
+        text = f"a{chr(code)}b {chr(code)}1 {chr(code)}{chr(code)}  {chr(code)}."
+        assert TREE.encode(text) == WHOLE.encoding.encode_ordinary(text), code
+
+
 def test_columns(spark, odd_docs, small_leaves):
     ids = odd_docs.select("text", byte_bpe.encode(small_leaves, F.col("text")).alias("ids"))
     rows = ids.select("text", "ids", byte_bpe.decode(small_leaves, F.col("ids")).alias("back"), byte_bpe.pack_ids(F.col("ids")).alias("packed")).collect()
