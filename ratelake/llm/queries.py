@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import byte_bpe, exact_dedup, line_dedup, token_counts
+from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, token_counts
 from ratelake.session import configure
 from ratelake.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def _fold(parts: int) -> Column:
+    """A document's fold, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def _bpe(spark: SparkSession):
     return byte_bpe.load_bpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
@@ -53,3 +58,11 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "text")
     index = line_dedup.LineIndex(spark).insert(docs)
     return index.deduplicate(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _documents(spark, folder)
+    model = spark.sparkContext.broadcast(language_id.learn(docs.where(_fold(3) != 1)))
+    found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language_id.identify(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
