@@ -8,13 +8,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, token_counts
+from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, quality, token_counts, toxicity
 from ratelake.session import configure
 from ratelake.sources.tables import read_table
 
 
 # Rows that a Python worker holds at once: texts can be long, and their tokens take more room.
 ROWS_PER_BATCH = 500
+# Scores from which a document counts as good, or as toxic.
+QUALITY_THRESHOLD = 0.3
+TOXIC_THRESHOLD = 0.7
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +69,21 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = spark.sparkContext.broadcast(language_id.learn(docs.where(_fold(3) != 1)))
     found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language_id.identify(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    docs = _documents(spark, folder)
+    labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
+    model = spark.sparkContext.broadcast(quality.learn(docs, labels))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels."""
+    docs = _documents(spark, folder)
+    labels = read_table(spark, folder, "labels").where(_fold(3) != 1)
+    model = spark.sparkContext.broadcast(toxicity.learn(docs, labels))
+    scored = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_THRESHOLD).cast("int"))
