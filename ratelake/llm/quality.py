@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.sampling import labelled_sample
+from ratelake.llm.sampling import binary, labelled_sample
 
 PASSAGE_BYTES = 1024
 # Labelled documents that the network is fitted on, and the passages kept of each of them.
@@ -132,7 +132,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
             rows.append(x[np.linspace(0, len(x) - 1, min(len(x), TRAINING_PASSAGES)).astype(int)].tobytes())
         return pa.array(rows, pa.binary())
 
-    sample = labelled_sample(docs, labels, id_column, text_column, label_column, TRAINING_DOCS)
+    sample = labelled_sample(docs, binary(labels, label_column), id_column, text_column, label_column, TRAINING_DOCS)
     found = sample.select("label", features("text").alias("x")).collect()
     each = [np.frombuffer(r.x, np.float32).reshape(-1, FEATURES) for r in found]
     return AttentionModel.fit(each, np.array([r.label for r in found], float))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, quality, token_counts, toxicity
+from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, quality, token_counts, toxicity
 from ratelake.session import configure
 from ratelake.sources.tables import read_table
 
@@ -87,3 +87,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = spark.sparkContext.broadcast(toxicity.learn(docs, labels))
     scored = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_THRESHOLD).cast("int"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take each document so that all languages get the same number of words."""
+    docs = _documents(spark, folder)
+    model = mixing.learn_domains(docs, docs, "lang")
+    mix = mixing.solve(docs, model, dict.fromkeys(model.domains, 1.0))
+    return mixing.apply_mix(docs, mix).select("doc_id", "mix.*")

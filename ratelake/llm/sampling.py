@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, rows: int) -> DataFrame:
-    """text and label (0 or 1) of about ``rows`` random documents with a label, or of all if there
+    """text and label of about ``rows`` random documents with a label, or of all if there
     are fewer. Labels are sampled before they are joined, so no text is shuffled. Documents
-    without an id cannot have a label; other labels than 0 and 1 are left out."""
-    known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("__labelled"), F.col(label_column).cast("int").alias("label")
+    without an id cannot have a label."""
+    known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("__labelled"), F.col(label_column).alias("label")
     )
     picked = known.sample(min(1.0, rows / max(1, known.count())), seed=1)
     texts = docs.select(F.col(id_column).alias("__id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), F.col("__id") == F.col("__labelled")).select("text", "label")
+
+
+def binary(labels: DataFrame, label_column: str) -> DataFrame:
+    """The rows whose label is 0 or 1."""
+    return labels.where(F.col(label_column).isin(0, 1))

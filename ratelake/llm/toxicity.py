@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.llm.sampling import labelled_sample
+from ratelake.llm.sampling import binary, labelled_sample
 
 TRAINING_DOCS = 12_000
 # Signs of toxicity that are considered.
@@ -175,7 +175,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     def signs(texts: pa.Array) -> pa.Array:
         return pa.array([list(signs_of(restorer.restore(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
 
-    sample = labelled_sample(docs, labels, id_column, text_column, label_column, TRAINING_DOCS)
+    sample = labelled_sample(docs, binary(labels, label_column), id_column, text_column, label_column, TRAINING_DOCS)
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
