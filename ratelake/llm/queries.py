@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, quality, token_counts, toxicity
+from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, quality, token_counts, toxicity
 from ratelake.session import configure
 from ratelake.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     model = mixing.learn_domains(docs, docs, "lang")
     mix = mixing.solve(docs, model, dict.fromkeys(model.domains, 1.0))
     return mixing.apply_mix(docs, mix).select("doc_id", "mix.*")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return near_dedup.near_duplicates(_documents(spark, folder), words=2)
