@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.llm.tables import stored
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of the links (a, b); component is the smallest node.
@@ -14,17 +16,17 @@ def components(links: DataFrame) -> DataFrame:
     even long chains take few rounds. A node with very many links is combined before the shuffle.
     """
     edges = links.select("a", "b").where("a <> b")
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    edges = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     merged = edges.select(F.col("a").alias("node")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not edges.isEmpty():
         turn += 1
         rank = [F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("order"), F.col(c).alias("node")) for c in "ab"]
         nearest = edges.groupBy("a").agg(F.least(F.first(rank[0]), F.min(rank[1])).alias("to"))
-        nearest = nearest.select(F.col("a").alias("from"), F.col("to.node").alias("to")).checkpoint()
-        merged = merged.join(nearest, merged["root"] == nearest["from"], "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint()
+        nearest = stored(nearest.select(F.col("a").alias("from"), F.col("to.node").alias("to")))
+        merged = stored(merged.join(nearest, merged["root"] == nearest["from"], "left").select("node", F.coalesce("to", "root").alias("root")))
         at_a, at_b = (nearest.select(F.col("from").alias(c), F.col("to").alias(f"to_{c}")) for c in "ab")
         edges = edges.join(at_a, "a").join(at_b, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-        edges = edges.where("a <> b").distinct().checkpoint()
+        edges = stored(edges.where("a <> b").distinct())
     least = merged.groupBy("root").agg(F.min("node").alias("component"))
     return merged.join(least, "root").select("node", "component")

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.components import components
+from ratelake.llm.tables import stored
 from ratelake.operators.joins import bounded_broadcast
-from ratelake.session import checkpoint_dir
 
 BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
@@ -134,7 +134,7 @@ def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
         "bucket", "id", F.coalesce(joined["component"], members["component"]).alias("component")
     )
     split = moved.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return moved.join(split.select("bucket"), "bucket").checkpoint()
+    return stored(moved.join(split.select("bucket"), "bucket"))
 
 
 def _with_centre(members: DataFrame, turn: int) -> DataFrame:
@@ -190,17 +190,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
     ``threshold``. A text that is null or has no words links with nothing. Rows that share an id
     count as one document; a row without an id links with nothing and is kept.
     """
-    checkpoint_dir(docs.sparkSession)
     own = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    all_sketches = own.select("id", sketch(F.col("text"), words).alias("s")).select("id", "s.*").checkpoint()
+    all_sketches = stored(own.select("id", sketch(F.col("text"), words).alias("s")).select("id", "s.*"))
     known = all_sketches.where("id is not null and digest is not null")
     first = known.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "registers")).alias("s"))
-    sketches = first.select("digest", "s.*").checkpoint()
+    sketches = stored(first.select("digest", "s.*"))
 
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * ROWS + 1, ROWS)) for i in range(BANDS)])
     members = sketches.select("id", F.explode(bands).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("bucket")
-    members = members.join(shared, "bucket").select("bucket", "id", F.col("id").alias("component")).checkpoint()
+    members = stored(members.join(shared, "bucket").select("bucket", "id", F.col("id").alias("component")))
     sketches = sketches.drop("digest")
 
     candidates = bounded_broadcast(members.select("id").distinct())
@@ -209,19 +208,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
     def items(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t or b"", words).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
-    sets = own.join(candidates, "id", "left_semi").select("id", items("text").alias("items")).checkpoint()
+    sets = stored(own.join(candidates, "id", "left_semi").select("id", items("text").alias("items")))
 
     links = None
     for turn in range(2 + len(PARTNERS)):
         if members.isEmpty():
             break
         if turn < 2:
-            pairs = _with_centre(members, turn).checkpoint()
+            pairs = stored(_with_centre(members, turn))
             likely = _possible(pairs.select("a", "b"), sketches, threshold)
         else:
-            pairs = _with_partners(members, sketches, threshold, PARTNERS[turn - 2]).checkpoint()
+            pairs = stored(_with_partners(members, sketches, threshold, PARTNERS[turn - 2]))
             likely = pairs.select("a", "b")
-        found = _linked(likely.distinct(), sets, threshold).checkpoint()
+        found = stored(_linked(likely.distinct(), sets, threshold))
         links = found if links is None else links.unionByName(found)
         joined = pairs.join(found, ["a", "b"]).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
         members = _relabel(members, joined)

@@ -9,20 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, quality, token_counts, toxicity
-from ratelake.session import configure
+from ratelake.llm.tables import corpus_session
 from ratelake.sources.tables import read_table
 
 
-# Rows that a Python worker holds at once: texts can be long, and their tokens take more room.
-ROWS_PER_BATCH = 500
 # Scores from which a document counts as good, or as toxic.
 QUALITY_THRESHOLD = 0.3
 TOXIC_THRESHOLD = 0.7
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-    return read_table(spark, folder, "documents")
+    return read_table(corpus_session(spark), folder, "documents")
 
 
 def _fold(parts: int) -> Column:
@@ -30,7 +27,7 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def _bpe(spark: SparkSession):
+def tokenizer(spark: SparkSession):
     return byte_bpe.load_bpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
@@ -41,12 +38,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokens_per_line(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, adding up to the count of the whole text."""
-    return token_counts.count_by_line(_documents(spark, folder), _bpe(spark))
+    return token_counts.count_by_line(_documents(spark, folder), tokenizer(spark))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's token ids and of the text they decode to."""
-    bpe = _bpe(spark)
+    bpe = tokenizer(spark)
     ids = _documents(spark, folder).select("doc_id", byte_bpe.encode(bpe, F.col("text")).alias("ids"))
     return ids.select(
         "doc_id",
