@@ -179,7 +179,13 @@ def _with_partners(members: DataFrame, sketches: DataFrame, threshold: float, mo
         return pa.table({"a": one.column("id").take(a), "b": other.column("id").take(b), "component_a": one.column("component").take(a), "component_b": other.column("component").take(b)})
 
     schema = ", ".join(f"{c} {id_type}" for c in ("a", "b", "component_a", "component_b"))
-    return every.unionByName(strays).groupBy("bucket", "block", "against").applyInArrow(compare, schema).distinct()
+    found = every.unionByName(strays).groupBy("bucket", "block", "against").applyInArrow(compare, schema)
+    # Two members outside the largest component find each other; one comparison will do.
+    ends = [F.struct(F.col(c).alias("id"), F.col(f"component_{c}").alias("component")) for c in "ab"]
+    found = found.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
+    return found.select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("component_a"), F.col("y.component").alias("component_b")
+    ).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
