@@ -68,11 +68,16 @@ def _as_text(value):
     return _compact(value)
 
 
+def _storable(text: str) -> str:
+    """The text with each half of a split surrogate pair, which UTF-8 cannot hold, as U+FFFD."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def assess_body(body):
     """(verdict, date, base, rates as a JSON object of texts) for one body.
 
     The verdict is None for a usable document, else the first failed check: not_json,
-    no_rates or bad_rates. date and base are the top-level values when they are strings.
+    no_rates or bad_rates. Values nested too deeply to be read are not_json. date and base are the top-level values when they are strings.
     """
     if body is None:
         return (NOT_JSON, None, None, None)
@@ -88,14 +93,14 @@ def assess_body(body):
         return (NOT_JSON, None, None, None)
     if not isinstance(value, dict) or "rates" not in value:
         return (NO_RATES, None, None, None)
-    date = value.get("date")
-    base = value.get("base")
-    date = date if type(date) is str else None
-    base = base if type(base) is str else None
+    date, base = (_storable(x) if type(x) is str else None for x in (value.get("date"), value.get("base")))
     rates = value["rates"]
     if not isinstance(rates, dict):
         return (BAD_RATES, date, base, None)
-    texts = json.dumps({k: _as_text(v) for k, v in rates.items()}, ensure_ascii=False)
+    try:
+        texts = _storable(json.dumps({k: _as_text(v) for k, v in rates.items()}, ensure_ascii=False))
+    except RecursionError:
+        return (NOT_JSON, None, None, None)
     return (BAD_RATES if not rates else None, date, base, texts)
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Rate text: a decimal numeral with optional sign, point, fraction and exponent.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NOT_A_NUMBER = r"^[+-]?nan$"
-POSITIVE_INFINITY = r"^\+?inf(inity)?$"
-NEGATIVE_INFINITY = r"^-inf(inity)?$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NOT_A_NUMBER = r"^[+-]?nan\z"
+POSITIVE_INFINITY = r"^\+?inf(inity)?\z"
+NEGATIVE_INFINITY = r"^-inf(inity)?\z"
 # White space stripped from rate text before it is read as a number.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -26,7 +26,7 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 QUOTE_DATE = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-5][0-9])(?:\.([0-9]+))?)?"
-    r"(?:Z|([+-][0-9]{2}(?::?[0-9]{2})?))?)?$"
+    r"(?:Z|([+-][0-9]{2}(?::?[0-9]{2})?))?)?\z"
 )
 
 # The provider's sentinel for a missing rate; case matters.
@@ -95,7 +95,9 @@ def parse_quote_ts(text: Column | str) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of an instant, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    # The division is exact only for whole days: a double cannot hold every microsecond.
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date((midnight / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def to_rate_type(rate: Column | str, rate_type: str = "float") -> Column:

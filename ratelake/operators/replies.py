@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.replies import FETCH_FAILED, reply_is_accepted, status_ok, with_parsed_reply
 from ratelake.functions.text import single_line, strip_bom, utc_day
-from ratelake.sources.tables import spread
 
 ACCEPTED = "accepted"
 
@@ -18,7 +17,7 @@ def assess_replies(replies: DataFrame) -> DataFrame:
     Checks run in order: fetch_failed (status null or not 2xx), not_json, no_rates,
     bad_rates (rates null, not an object, or empty). Bodies of failed fetches are not parsed.
     """
-    assessed = with_parsed_reply(spread(replies), F.when(status_ok("http_status"), F.col("body")))
+    assessed = with_parsed_reply(replies, F.when(status_ok("http_status"), F.col("body")))
     reason = F.when(~status_ok("http_status"), F.lit(FETCH_FAILED)).otherwise(F.col("parsed.verdict"))
     return assessed.withColumn("reject_reason", reason)
 
@@ -52,13 +51,15 @@ def parse_snapshot_bodies(replies: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(lines: DataFrame, text_column: str = "value") -> DataFrame:
-    """Snapshot rows from landed document text; documents without usable rates give none.
+def parse_documents(lines: DataFrame, text_column: str = "value", with_unusable: bool = False) -> DataFrame:
+    """Snapshot rows from landed document text; documents without usable rates give none, or with
+    ``with_unusable`` a row whose rates are null or empty.
 
     Keeps every other column of ``lines`` and adds date, base and rates.
     """
-    parsed = with_parsed_reply(spread(lines), text_column, "__doc")
-    kept = parsed.where(F.col("__doc.verdict").isNull())
+    parsed = with_parsed_reply(lines, text_column, "__doc")
+    verdict = F.col("__doc.verdict")
+    kept = parsed.where(reply_is_accepted(verdict) if with_unusable else verdict.isNull())
     others = [c for c in lines.columns if c != text_column]
     return kept.select(
         *others,

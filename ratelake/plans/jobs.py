@@ -19,9 +19,6 @@ from ratelake.sources.files import read_landed_lines
 
 log = logging.getLogger(__name__)
 
-# Columns that make two flattened quotes repeats of each other.
-QUOTE_IDENTITY = ("run_date", "date", "base", "currency", "rate")
-
 
 def snapshot_quotes(docs: DataFrame) -> DataFrame:
     """Flatten snapshot rows (run_date, date, base, rates) to one untyped row per entry."""
@@ -99,11 +96,12 @@ def daily_run(
     run_dates = run_dates_of(docs)
     land_documents(docs, raw_path)
     docs.unpersist()
-    landed = read_landed_lines(spark, raw_path).where(F.col("run_date").isin(run_dates))
+    landed = read_landed_lines(spark, raw_path, run_dates, with_unusable=True).persist()
     validated = raw_to_validated(landed, validated_path)
+    landed.unpersist()
     refused = validated_to_history(spark, validated, history_path, initial)
     if refused:
-        log.warning("run dates refused for the history: %s", refused[:20])
+        log.warning("run dates refused for the history: %s", refused)
     validated.unpersist()
     return read_history(spark, history_path)
 
@@ -119,7 +117,7 @@ def rebuild_history(spark: SparkSession, docs: DataFrame, history_path: str) ->
     try:
         refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
         if refused:
-            log.warning("refused %d run dates holding a null quote date: %s", len(refused), refused[:20])
+            log.warning("refused %d run dates holding a null quote date: %s", len(refused), refused)
         write_history(latest_run_wins(accepted_batches(batches)), history_path)
     finally:
         batches.unpersist()

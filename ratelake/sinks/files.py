@@ -30,7 +30,7 @@ CSV_OPTIONS = {
 # Reading back: an unquoted empty field is null and a quoted one ("") an empty string. The
 # parser reports an unquoted empty field as ``nullValue``, which must therefore be a text no
 # field holds; a NUL character is used.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def _dynamic(writer):

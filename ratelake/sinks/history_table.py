@@ -82,7 +82,7 @@ def load_history_batches(spark: SparkSession, path: str, batches: DataFrame, ini
     """
     refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
     if refused:
-        log.warning("refused %d batches holding a null quote date: %s", len(refused), refused[:20])
+        log.warning("refused %d batches holding a null quote date: %s", len(refused), refused)
     if initial is not None and not table_exists_at(spark, path):
         write_history(load_batches(initial, batches), path)
         return refused
@@ -128,7 +128,7 @@ def load_history_catalog_table(spark: SparkSession, name: str, batches: DataFram
     create_history_catalog_table(spark, name, location)
     refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
     if refused:
-        log.warning("refused %d batches holding a null quote date: %s", len(refused), refused[:20])
+        log.warning("refused %d batches holding a null quote date: %s", len(refused), refused)
     accepted = accepted_batches(batches)
     per_run = accepted.groupBy("date", "run_date").agg(F.count(F.lit(1)).alias("n_rows"))
     latest = per_run.groupBy("date").agg(F.max(F.struct("run_date", "n_rows")).alias("w"))

@@ -22,11 +22,16 @@ LANDED_LINE = T.StructType([T.StructField("value", T.StringType()), T.StructFiel
 VALIDATED_TYPES = {"date": "timestamp", "base": "string", "currency": "string", "rate": "double"}
 
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_landed_lines(
+    spark: SparkSession, path: str, run_dates: list | None = None, with_unusable: bool = False
+) -> DataFrame:
     """The raw zone (one document per line, folders run_date=...) as snapshot rows: run_date,
-    date, base, rates. Lines that are not usable documents give no row."""
+    date, base, rates. Only the folders of ``run_dates``, if given, are read. Lines that are not
+    usable documents give no row; ``with_unusable`` keeps those without usable rates."""
     lines = spark.read.schema(LANDED_LINE).text(path)
-    return parse_documents(lines, "value").select("run_date", "date", "base", "rates")
+    if run_dates is not None:
+        lines = lines.where(F.col("run_date").isin(run_dates))
+    return parse_documents(lines, "value", with_unusable).select("run_date", "date", "base", "rates")
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:

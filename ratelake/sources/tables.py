@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 FEED_TABLES = (
     "fetch_requests",
@@ -15,28 +14,6 @@ FEED_TABLES = (
 )
 
 
-def spread(df: DataFrame, keep_predicates_above: bool = False) -> DataFrame:
-    """Spread a frame over the cluster's cores when it has fewer partitions.
-
-    A small Parquet file is one row group and so one scan task; per-row parsing that follows
-    would then run on one core. Large inputs already have more splits than cores and are left
-    as they are. The optimizer pushes predicates through a repartition, back into the scan
-    task; with ``keep_predicates_above`` an always-true filter that the optimizer cannot look
-    through keeps later predicates (and their parsing) on the spread side.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as it is
-        return df
-    if splits >= cores:
-        return df
-    spread_out = df.repartition(cores)
-    if keep_predicates_above:
-        spread_out = spread_out.where(F.spark_partition_id() >= 0)
-    return spread_out
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -32,7 +32,6 @@ from ratelake.operators.snapshots import flatten_rates
 from ratelake.schemas import HISTORY, HISTORY_COLUMNS
 from ratelake.sinks.history_table import table_exists_at, write_days, write_history
 from ratelake.sinks.layout import cluster_by
-from ratelake.sources.tables import spread
 from ratelake.streaming.sources import read_stream, run_to_completion
 
 log = logging.getLogger(__name__)
@@ -76,7 +75,6 @@ class HistoryFold:
 
     def fold(self, docs: DataFrame) -> None:
         spark = self.spark
-        docs = spread(docs)
         run_dates = [r[0] for r in docs.select("run_date").distinct().collect()]
         if not run_dates:
             return
