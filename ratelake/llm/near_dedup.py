@@ -1,15 +1,16 @@
 """Near-duplicate documents by SetSketch.
 
 A document is the set of its word shingles. Its sketch has registers that hold the smallest hash
-of the set under many hash functions, on an exponential scale and cut to a byte. Sketches of parts
-merge to the sketch of the whole by taking maxima. Similar sets agree in many registers, so
+of the set under many hash functions, on an exponential scale and cut to 16 bits. The steps of the
+scale are so fine that unrelated sets hardly ever agree by chance. Sketches of parts merge to the
+sketch of the whole by taking maxima. Similar sets agree in many registers, so
 documents that agree in a whole band of registers are candidates. The likeliest similarity given
 both sketches rules out most wrong candidates; the others are compared on their full sets.
 
 Documents with equal sets are one from the start. Within a band's bucket, no list of all pairs is
-made: every member is first compared with one centre, then with another. What is linked by then is
-one component. Only members outside the bucket's largest component are compared with others, the
-most similar first, and in the end with all that the sketches leave possible.
+made: every member is first compared with two centres. What is linked by then is one component.
+Members outside the bucket's largest component are then compared with all others, in blocks of
+bounded size, and each block returns only links that join components.
 """
 
 from __future__ import annotations
@@ -26,13 +27,11 @@ from ratelake.operators.joins import bounded_broadcast
 
 BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
-BASE = 1.2
+BASE = 1.001
 # Estimates so far below the threshold are ruled out: over three standard errors.
 MARGIN = 0.12
-# Members of a bucket that one task compares at once.
-BLOCK = 2_000
-# Partners per document in each of the rounds after those with centres; None: all possible ones.
-PARTNERS = (4, None)
+# Shingles that one side of a comparison within a bucket holds at once; a longer text is held alone.
+BLOCK = 400_000
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**32, REGISTERS, np.uint32) | np.uint32(1)
@@ -61,7 +60,7 @@ def registers(items: np.ndarray) -> np.ndarray:
         part = mixed[i : i + 2048]
         low = np.minimum(low, (part[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]).min(axis=1))
     smallest = -np.log1p(-(low + 0.5) / 2**32)
-    return np.clip(np.floor(20 - np.log(smallest) / np.log(BASE)), 0, 255).astype(np.uint8)
+    return np.clip(np.floor(4_000 - np.log(smallest) / np.log(BASE)), 0, 65_535).astype(np.uint16)
 
 
 def likeliest_similarity(equal: np.ndarray, more: np.ndarray, less: np.ndarray, n_one: np.ndarray, n_other: np.ndarray) -> np.ndarray:
@@ -95,12 +94,23 @@ def sketch(text: Column, words: int) -> Column:
     return of(text)
 
 
+def _matrix(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of registers per sketch."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+
+def _similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
+    """Whether two full sets are similar enough."""
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= round(threshold * 100) * (len(one) + len(other) - both)
+
+
 def _possible(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sketches do not rule them out."""
 
     @F.arrow_udf("double")
     def estimate(x: pa.Array, y: pa.Array, n: pa.Array, m: pa.Array) -> pa.Array:
-        one, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in (x, y))
+        one, other = (_matrix(c) for c in (x, y))
         counts = [f(one, other).sum(axis=1) for f in (np.equal, np.greater, np.less)]
         return pa.array(likeliest_similarity(*counts, n.to_numpy(), m.to_numpy()))
 
@@ -111,81 +121,77 @@ def _possible(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFr
 
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    percent = round(threshold * 100)
 
     @F.arrow_udf("boolean")
     def similar(x: pa.Array, y: pa.Array) -> pa.Array:
-        out = []
-        for p, q in zip(x, y):
-            p, q = (np.frombuffer(s.as_buffer(), np.uint64) for s in (p, q))
-            both = len(np.intersect1d(p, q, assume_unique=True))
-            out.append(100 * both >= percent * (len(p) + len(q) - both))
-        return pa.array(out, pa.bool_())
+        return pa.array([_similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair), threshold) for pair in zip(x, y)], pa.bool_())
 
     a, b = (sets.select(F.col("id").alias(c), F.col("items").alias(f"items_{c}")) for c in "ab")
     return pairs.join(a, "a").join(b, "b").where(similar("items_a", "items_b")).select("a", "b")
 
 
-def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members (bucket, id, component) after more links between components; buckets that are one
-    component by then are gone."""
-    joined = components(links)
-    moved = members.join(joined, members["component"] == joined["node"], "left").select(
-        "bucket", "id", F.coalesce(joined["component"], members["component"]).alias("component")
-    )
-    split = moved.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return stored(moved.join(split.select("bucket"), "bucket"))
-
-
-def _with_centre(members: DataFrame, turn: int) -> DataFrame:
-    """(a, b, component_a, component_b): each member with a centre of its bucket, of another component."""
-    rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")
-    centre = members.groupBy("bucket").agg(F.min(rank).alias("c"))
-    pairs = members.join(centre, "bucket").where("component <> c.component")
-    return pairs.select(F.col("id").alias("a"), F.col("c.id").alias("b"), F.col("component").alias("component_a"), F.col("c.component").alias("component_b")).distinct()
-
-
-def _with_partners(members: DataFrame, sketches: DataFrame, threshold: float, most: int | None) -> DataFrame:
-    """Pairs as from :func:`_with_centre`: each member outside its bucket's largest component with
-    the most similar members of other components. Large buckets are compared in blocks."""
-    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("h"))
-    buckets = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.sum("h").alias("h"))
-    # Buckets of several bands with the same members are one.
-    buckets = buckets.groupBy("n", "h").agg(F.min(F.struct("bucket", "main")).alias("b")).select("b.bucket", F.col("b.main.component").alias("main"), "n", (F.col("n") - F.col("b.main.n")).alias("strays"))
-    rows = members.join(buckets, "bucket").join(sketches, "id")
-    blocks, stray_blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("n", "strays"))
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    own_stray = F.pmod(F.xxhash64("id"), stray_blocks).cast("int")
-    columns = ["bucket", "id", "component", "n_shingles", "registers"]
-    every = rows.select(*columns, own.alias("block"), F.explode(F.sequence(F.lit(0), stray_blocks - 1)).alias("against"), F.lit(False).alias("stray"))
-    strays = rows.where("component <> main").select(*columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), own_stray.alias("against"), F.lit(True).alias("stray"))
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of each member with two centres of its bucket."""
+    rank = F.struct(F.xxhash64("id").alias("order"), "id")
+    centres = members.groupBy("bucket").agg(F.array(F.min(rank)["id"], F.max(rank)["id"]).alias("centres"))
+    pairs = members.join(centres, "bucket").select("id", F.explode("centres").alias("centre")).where("id <> centre")
+    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+
+
+def _between_components(members: DataFrame, sketches: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between components of members (bucket, band, id, component) that share a bucket:
+    enough of them to join all components that any link joins. Two members are compared in the
+    first band that they share only."""
+    size = F.greatest("n_shingles", F.lit(REGISTERS))
+    sized = members.join(sketches.select("id", "n_shingles"), "id")
+    parts = sized.groupBy("bucket", "component").agg(F.sum(size).alias("n"), F.count(F.lit(1)).alias("members"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.sum("members").alias("members"), F.count(F.lit(1)).alias("parts"))
+    # Of up to three members, the two centres have met all.
+    buckets = buckets.where("parts > 1 and members > 3")
+    buckets = buckets.select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int").alias("stray_blocks"))
+    # Each member outside the largest component meets every member once: in one cell of a grid.
+    rows = members.join(buckets, "bucket")
+    own, own_stray = (F.pmod(F.xxhash64("id"), F.col(c)).cast("int") for c in ("blocks", "stray_blocks"))
+    every = rows.select("bucket", "band", "id", "component", own.alias("block"), F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)).alias("against"), F.lit(False).alias("stray"))
+    strays = rows.where("component <> main").select("bucket", "band", "id", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), own_stray.alias("against"), F.lit(True).alias("stray"))
+    cells = every.unionByName(strays).join(sketches, "id").join(sets, "id")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        one = cell.filter(cell.column("stray"))
+        other = cell.filter(pa.compute.invert(cell.column("stray")))
+        registers_one, registers_other = (_matrix(t.column("registers")) for t in (one, other))
+        items_one, items_other = ([np.frombuffer(s.as_buffer(), np.uint64) for s in t.column("items")] for t in (one, other))
+        n = other.column("n_shingles").to_numpy()
+        names, group = np.unique(np.r_[one.column("component").to_numpy(), other.column("component").to_numpy()], return_inverse=True)
+        group_one, group_other = group[: one.num_rows], group[one.num_rows :]
+        joined = np.arange(len(names))
+        band = cell.column("band")[0].as_py()
+        links = []
+        for i, own_items in enumerate(items_one):
+            same = registers_one[i] == registers_other
+            equal = same.sum(axis=1)
+            near = np.flatnonzero((equal > (threshold - 2 * MARGIN) * REGISTERS) & (joined[group_other] != joined[group_one[i]]))
+            near = near[same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band]
+            if not len(near):
+                continue
+            more, less = (f(registers_one[i], registers_other[near]).sum(axis=1) for f in (np.greater, np.less))
+            likely = likeliest_similarity(equal[near], more, less, np.full(len(near), len(own_items)), n[near])
+            for k in near[likely >= threshold - MARGIN]:
+                x, y = joined[group_one[i]], joined[group_other[k]]
+                if x != y and _similar(own_items, items_other[k], threshold):
+                    joined[joined == y] = x
+                    links.append((group_one[i], group_other[k]))
+        a, b = names[np.array(links, np.int64).reshape(-1, 2)].T
+        return pa.table({"a": a, "b": b})
+
     id_type = members.schema["id"].dataType.simpleString()
+    return cells.groupBy("bucket", "block", "against").applyInArrow(compare, f"a {id_type}, b {id_type}").distinct()
 
-    def compare(table: pa.Table) -> pa.Table:
-        one = table.filter(table.column("stray"))
-        other = table.filter(pa.compute.invert(table.column("stray")))
-        sketch_one, sketch_other = (np.frombuffer(b"".join(t.column("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS) for t in (one, other))
-        n = other.column("n_shingles").to_numpy()
-        part = other.column("component").to_numpy()
-        picks = []
-        for i in range(one.num_rows):
-            counts = [f(sketch_one[i], sketch_other).sum(axis=1) for f in (np.equal, np.greater, np.less)]
-            near = np.flatnonzero((part != one.column("component")[i].as_py()) & (counts[0] > (threshold - 2 * MARGIN) * REGISTERS))
-            if len(near):
-                likely = likeliest_similarity(*(c[near] for c in counts), np.full(len(near), one.column("n_shingles")[i].as_py()), n[near])
-                near, likely = near[likely >= threshold - MARGIN], likely[likely >= threshold - MARGIN]
-                picks += [(i, k) for k in near[np.argsort(-likely, kind="stable")[:most]]]
-        a, b = np.array(picks, np.int64).reshape(-1, 2).T
-        return pa.table({"a": one.column("id").take(a), "b": other.column("id").take(b), "component_a": one.column("component").take(a), "component_b": other.column("component").take(b)})
-
-    schema = ", ".join(f"{c} {id_type}" for c in ("a", "b", "component_a", "component_b"))
-    found = every.unionByName(strays).groupBy("bucket", "block", "against").applyInArrow(compare, schema)
-    # Two members outside the largest component find each other; one comparison will do.
-    ends = [F.struct(F.col(c).alias("id"), F.col(f"component_{c}").alias("component")) for c in "ab"]
-    found = found.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y"))
-    return found.select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("component_a"), F.col("y.component").alias("component_b")
-    ).distinct()
+
+def _renamed(rows: DataFrame, column: str, joined: DataFrame) -> DataFrame:
+    """The rows with the component that the node in a column belongs to by now."""
+    names = joined.select(F.col("node").alias(column), F.col("component").alias("__component"))
+    return rows.join(names, column, "left").withColumn(column, F.coalesce("__component", column)).drop("__component")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -202,10 +208,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
     first = known.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "registers")).alias("s"))
     sketches = stored(first.select("digest", "s.*"))
 
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * ROWS + 1, ROWS)) for i in range(BANDS)])
-    members = sketches.select("id", F.explode(bands).alias("bucket"))
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 2 * i * ROWS + 1, 2 * ROWS)) for i in range(BANDS)])
+    members = sketches.select("id", F.posexplode(bands).alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("bucket")
-    members = stored(members.join(shared, "bucket").select("bucket", "id", F.col("id").alias("component")))
+    members = stored(members.join(shared, "bucket").select("bucket", "band", "id"))
     sketches = sketches.drop("digest")
 
     candidates = bounded_broadcast(members.select("id").distinct())
@@ -216,27 +222,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_
 
     sets = stored(own.join(candidates, "id", "left_semi").select("id", items("text").alias("items")))
 
-    links = None
-    for turn in range(2 + len(PARTNERS)):
-        if members.isEmpty():
-            break
-        if turn < 2:
-            pairs = stored(_with_centre(members, turn))
-            likely = _possible(pairs.select("a", "b"), sketches, threshold)
-        else:
-            pairs = stored(_with_partners(members, sketches, threshold, PARTNERS[turn - 2]))
-            likely = pairs.select("a", "b")
-        found = stored(_linked(likely.distinct(), sets, threshold))
-        links = found if links is None else links.unionByName(found)
-        joined = pairs.join(found, ["a", "b"]).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
-        members = _relabel(members, joined)
-
-    result = all_sketches.join(first.select("digest", F.col("s.id").alias("first")), "digest", "left")
-    if links is not None:
-        joined = components(links)
-        result = result.join(joined, result["first"] == joined["node"], "left")
-    else:
-        result = result.withColumn("component", F.lit(None).cast(result.schema["id"].dataType))
+    likely = _possible(_with_centres(members), sketches, threshold)
+    by_centres = stored(components(_linked(likely, sets, threshold)))
+    members = stored(_renamed(members.withColumn("component", F.col("id")), "component", by_centres))
+    by_blocks = stored(components(_between_components(members, sketches, sets, threshold)))
+
+    result = all_sketches.join(first.select("digest", F.col("s.id").alias("first"), F.col("s.id").alias("component")), "digest", "left")
+    result = _renamed(_renamed(result, "component", by_centres), "component", by_blocks)
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
     return result.select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")

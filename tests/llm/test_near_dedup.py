@@ -41,7 +41,7 @@ def edited(text, share, chance):
 
 @pytest.mark.parametrize("words", [2, 5])
 def test_against_all_pairs(spark, words, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 60)
+    monkeypatch.setattr(near_dedup, "BLOCK", 4_000)
     chance = random.Random(words)
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS)]
     for base in range(6):
