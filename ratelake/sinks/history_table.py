@@ -1,29 +1,55 @@
-"""The rate history as a Parquet table partitioned by quote day.
+"""The rate history as Parquet files that no failed load can damage.
 
-A load rewrites only the partitions of the days its batches replace (dynamic partition
-overwrite); rows with a null day sit in their own partition, which no accepted batch touches.
+A load writes the rows of the days it replaces to a folder of its own, ``rows/load=<id>/date=<day>``.
+Only then one small file under ``loads`` names these days, and from then on readers take them from
+there. So a load shows as a whole or not at all, a table being read keeps its files, and days that
+a load does not replace are neither rewritten nor copied.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ratelake.operators.history import accepted_batches, load_batches, refused_runs
+from ratelake.operators.history import accepted_batches, refused_runs
 from ratelake.operators.joins import KeyTable, join_null_safe
 from ratelake.schemas import HISTORY, HISTORY_COLUMNS
 from ratelake.sinks.layout import cluster_by
 
 log = logging.getLogger(__name__)
 
+STORED_ROWS = T.StructType([*HISTORY.fields, T.StructField("load", T.StringType())])
+
+# One row per load and day it replaced; ``whole`` marks loads that replaced the entire table.
+LOADS = T.StructType(
+    [
+        T.StructField("number", T.LongType()),
+        T.StructField("load", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("whole", T.BooleanType()),
+    ]
+)
+
+
+def _loads(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LOADS).parquet(f"{path}/loads")
+
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows in (date, base, currency, rate) order."""
-    return spark.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS)
+    """The table's rows in (date, base, currency, rate) order, as of this call."""
+    loads = _loads(spark, path)
+    start = loads.where("whole").agg(F.max("number")).first()[0]
+    latest = loads.where(F.col("number") >= start).groupBy("date").agg(F.max(F.struct("number", "load")).alias("last"))
+    current = latest.select(F.col("date").alias("day"), F.col("last.load").alias("current"))
+    rows = spark.read.schema(STORED_ROWS).parquet(f"{path}/rows")
+    held = rows.join(current, (F.col("load") == F.col("current")) & F.col("date").eqNullSafe(F.col("day")), "left_semi")
+    return held.select(*HISTORY_COLUMNS)
 
 
 def table_exists_at(spark: SparkSession, path: str) -> bool:
@@ -44,58 +70,66 @@ def table_exists_at(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def create_history_table(spark: SparkSession, path: str) -> bool:
-    """Create an empty table (date, base, currency, rate) partitioned by date if absent.
-    Returns True when it was created."""
-    if table_exists_at(spark, path):
-        return False
-    spark.createDataFrame([], HISTORY).write.mode("errorifexists").partitionBy("date").parquet(path)
-    return True
+def history_exists(spark: SparkSession, path: str) -> bool:
+    """True when a load onto the table at ``path`` has been completed."""
+    return table_exists_at(spark, f"{path}/loads")
+
+
+def _write_load(rows: DataFrame, path: str, days: DataFrame, whole: bool, counts: KeyTable | None = None) -> None:
+    """Write the rows, then name the days that they replace."""
+    spark = rows.sparkSession
+    last = _loads(spark, path).agg(F.max("number")).first()[0] if history_exists(spark, path) else None
+    number, load = (last or 0) + 1, uuid.uuid4().hex
+    cluster_by(rows.select(*HISTORY_COLUMNS), "date", counts).write.partitionBy("date").parquet(f"{path}/rows/load={load}")
+    entries = days.select(F.lit(number).cast("long").alias("number"), F.lit(load).alias("load"), "date", F.lit(whole).alias("whole"))
+    # A single file, so that all days appear at once.
+    entries.coalesce(1).write.mode("append").parquet(f"{path}/loads")
 
 
-def write_days(rows: DataFrame, path: str, counts: KeyTable | None = None) -> None:
-    """Rewrite the day partitions ``rows`` holds; other partitions are not touched."""
-    clustered = cluster_by(rows.select(*HISTORY_COLUMNS), "date", counts)
-    clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+def write_days(rows: DataFrame, path: str, days: DataFrame, counts: KeyTable | None = None) -> None:
+    """Replace the given days of the table by ``rows``; a day without rows becomes empty."""
+    _write_load(rows, path, days.select("date"), False, counts)
 
 
 def write_history(rows: DataFrame, path: str) -> None:
-    """Write the whole table afresh, replacing any previous content."""
+    """Replace the whole table, or create it."""
     data = rows.select(*HISTORY_COLUMNS).persist()
     try:
-        cluster_by(data, "date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "date"
-        ).parquet(path)
+        # The null day is always named, so that an empty table has an entry too.
+        no_day = data.sparkSession.createDataFrame([(None,)], "date date")
+        _write_load(data, path, data.select("date").union(no_day).distinct(), True)
     finally:
         data.unpersist()
 
 
-def load_history_batches(spark: SparkSession, path: str, batches: DataFrame, initial: DataFrame | None = None) -> list:
-    """Load conformed batches (rows with run_date) into the table at ``path``.
-
-    Creates the table if absent; with ``initial`` (rows of an existing history, such as an
-    export of it) a new table starts from those rows, and is then written once, already
-    loaded. Batches holding a null day are refused before any write and their run dates
-    returned. For each day held by an accepted batch, the day's partition is rewritten with the
-    rows of the latest accepted batch holding it; other partitions are not touched, so loading
-    the same batches again changes nothing.
-    """
+def _latest_rows(batches: DataFrame) -> tuple[list, DataFrame, KeyTable]:
+    """The refused run dates; each day's rows of the latest accepted run that holds it; and those
+    days with their run and number of rows."""
     refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
     if refused:
         log.warning("refused %d batches holding a null quote date: %s", len(refused), refused)
-    if initial is not None and not table_exists_at(spark, path):
-        write_history(load_batches(initial, batches), path)
-        return refused
-    create_history_table(spark, path)
     accepted = accepted_batches(batches)
-    # Per day, the latest accepted run and how many rows it brings (for the file layout).
     per_run = accepted.groupBy("date", "run_date").agg(F.count(F.lit(1)).alias("n_rows"))
     latest = per_run.groupBy("date").agg(F.max(F.struct("run_date", "n_rows")).alias("w"))
     winners = KeyTable(latest.select("date", "w.run_date", "w.n_rows"))
-    if winners.rows == 0:
-        return refused
     fresh = join_null_safe(accepted, winners.side("date", "run_date"), ["date", "run_date"], "left_semi")
-    write_days(fresh, path, winners)
+    return refused, fresh, winners
+
+
+def load_history_batches(spark: SparkSession, path: str, batches: DataFrame, initial: DataFrame | None = None) -> list:
+    """Load conformed batches (rows with run_date) into the table at ``path``.
+
+    A missing table is created first, from ``initial`` if given (such as an export of another
+    history), else empty. Batches holding a null day are refused before any write and their run
+    dates returned. Each day held by an accepted batch is replaced by the rows of the latest
+    accepted batch holding it; the files of other days stay, so loading the same batches again
+    changes nothing.
+    """
+    if not history_exists(spark, path):
+        write_history(initial if initial is not None else spark.createDataFrame([], HISTORY), path)
+    refused, fresh, winners = _latest_rows(batches)
+    if winners.rows:
+        write_days(fresh, path, winners.frame, winners)
     return refused
 
 
@@ -126,16 +160,9 @@ def load_history_catalog_table(spark: SparkSession, name: str, batches: DataFram
     switched to dynamic for the insert and restored afterwards.
     """
     create_history_catalog_table(spark, name, location)
-    refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
-    if refused:
-        log.warning("refused %d batches holding a null quote date: %s", len(refused), refused)
-    accepted = accepted_batches(batches)
-    per_run = accepted.groupBy("date", "run_date").agg(F.count(F.lit(1)).alias("n_rows"))
-    latest = per_run.groupBy("date").agg(F.max(F.struct("run_date", "n_rows")).alias("w"))
-    winners = KeyTable(latest.select("date", "w.run_date", "w.n_rows"))
+    refused, fresh, winners = _latest_rows(batches)
     if winners.rows == 0:
         return refused
-    fresh = join_null_safe(accepted, winners.side("date", "run_date"), ["date", "run_date"], "left_semi")
     # Catalog inserts bind by position, with the partition column last.
     ordered = cluster_by(fresh.select(*HISTORY_COLUMNS), "date", winners).select("base", "currency", "rate", "date")
     key = "spark.sql.sources.partitionOverwriteMode"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.operators.joins import KeyTable
+from ratelake.operators.joins import KeyTable, join_null_safe
 
 # Target rows per written file.
 ROWS_PER_FILE = 2_000_000
@@ -41,7 +41,7 @@ def cluster_by(
     )
     side = F.broadcast(buckets) if counts.small else buckets
     data_columns = rows.columns
-    salted = rows.join(side, column, "left").withColumn(
+    salted = join_null_safe(rows, side, [column], "left").withColumn(
         "__bucket", F.pmod(F.xxhash64(*data_columns), F.coalesce(F.col("__buckets"), F.lit(1)))
     )
     return salted.repartition(write_tasks(rows), column, "__bucket").select(*data_columns)

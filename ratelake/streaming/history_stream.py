@@ -3,8 +3,8 @@
 The result must equal loading, in run-date order, one batch per run date made of all that run
 date's documents, whenever they arrive. Each micro-batch therefore:
 
-1. stages its documents' flattened, still raw rows (partitioned by run date), skipping
-   documents already staged, so a replayed micro-batch stages nothing twice;
+1. stages its documents' flattened, still raw rows (partitioned by run date); a replayed
+   micro-batch stages them again, which cleaning undoes, as it drops repeated rows;
 2. recomputes the batches of the run dates it touched from all their staged documents (a
    document arriving late for a run date joins that run date's batch) and records, per run
    date, the quote days it holds and whether it is refused (holds a null day);
@@ -12,15 +12,13 @@ date's documents, whenever they arrive. Each micro-batch therefore:
    that small index, and rewrites the day's partition of the history table with that run's
    rows, or with the starting table's rows when no accepted batch holds the day.
 
-Every step is a pure function of the staged documents and the starting table, so replays
-and restarts give the same table, and a micro-batch with no new documents changes nothing.
+Every step is a pure function of the staged documents and the starting table, so a load stopped
+at any point and started again gives the same table. The state folder and the stream's checkpoint
+belong together: micro-batches are ordered by their ids.
 """
 
 from __future__ import annotations
 
-import logging
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,13 +27,11 @@ from ratelake.operators.clean import clean_quotes
 from ratelake.operators.history import conform
 from ratelake.operators.joins import KeyTable
 from ratelake.operators.snapshots import flatten_rates
-from ratelake.schemas import HISTORY, HISTORY_COLUMNS
-from ratelake.sinks.history_table import table_exists_at, write_days, write_history
+from ratelake.schemas import HISTORY_COLUMNS
+from ratelake.sinks.history_table import history_exists, read_history, table_exists_at, write_days, write_history
 from ratelake.sinks.layout import cluster_by
 from ratelake.streaming.sources import read_stream, run_to_completion
 
-log = logging.getLogger(__name__)
-
 SNAPSHOT_DOC = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -48,6 +44,16 @@ SNAPSHOT_DOC = T.StructType(
     ]
 )
 
+# The quote days that each run date's batch holds, as of a micro-batch.
+RUN_DAYS = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("refused", T.BooleanType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
 class HistoryFold:
     """The state folders of one incremental load, and the per-micro-batch fold."""
@@ -60,31 +66,31 @@ class HistoryFold:
         self.index = f"{state.rstrip('/')}/run_days"
 
     def ensure_table(self) -> None:
-        """The table as it starts, when no fold has written it yet."""
-        if not table_exists_at(self.spark, self.history):
+        """Create the table as it starts, if absent."""
+        if not history_exists(self.spark, self.history):
             write_history(self.start, self.history)
 
-    def _staged_runs(self, run_dates: list, staged: DataFrame | None = None) -> DataFrame:
-        staged = staged if staged is not None else self.spark.read.parquet(self.staged)
-        return staged.where(F.col("run_date").isin(run_dates))
-
     def _batches(self, run_dates: list, staged: DataFrame) -> DataFrame:
         """Conformed batches (with run_date) of the given run dates, from all staged rows."""
-        raw = self._staged_runs(run_dates, staged).select("run_date", "date", "base", "currency", "rate")
+        raw = staged.where(F.col("run_date").isin(run_dates)).select("run_date", "date", "base", "currency", "rate")
         return conform(clean_quotes(raw))
 
-    def fold(self, docs: DataFrame) -> None:
+    def _run_days(self, batch_id: int) -> DataFrame | None:
+        """The index as the micro-batch before this one left it."""
+        if not table_exists_at(self.spark, self.index):
+            return None
+        earlier = self.spark.read.schema(RUN_DAYS).parquet(self.index).where(F.col("batch") < batch_id)
+        last = earlier.agg(F.max("batch")).first()[0]
+        return None if last is None else earlier.where(F.col("batch") == last).drop("batch")
+
+    def fold(self, docs: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        docs = docs.where("run_date is not null")
         run_dates = [r[0] for r in docs.select("run_date").distinct().collect()]
         if not run_dates:
             return
-        # 1. Stage documents not staged yet.
-        new_docs = docs
-        if table_exists_at(spark, self.staged):
-            seen = self._staged_runs(run_dates).select("doc_id").distinct()
-            new_docs = docs.join(seen, "doc_id", "left_anti")
-        flat = flatten_rates(new_docs, keep=("doc_id", "run_date", "date", "base"))
-        flat = flat.persist()
+        # 1. Stage the documents.
+        flat = flatten_rates(docs, keep=("run_date", "date", "base")).persist()
         cluster_by(flat, "run_date").write.mode("append").partitionBy("run_date").parquet(self.staged)
         flat.unpersist()
         if not table_exists_at(spark, self.staged):
@@ -96,24 +102,21 @@ class HistoryFold:
         try:
             refused = batches.groupBy("run_date").agg(F.max(F.col("date").isNull()).alias("refused"))
             days = batches.where(F.col("date").isNotNull()).select("run_date", "date").distinct()
-            # The index is small and append-only: each micro-batch appends the entries of the
-            # run dates it touched, stamped with the time of the fold; the latest stamp of a run
-            # date counts. Entries are a function of the staged documents, so a replay appends
-            # equal entries, and stamps keep increasing across restarts.
-            stamp = time.time_ns()
-            index_rows = days.join(refused, "run_date", "right").withColumn("epoch", F.lit(stamp).cast("long"))
-            index_rows.write.mode("append").parquet(self.index)
+            # Each micro-batch writes the whole index, a few rows per run date, and reads only the
+            # one before its own.
+            current = days.join(refused, "run_date", "right").select("run_date", "date", "refused")
+            before = self._run_days(batch_id)
+            if before is not None:
+                current = current.unionByName(before.where(~F.col("run_date").isin(run_dates)))
+            index = KeyTable(current)
+            index.frame.coalesce(1).write.mode("append").parquet(f"{self.index}/batch={batch_id}")
             touched = KeyTable(days.select("date").distinct())
             if touched.rows == 0:
                 return
 
             # 3. Rewrite the touched days from their latest accepted run, or the start table.
-            entries = spark.read.parquet(self.index)
-            current = entries.join(
-                entries.groupBy("run_date").agg(F.max("epoch").alias("epoch")), ["run_date", "epoch"], "left_semi"
-            )
             winners = KeyTable(
-                current.where(~F.col("refused") & F.col("date").isNotNull())
+                index.frame.where(~F.col("refused") & F.col("date").isNotNull())
                 .join(touched.side(), "date", "left_semi")
                 .groupBy("date")
                 .agg(F.max("run_date").alias("run_date"))
@@ -131,25 +134,12 @@ class HistoryFold:
                     self._batches(earlier, staged).join(winners.side(), ["date", "run_date"], "left_semi")
                 )
             rows = rows.unionByName(fresh.select(*HISTORY_COLUMNS))
-            if not table_exists_at(spark, self.history):
-                # First fold: the table is written once, with the start rows of untouched days.
-                untouched = self.start.join(touched.side(), "date", "left_anti")
-                write_history(untouched.unionByName(rows), self.history)
-                return
             rows = rows.persist()
-            write_days(rows, self.history)
-            self._clear_emptied_days(touched.frame, rows)
+            write_days(rows, self.history, touched.frame)
             rows.unpersist()
         finally:
             batches.unpersist()
 
-    def _clear_emptied_days(self, touched: DataFrame, rows: DataFrame) -> None:
-        """Days whose rows all went away (their only batch became refused) lose their data."""
-        emptied = [r[0] for r in touched.join(rows.select("date").distinct(), "date", "left_anti").collect()]
-        empty = self.spark.createDataFrame([], HISTORY).drop("date")
-        for day in emptied:
-            empty.write.mode("overwrite").parquet(f"{self.history.rstrip('/')}/date={day}")
-
 
 def incremental_snapshot_load(
     spark: SparkSession,
@@ -164,7 +154,7 @@ def incremental_snapshot_load(
     which starts as ``start`` when absent. Returns the table once the stream is drained."""
     fold = HistoryFold(spark, start, history, state)
     stream = read_stream(spark, source, SNAPSHOT_DOC, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, _epoch: fold.fold(df))
-    run_to_completion(writer, checkpoint)
+    writer = stream.writeStream.foreachBatch(fold.fold)
     fold.ensure_table()
-    return spark.read.schema(HISTORY).parquet(history).select(*HISTORY_COLUMNS)
+    run_to_completion(writer, checkpoint)
+    return read_history(spark, history)

@@ -1,5 +1,7 @@
 """History loads against a literal, one-batch-at-a-time replay."""
 
+import glob
+import os
 import datetime as dt
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from ratelake.operators import history as hist
 from ratelake.schemas import HISTORY
 from ratelake.sinks.history_table import load_history_batches, read_history, write_history
+from ratelake.sinks.layout import cluster_by
 from tests.helpers import assert_same_rows, bag
 
 D = dt.date
@@ -193,3 +196,40 @@ def test_new_table_from_initial_rows_equals_load(spark, scratch):
     assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
     load_history_batches(spark, path, batches, initial=table)  # existing table: a normal load
     assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
+
+
+def data_files(path):
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rows/**/*.parquet", recursive=True)}
+
+
+def test_load_writes_only_the_days_it_replaces(spark, scratch):
+    table, batches = frames(spark)
+    path = f"{scratch}/history"
+    write_history(table, path)
+    before = data_files(path)
+    load_history_batches(spark, path, batches)
+    after = data_files(path)
+    assert before.items() <= after.items()
+    written = {os.path.basename(os.path.dirname(f)) for f in after.keys() - before.keys()}
+    assert written == {f"date={r[0]}" for r in hist.accepted_batches(batches).select("date").distinct().collect()}
+
+
+def test_failed_write_leaves_the_table_as_it_was(spark, scratch):
+    table, batches = frames(spark)
+    path = f"{scratch}/history"
+    write_history(table, path)
+    failing = F.when(F.col("currency").isNotNull(), F.raise_error(F.lit("stopped"))).otherwise(F.col("rate"))
+    with pytest.raises(Exception, match="stopped"):
+        load_history_batches(spark, path, batches.withColumn("rate", failing.cast("float")))
+    with pytest.raises(Exception, match="stopped"):
+        write_history(table.withColumn("rate", failing.cast("float")), path)
+    assert_same_rows(read_history(spark, path), TABLE)
+    load_history_batches(spark, path, batches)
+    assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
+
+
+def test_rows_without_a_day_are_split_over_tasks(spark):
+    rows = spark.range(1000).select(F.lit(None).cast("date").alias("date"), "id")
+    clustered = cluster_by(rows, "date", rows_per_file=100)
+    assert clustered.select(F.spark_partition_id()).distinct().count() > 1
+    assert clustered.count() == 1000

@@ -4,12 +4,14 @@ restart."""
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratelake.operators import history as hist
 from ratelake.operators import replies as reply_ops
 from ratelake.operators.clean import clean_quotes
 from ratelake.plans import jobs
+from ratelake.streaming import history_stream
 from ratelake.streaming.clean_stream import stream_clean_quotes
 from ratelake.streaming.history_stream import incremental_snapshot_load
 from ratelake.streaming.land_stream import stream_land_responses
@@ -18,8 +20,9 @@ from tests.helpers import assert_same_rows
 
 def split_table(df, folder, parts, key):
     """Write a table as ``parts`` files by hashing ``key``, one file per part."""
-    df.withColumn("__part", F.abs(F.hash(key)) % parts).repartition("__part").drop("__part").write.parquet(folder)
-    return sorted(glob.glob(os.path.join(folder, "*.parquet")))
+    for part in range(parts):
+        df.where(F.abs(F.hash(key)) % parts == part).coalesce(1).write.mode("append").parquet(folder)
+    assert len(glob.glob(os.path.join(folder, "*.parquet"))) == parts
 
 
 def test_stream_clean_equals_batch_and_restarts(spark, data_dir, scratch):
@@ -93,3 +96,28 @@ def test_incremental_load_handles_late_and_refusing_documents(spark, scratch):
         (D(2025, 6, 10), "GBP", 8.0),
         (D(2025, 6, 12), "EUR", 1.0),
     ]
+
+
+@pytest.mark.parametrize("name", ["clean_quotes", "write_days"])
+def test_incremental_load_resumes_after_a_stop(spark, data_dir, scratch, monkeypatch, name):
+    """The second micro-batch stops once its documents are staged, or just before its load."""
+    folder = data_dir / "odd"
+    docs = spark.read.parquet(str(folder / "snapshot_docs.parquet"))
+    start = spark.read.parquet(str(folder / "rate_history.parquet"))
+    source = f"{scratch}/source"
+    split_table(docs, source, 3, "doc_id")
+    args = (spark, source, start, f"{scratch}/history", f"{scratch}/state", f"{scratch}/cp")
+    real, calls = getattr(history_stream, name), []
+
+    def stopping(*a, **k):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return real(*a, **k)
+
+    monkeypatch.setattr(history_stream, name, stopping)
+    with pytest.raises(Exception, match="stopped"):
+        incremental_snapshot_load(*args, files_per_batch=1)
+    monkeypatch.undo()
+    got = incremental_snapshot_load(*args, files_per_batch=1)
+    assert_same_rows(got, hist.load_batches(start, hist.conform(jobs.validate_snapshots(docs))).collect())
