@@ -99,9 +99,10 @@ def write_daily_csv(spark, folder):
 
 
 def fetch_latest_quotes(spark, folder):
-    """Every scheduled request fetched from the quote service, one row per attempt."""
+    """Every scheduled request fetched from the quote service, one row per attempt. A service that
+    asks for a key gets the one in the executors' environment variable QUOTE_SERVICE_KEY."""
     requests = _table(spark, folder, "fetch_requests")
-    return fetch_quotes(requests, timeout=5.0)
+    return fetch_quotes(requests, key_env="QUOTE_SERVICE_KEY", timeout=5.0)
 
 
 def validate_responses(spark, folder):

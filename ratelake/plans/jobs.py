@@ -4,6 +4,7 @@ the whole daily flow. Each handles any number of run dates in one Spark job."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ratelake.schemas import VALIDATED_COLUMNS
 from ratelake.sinks.files import land_documents, write_csv_by_run_date, write_daily_csv
 from ratelake.sinks.history_table import load_history_batches, read_history, write_history
 from ratelake.sources.files import read_landed_lines
+from ratelake.sources.rest import fetch_quotes
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +108,17 @@ def daily_run(
     return read_history(spark, history_path)
 
 
+def fetch_and_run(spark: SparkSession, requests: DataFrame, replies_path: str, fetch_options: dict, **run) -> DataFrame:
+    """:func:`daily_run` from scheduled requests (request_id, run_date, endpoint) on.
+
+    The replies are stored in a new folder under ``replies_path`` first, so that no later step
+    calls the service again. ``fetch_options`` go to ``fetch_quotes``, ``run`` to ``daily_run``.
+    """
+    stored = f"{replies_path}/fetch={uuid.uuid4().hex}"
+    fetch_quotes(requests, **fetch_options).write.parquet(stored)
+    return daily_run(spark, spark.read.parquet(stored), **run)
+
+
 def rebuild_history(spark: SparkSession, docs: DataFrame, history_path: str) -> list:
     """Rebuild the whole history from snapshot rows and write it afresh, partitioned by day.
 

@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelake.functions.text import run_date_or_today
@@ -80,7 +81,8 @@ def fetch_quotes(
     backoff: float = 1.0,
     concurrency: int = 8,
 ) -> DataFrame:
-    """Fetch every request (request_id, run_date, endpoint) and keep every attempt.
+    """Fetch every request (request_id, run_date, endpoint) and keep every attempt. An attempt's
+    response_id follows from its request, run date and number.
 
     ``transport`` replaces the HTTP client (for tests or another protocol). The API key comes
     from ``key_provider``, called on the executor, or else from the executor's environment
@@ -122,4 +124,5 @@ def fetch_quotes(
     spread = requests.select(
         "request_id", run_date_or_today("run_date").alias("run_date"), "endpoint"
     ).repartition(concurrency)
-    return spread.mapInPandas(fetch, REPLY_ROW)
+    replies = spread.mapInPandas(fetch, REPLY_ROW)
+    return replies.select(F.xxhash64("request_id", "run_date", "attempt").alias("response_id"), "*")

@@ -3,6 +3,7 @@ the tests."""
 
 import datetime as dt
 
+from ratelake.plans import jobs
 from ratelake.session import s3_options
 from ratelake.sources.rest import _scrub, _with_key, fetch_quotes
 
@@ -48,6 +49,22 @@ def test_every_attempt_is_kept_and_key_never_shows(spark):
             assert value is None or KEY not in value
 
 
+def test_from_requests_to_history(spark, scratch):
+    def transport(url, timeout):
+        if url.endswith("EUR"):
+            return 200, '{"date": "2025-06-12", "base": "EUR", "rates": {"USD": "1.5", "JPY": "na"}}', None
+        return 503, "<html>busy</html>", None
+
+    day = dt.date(2025, 6, 12)
+    requests = spark.createDataFrame(
+        [(1, day, "https://quotes.example/EUR"), (2, day, "https://quotes.example/GBP")],
+        "request_id long, run_date date, endpoint string",
+    )
+    paths = {f"{name}_path": f"{scratch}/{name}" for name in ("raw", "validated", "history")}
+    loaded = jobs.fetch_and_run(spark, requests, f"{scratch}/replies", {"transport": transport}, **paths)
+    assert [tuple(r) for r in loaded.collect()] == [(day, "EUR", "USD", 1.5)]
+
+
 def test_key_helpers():
     assert _with_key("https://q/latest?base=USD", "k", "access_key") == "https://q/latest?base=USD&access_key=k"
     assert _with_key("https://q/latest", None, "access_key") == "https://q/latest"
