@@ -20,7 +20,7 @@ from ratelake.llm.tables import corpus_session, stored
 from ratelake.operators.joins import bounded_broadcast
 from ratelake.sources.tables import read_table
 
-# A language's weight in the mix is its share of the text to this power: below 1, scarce ones gain.
+# A language's weight in the mix is its share of the tokens to this power: below 1, scarce ones gain.
 BALANCE = 0.7
 
 
@@ -50,12 +50,13 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Documents repeated so that each language reaches its weight. Without any known language, the
     documents stay as they are."""
     corpus_session(spark)
-    sizes = docs.where("lang is not null").groupBy("lang").agg(F.sum(F.length("text")).alias("n")).where("n > 0").collect()
-    if not sizes:
+    if docs.where("lang is not null and length(text) > 0").isEmpty():
         return docs
     model = mixing.learn_domains(docs, docs.where(F.length("text") > 0), "lang")
+    profiles = stored(mixing.profile(docs, model, tokenizer(spark)))
+    sizes = profiles.where("lang is not null").groupBy("lang").agg(F.sum("profile.tokens").alias("n")).where("n > 0").collect()
     weights = {r.lang: r.n**BALANCE for r in sizes if r.lang in model.domains}
-    mixed = mixing.apply_mix(docs, mixing.solve(docs, model, weights, least=1.0))
+    mixed = mixing.apply_mix(profiles, mixing.solve(profiles, model, weights, least=1.0))
     return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies")))).select(docs.columns)
 
 

@@ -5,6 +5,9 @@ share in each. Every document then gets a rate: how often it should occur in the
 are the least-squares solution, within bounds, for which the expected tokens per domain meet the
 targets.
 
+A document's tokens are those of the tokenizer that the mix is made for, as languages differ in how
+many tokens a word takes. The classifier reads words.
+
 The solver is projected gradient descent. One step needs only the token totals per domain, a sum
 over all documents. As each document's rate follows from its shares and the few steps so far, no
 state is kept per document, and a lost executor costs nothing but its share of one sum.
@@ -16,11 +19,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.llm.sampling import labelled_sample
-from ratelake.session import checkpoint_dir
 
 TRAINING_DOCS = 4_000
 BUCKETS = 1 << 14
@@ -40,12 +42,12 @@ class DomainModel:
     def __init__(self, domains: list[str], weights: np.ndarray, bias: np.ndarray):
         self.domains, self.weights, self.bias = domains, weights, bias
 
-    def profile(self, text: bytes) -> tuple[int, np.ndarray]:
-        """Number of words, and share in each domain."""
+    def shares(self, text: bytes) -> np.ndarray:
+        """Share in each domain."""
         words = _words(text)
         logits = self.bias + (self.weights.take(words, axis=0).mean(axis=0) if len(words) else 0)
         shares = np.exp(logits - logits.max())
-        return len(words), shares / shares.sum()
+        return shares / shares.sum()
 
     @classmethod
     def fit(cls, texts: list[bytes], labels: list[str]) -> DomainModel:
@@ -79,10 +81,10 @@ def learn_domains(docs: DataFrame, labels: DataFrame, label_column: str, id_colu
 
 
 class Mix:
-    """Rates for documents, by a domain model and the solver's steps."""
+    """Rates for documents, by their shares in the domains and the solver's steps."""
 
-    def __init__(self, model: DomainModel, least: float, most: float):
-        self.model, self.least, self.most = model, least, most
+    def __init__(self, domains: list[str], least: float, most: float):
+        self.domains, self.least, self.most = domains, least, most
         self.steps: list[np.ndarray] = []
 
     def rates(self, shares: np.ndarray) -> np.ndarray:
@@ -92,8 +94,22 @@ class Mix:
         return rate
 
 
-def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_tokens: float | None = None, least: float = 0.0, most: float = 8.0, text_column: str = "text") -> Mix:
-    """Find the rates, between ``least`` and ``most``, whose expected tokens per domain are
+def profile(docs: DataFrame, model: DomainModel, bpe, text_column: str = "text") -> DataFrame:
+    """The documents with ``profile``: their tokens, and their share in each domain. Null text has no
+    tokens. ``solve`` reads the profiles many times, so store them first."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    fields = pa.struct([("tokens", pa.int64()), ("shares", pa.list_(pa.float64()))])
+
+    @F.arrow_udf("struct<tokens:bigint,shares:array<double>>")
+    def of(texts: pa.Array) -> pa.Array:
+        each = [t or "" for t in texts.to_pylist()]
+        return pa.array([{"tokens": len(bpe.value.encode(t)), "shares": sent.value.shares(t.encode())} for t in each], fields)
+
+    return docs.withColumn("profile", of(F.col(text_column)))
+
+
+def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_tokens: float | None = None, least: float = 0.0, most: float = 8.0) -> Mix:
+    """For documents with profiles, find the rates, between ``least`` and ``most``, whose expected tokens per domain are
     ``targets`` (weights of any scale; a domain left out gets none) times ``total_tokens``.
     Without a total, it is that of the documents; with ``least`` 1, the smallest total at which no
     domain has to shrink. Where the bounds leave no exact solution, the nearest one is found."""
@@ -101,16 +117,8 @@ def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_
     if unknown or not sum(targets.values()) > 0:
         raise ValueError(f"targets need a positive weight, and domains with labels; unknown: {sorted(unknown)}")
     k = len(model.domains)
-    mix = Mix(model, least, most)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("struct<tokens:bigint,shares:array<double>>")
-    def profiles(texts: pa.Array) -> pa.Array:
-        found = [sent.value.profile(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
-        return pa.array([{"tokens": n, "shares": s} for n, s in found], pa.struct([("tokens", pa.int64()), ("shares", pa.list_(pa.float64()))]))
-
-    checkpoint_dir(docs.sparkSession)
-    known = docs.select(profiles(F.col(text_column)).alias("p")).select("p.*").checkpoint()
+    mix = Mix(model.domains, least, most)
+    known = docs.select("profile.*")
 
     def totals(*columns) -> np.ndarray:
         return np.array([x or 0.0 for x in known.agg(*[F.sum(c) for c in columns]).first()])
@@ -127,13 +135,8 @@ def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_
         return mix
     metric = np.linalg.pinv(products, rcond=1e-9)
     for _ in range(STEPS):
-
-        @F.arrow_udf("double")
-        def rate(shares: pa.Array) -> pa.Array:
-            return pa.array(mix.rates(shares.values.to_numpy().reshape(-1, k)))
-
         rated = F.col("tokens") * F.col("rate")
-        sums = known.withColumn("rate", rate("shares")).agg(*[F.sum(rated * a) for a in share]).first()
+        sums = known.withColumn("rate", _rate(mix, F.col("shares"))).agg(*[F.sum(rated * a) for a in share]).first()
         missing = total_tokens * weights - np.array(sums, float)
         if np.abs(missing).sum() <= TOLERANCE * total_tokens:
             break
@@ -141,21 +144,21 @@ def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_
     return mix
 
 
-def apply_mix(docs: DataFrame, mix: Mix, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with ``mix``: tokens, shares by domain, rate, and copies, the whole number
-    of times to take the document. Copies are the rate, rounded up or down by a hash of the id so
-    that they meet it on average. Null text has no tokens."""
-    sent = docs.sparkSession.sparkContext.broadcast(mix)
-    fields = pa.struct([("tokens", pa.int64()), ("shares", pa.map_(pa.string(), pa.float64())), ("rate", pa.float64())])
+def _rate(mix: Mix, shares: Column) -> Column:
+    @F.arrow_udf("double")
+    def of(rows: pa.Array) -> pa.Array:
+        return pa.array(mix.rates(rows.flatten().to_numpy().reshape(len(rows), len(mix.domains))))
+
+    return of(shares)
 
-    @F.arrow_udf("struct<tokens:bigint,shares:map<string,double>,rate:double>")
-    def of(texts: pa.Array) -> pa.Array:
-        model = sent.value.model
-        found = [model.profile(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
-        rates = sent.value.rates(np.array([s for _, s in found]).reshape(-1, len(model.domains)))
-        rows = [{"tokens": n, "shares": list(zip(model.domains, s.tolist())), "rate": r} for (n, s), r in zip(found, rates.tolist())]
-        return pa.array(rows, fields)
 
+def apply_mix(docs: DataFrame, mix: Mix, id_column: str = "doc_id") -> DataFrame:
+    """Documents with profiles, and with ``mix``: tokens, shares by domain, rate, and copies, the
+    whole number of times to take the document. Copies are the rate, rounded up or down by a hash of
+    the id so that they meet it on average."""
     chance = F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 20)) / F.lit(1 << 20)
-    mixed = docs.withColumn("mix", of(F.col(text_column)))
-    return mixed.withColumn("mix", F.col("mix").withField("copies", F.floor(F.col("mix.rate") + chance).cast("int")))
+    shares = F.map_from_arrays(F.array(*map(F.lit, mix.domains)), F.col("profile.shares"))
+    rated = docs.withColumn("__rate", _rate(mix, F.col("profile.shares")))
+    copies = F.floor(F.col("__rate") + chance).cast("int")
+    mixed = F.struct(F.col("profile.tokens").alias("tokens"), shares.alias("shares"), F.col("__rate").alias("rate"), copies.alias("copies"))
+    return rated.withColumn("mix", mixed).drop("__rate", "profile")

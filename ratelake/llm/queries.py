@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, quality, token_counts, toxicity
-from ratelake.llm.tables import corpus_session
+from ratelake.llm.tables import corpus_session, stored
 from ratelake.sources.tables import read_table
 
 
@@ -87,11 +87,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to take each document so that all languages get the same number of words."""
+    """How often to take each document so that all languages get the same number of tokens."""
     docs = _documents(spark, folder)
     model = mixing.learn_domains(docs, docs, "lang")
-    mix = mixing.solve(docs, model, dict.fromkeys(model.domains, 1.0))
-    return mixing.apply_mix(docs, mix).select("doc_id", "mix.*")
+    profiles = stored(mixing.profile(docs, model, tokenizer(spark)).select("doc_id", "profile"))
+    mix = mixing.solve(profiles, model, dict.fromkeys(model.domains, 1.0))
+    return mixing.apply_mix(profiles, mix).select("doc_id", "mix.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from ratelake.llm import mixing
-from tests.llm.conftest import ODD_TEXTS
+from ratelake.llm import byte_bpe, mixing
+from tests.llm.conftest import ODD_TEXTS, RANKS
 from tests.llm.test_language_id import made_up
 
 
@@ -16,17 +16,23 @@ def mixed_docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
 
+@pytest.fixture(scope="session")
+def bpe(spark):
+    return byte_bpe.load_bpe(spark, str(RANKS))
+
+
 def sums(frame):
     rows = frame.select("mix.*").collect()
     assert all(abs(r.copies - r.rate) < 1 for r in rows)
     return {d: sum(r.tokens * r.rate * r.shares[d] for r in rows) for d in ("en", "de")}, rows
 
 
-def test_targets_are_met(mixed_docs):
+def test_targets_are_met(mixed_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
+    profiles = mixing.profile(mixed_docs, model, bpe).localCheckpoint()
     for targets in ({"en": 1, "de": 1}, {"en": 1, "de": 4}, {"en": 99, "de": 1}):
-        mix = mixing.solve(mixed_docs, model, targets)
-        got, rows = sums(mixing.apply_mix(mixed_docs, mix))
+        mix = mixing.solve(profiles, model, targets)
+        got, rows = sums(mixing.apply_mix(profiles, mix))
         total = sum(r.tokens for r in rows)
         if targets["en"] < 99:
             for d, w in targets.items():
@@ -34,15 +40,24 @@ def test_targets_are_met(mixed_docs):
         assert all(0 <= r.rate <= 8 for r in rows)
 
 
-def test_nothing_shrinks_with_least_one(mixed_docs):
+def test_tokens_are_those_of_the_tokenizer(spark, mixed_docs, odd_docs, bpe):
+    model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
+    profiles = mixing.profile(odd_docs, model, bpe).localCheckpoint()
+    rows = mixing.apply_mix(profiles, mixing.solve(profiles, model, {"en": 1})).select("text", "mix.tokens").collect()
+    assert [r.tokens for r in rows] == [len(bpe.value.encode(r.text or "")) for r in rows]
+
+
+def test_nothing_shrinks_with_least_one(mixed_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
-    got, rows = sums(mixing.apply_mix(mixed_docs, mixing.solve(mixed_docs, model, {"en": 1, "de": 1}, least=1.0)))
+    profiles = mixing.profile(mixed_docs, model, bpe).localCheckpoint()
+    got, rows = sums(mixing.apply_mix(profiles, mixing.solve(profiles, model, {"en": 1, "de": 1}, least=1.0)))
     assert min(r.copies for r in rows) >= 1
     assert got["de"] == pytest.approx(got["en"], rel=0.02)
 
 
-def test_odd_and_empty(spark, mixed_docs, odd_docs):
+def test_odd_and_empty(spark, mixed_docs, odd_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
+    odd_docs = mixing.profile(odd_docs, model, bpe).localCheckpoint()
     rows = mixing.apply_mix(odd_docs, mixing.solve(odd_docs, model, {"en": 1})).collect()
     assert len(rows) == len(ODD_TEXTS)
     assert all(np.isclose(sum(r.mix.shares.values()), 1) for r in rows)
