@@ -1,8 +1,9 @@
 """Toxicity of texts whose authors hide words.
 
 Writers disguise words with digits and symbols (``1d10t``), spaces (``i d i o t``) and repeated
-letters (``idiiiot``). Such a stretch is a lattice of the letters it may stand for. A Viterbi
-search finds the likeliest word in it under a character language model of the whole corpus. The
+letters (``idiiiot``). Such a stretch is a lattice of the letters and word breaks it may stand for.
+A Viterbi search finds the likeliest words in it under a character language model of the whole
+corpus. The
 restored text is then scored by words and word beginnings that labelled toxic texts have and
 others have not.
 """
@@ -41,78 +42,121 @@ LOOKALIKES = {
 }
 _LETTER = r"[^\W\d_]"
 _SYMBOL = r"[0-9@$!|+]"
+_ANY = r"(?:[^\W_]|[@$!|+])"
 _HIDDEN = re.compile(
-    rf"{_LETTER}*{_SYMBOL}+{_LETTER}(?:{_LETTER}|{_SYMBOL}(?={_SYMBOL}*{_LETTER}))*"  # d1sguised
-    rf"|(?<!\w){_LETTER}(?:[ .*_-]{_LETTER}(?!\w)){{2,}}"  # s p a c e d
-    rf"|\w*({_LETTER})\1\1\w*"  # repeaaated
+    rf"(?<![^\W_@$!|+])(?:"
+    rf"{_ANY}(?:[ .*_-]{_ANY}(?![^\W_])){{2,}}"  # s p a c e d
+    rf"|(?={_LETTER}*+{_SYMBOL}|{_ANY}*?({_LETTER})\1\1){_ANY}++)"  # d1sgu1$ed or repeaaated
 )
+_HAS_LETTER = re.compile(_LETTER)
 # Costs, in nats, of reading a symbol as a letter, and of skipping a separator or repeated letter.
 _READ, _SKIP = 0.5, 0.1
+# And of a word break at a symbol that seldom follows a word without a space.
+_GLUED = dict.fromkeys("01345789@$", 2.0)
 _ORDER = 32  # letters of the model: 0 word border, 1-26 a-z, 27 any other
+_GRAM = 4  # letters that the model sees at once
+_CHUNK = 1 << 20  # bytes counted at once
 
 
 def _code(c: str) -> int:
     return ord(c) - 96 if "a" <= c <= "z" else 27
 
 
-_CODES = np.full(256, 0, np.uint16)
+_CODES = np.full(256, 0, np.uint8)
 _CODES[97:123] = np.arange(1, 27)
 _CODES[128:] = 27
 
 
-def trigram_counts(texts: DataFrame, text_column: str = "text") -> np.ndarray:
-    """How often each three letters follow each other in the words of all texts, as a table of
-    fixed size. Letters beyond a-z are one."""
+def count_grams(text: bytes) -> np.ndarray:
+    """How often each letter or word border follows the letters before it in its word."""
+    data = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
+    c = _CODES[data[(data & 0xC0) != 0x80]]  # a character beyond ASCII counts once
+    c = c[np.r_[True, (c[1:] | c[:-1]) != 0]].astype(np.int32)  # and so does a run of borders
+    gram, inside = c[1:].copy(), np.ones(len(c) - 1, bool)
+    for back in range(1, _GRAM):
+        before = np.r_[np.zeros(back - 1, np.int32), c[: len(c) - back]][: len(gram)]
+        inside &= before != 0
+        gram += before * inside * _ORDER**back
+    return np.bincount(gram, minlength=_ORDER**_GRAM)
+
+
+def gram_counts(texts: DataFrame, text_column: str = "text") -> np.ndarray:
+    """``count_grams`` of all texts, as a table of fixed size. Letters beyond a-z are one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_ORDER**3, np.int64)
+        total = np.zeros(_ORDER**_GRAM, np.int64)
+        held: list[bytes] = []
+        size = 0
         for batch in batches:
             for t in batch.column(0).cast(pa.binary()).to_pylist():
-                c = _CODES[np.frombuffer(b"  " + (t or b"").lower() + b"  ", np.uint8)].astype(np.int32)
-                total += np.bincount((c[:-2] * _ORDER + c[1:-1]) * _ORDER + c[2:], minlength=len(total))
+                held.append(t or b"")
+                size += len(held[-1])
+                if size >= _CHUNK:
+                    total += count_grams(b" ".join(held))
+                    held, size = [], 0
+        total += count_grams(b" ".join(held))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["gram", "n"])
 
-    rows = texts.select(text_column).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    table = np.zeros(_ORDER**3)
-    for r in rows.collect():
-        table[r.gram] = r.n
-    return table.reshape((_ORDER,) * 3)
+    rows = texts.select(text_column).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(_ORDER**_GRAM)
+    table[rows["gram"].to_numpy()] = rows["n"].to_numpy()
+    return table
 
 
 class Deobfuscator:
-    """Restores disguised words under a character trigram model."""
+    """Restores disguised words under a character model."""
 
     def __init__(self, counts: np.ndarray):
-        pairs = counts.sum(axis=0)  # two letters anywhere
-        single = (pairs.sum(axis=0) + 1) / (pairs.sum() + _ORDER)
-        second = (pairs + 5 * single) / (pairs.sum(axis=1, keepdims=True) + 5)
-        third = (counts + 5 * second[None]) / (counts.sum(axis=2, keepdims=True) + 5)
-        self.cost = -np.log(third)
+        likely = np.full(_ORDER, 1 / _ORDER)
+        for n in range(1, _GRAM + 1):
+            seen = counts.reshape(-1, _ORDER**n).sum(axis=0).reshape(-1, _ORDER)
+            # Where little was seen, the model with one letter less decides.
+            shorter = np.tile(likely.reshape(-1, _ORDER), (len(seen) // max(1, likely.size // _ORDER), 1))
+            likely = (seen + 5 * shorter) / (seen.sum(axis=1, keepdims=True) + 5)
+        self.cost = -np.log(likely).astype(np.float32).reshape(-1)
 
     def restore_word(self, hidden: str) -> str:
-        """The likeliest word of a lattice. Ties go to the first in the alphabet."""
-        cost = self.cost
-        paths = {(0, 0, ""): (0.0, "")}
+        """The likeliest words of a lattice. A symbol or separator that is read as a word break
+        stays as it is. Of equal readings the one found first counts."""
+        cost, whole = self.cost, _ORDER ** (_GRAM - 1)
+        # By the letters before in the word, and the last one: cost, and the characters read so far,
+        # each linked to the one before.
+        paths: dict = {(0, ""): (0.0, None)}
         for c in hidden:
-            options = LOOKALIKES.get(c) or (c if c.isalpha() else "")
-            extra = _READ if c in LOOKALIKES else 0.0
+            letter = c.isalpha()
+            options = LOOKALIKES.get(c) or (c if letter else "")
+            extra = 0.0 if letter else _READ
             after: dict = {}
-            for (p, q, last), (total, word) in paths.items():
-                steps = [((q, _code(o), o), total + extra + cost[p, q, _code(o)], word + o) for o in options]
-                if not options or (last and last in options):
-                    steps.append(((p, q, last), total + _SKIP, word))
-                for state, t, w in steps:
-                    if state not in after or (t, w) < after[state]:
-                        after[state] = (t, w)
+            for (context, last), (total, read) in paths.items():
+                at = context * _ORDER
+                steps = [((at + _code(o)) % whole, o, total + extra + cost.item(at + _code(o)), (read, o)) for o in options]
+                if last and (not options or last in options):
+                    steps.append((context, last, total + _SKIP, read))
+                if not letter:
+                    steps.append((0, "", total + (cost.item(at) + _GLUED.get(c, 0.0) if last else 0.0), (read, c)))
+                for context_after, o, t, r in steps:
+                    state = context_after, o
+                    if state not in after or t < after[state][0]:
+                        after[state] = t, r
             paths = after
-        return min((t + cost[p, q, 0], w) for (p, q, _), (t, w) in paths.items())[1]
+        read = min(((t + (cost.item(context * _ORDER) if last else 0.0), r) for (context, last), (t, r) in paths.items()), key=lambda x: x[0])[1]
+        word = []
+        while read:
+            read, c = read
+            word.append(c)
+        return "".join(reversed(word))
 
     def restore(self, text: str) -> str:
         """A text in lower case with its disguised words restored."""
         if not hasattr(self, "_known"):
             self._known = lru_cache(100_000)(self.restore_word)
-        return _HIDDEN.sub(lambda m: self._known(m[0]) if len(m[0]) <= 64 else m[0], text.lower())
+        return _HIDDEN.sub(self._restored, text.lower())
+
+    def _restored(self, found: re.Match) -> str:
+        if not _HAS_LETTER.search(found[0]):
+            return found[0]
+        return self._known(found[0]) if len(found[0]) <= 64 else found[0]
 
     def __getstate__(self) -> dict:
         return {"cost": self.cost}
@@ -169,7 +213,7 @@ def choose_signs(texts: list[list[str]], weights: dict[str, float]) -> dict[str,
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Character counts come from all documents, signs from about TRAINING_DOCS labelled ones."""
-    restorer = Deobfuscator(trigram_counts(docs, text_column))
+    restorer = Deobfuscator(gram_counts(docs, text_column))
 
     @F.arrow_udf("array<string>")
     def signs(texts: pa.Array) -> pa.Array:

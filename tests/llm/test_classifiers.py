@@ -69,6 +69,11 @@ def test_toxicity_and_disguises(spark, judged, odd_docs):
     assert np.mean([(learned.score(r.text) > 0.7) == (r.toxic == 1) for r in rows]) > 0.97
     for hidden in ("bl0rgf4ce", "b l o r g f a c e", "blooorgface", "BLORG.FACE blorgfa(e sn0tw1g", "s.n.o.t.w.i.g"):
         assert learned.score(plain(1) + " " + hidden + " " + plain(2)) > 0.7, hidden
+    # Made up: lookalikes at the end of a word, and a word before the spelled-out one.
+    assert learned.restorer.restore("h0us3 and w4t3r!") == "house and water!"
+    assert learned.restorer.restore("a h o u s e") == "a house"
+    for hidden in ("the b l o r g f a c e", "t h e b l o r g f a c e", "g r e e n s n o t w i g!"):
+        assert learned.score(plain(1) + " " + hidden) > 0.7, hidden
     assert learned.score(plain(3) + " In 2024, 3 of 4 people... a b2b firm, 100 $ a day!") < 0.5
     model = spark.sparkContext.broadcast(learned)
     odd = odd_docs.select(toxicity.score(model, F.col("text")).alias("s")).collect()
