@@ -49,6 +49,7 @@ _HIDDEN = re.compile(
     rf"|(?={_LETTER}*+{_SYMBOL}|{_ANY}*?({_LETTER})\1\1){_ANY}++)"  # d1sgu1$ed or repeaaated
 )
 _HAS_LETTER = re.compile(_LETTER)
+_RUN = re.compile(r"(.)\1\1+", re.DOTALL)
 # Costs, in nats, of reading a symbol as a letter, and of skipping a separator or repeated letter.
 _READ, _SKIP = 0.5, 0.1
 # And of a word break at a symbol that seldom follows a word without a space.
@@ -56,6 +57,7 @@ _GLUED = dict.fromkeys("01345789@$", 2.0)
 _ORDER = 32  # letters of the model: 0 word border, 1-26 a-z, 27 any other
 _GRAM = 4  # letters that the model sees at once
 _CHUNK = 1 << 20  # bytes counted at once
+_CACHED_CHARS = 64  # longer stretches hardly ever occur twice
 
 
 def _code(c: str) -> int:
@@ -156,7 +158,9 @@ class Deobfuscator:
     def _restored(self, found: re.Match) -> str:
         if not _HAS_LETTER.search(found[0]):
             return found[0]
-        return self._known(found[0]) if len(found[0]) <= 64 else found[0]
+        # A letter stands twice in a row at most.
+        hidden = _RUN.sub(r"\1\1", found[0])
+        return self._known(hidden) if len(hidden) <= _CACHED_CHARS else self.restore_word(hidden)
 
     def __getstate__(self) -> dict:
         return {"cost": self.cost}

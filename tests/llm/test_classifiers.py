@@ -74,6 +74,9 @@ def test_toxicity_and_disguises(spark, judged, odd_docs):
     assert learned.restorer.restore("a h o u s e") == "a house"
     for hidden in ("the b l o r g f a c e", "t h e b l o r g f a c e", "g r e e n s n o t w i g!"):
         assert learned.score(plain(1) + " " + hidden) > 0.7, hidden
+    # Made up: stretches of any length.
+    for hidden in ("b" * 70 + "lorgface", " ".join("peoplewalkedslowlyundergreentreesblorgfacewhilemusicplayed")):
+        assert learned.score(plain(1) + " " + hidden) > 0.7, hidden
     assert learned.score(plain(3) + " In 2024, 3 of 4 people... a b2b firm, 100 $ a day!") < 0.5
     model = spark.sparkContext.broadcast(learned)
     odd = odd_docs.select(toxicity.score(model, F.col("text")).alias("s")).collect()
