@@ -15,6 +15,8 @@ state is kept per document, and a lost executor costs nothing but its share of o
 
 from __future__ import annotations
 
+import math
+import warnings
 from zlib import crc32
 
 import numpy as np
@@ -29,6 +31,8 @@ BUCKETS = 1 << 14
 EPOCHS = 12
 STEPS = 30
 TOLERANCE = 1e-4
+# How far off its target, as a share of it, a domain is reported.
+MISSED = 0.01
 
 
 def _words(text: bytes) -> np.ndarray:
@@ -50,7 +54,8 @@ class DomainModel:
         return shares / shares.sum()
 
     @classmethod
-    def fit(cls, texts: list[bytes], labels: list[str]) -> DomainModel:
+    def fit(cls, texts: list[bytes], labels: list[str], sizes: dict[str, int]) -> DomainModel:
+        """``sizes`` is how many documents have each label, of which the texts are a sample."""
         domains = sorted(set(labels))
         if not domains:
             raise ValueError("no labelled document to learn the domains from")
@@ -71,21 +76,29 @@ class DomainModel:
                     step = (n / len(words[i]))[:, None] * error
                     squares[at] += (step**2).sum(axis=1, keepdims=True)
                     model.weights[at] -= step / np.sqrt(squares[at])
+        # The sample holds scarce domains more often than the documents do.
+        known = np.array([sizes[d] for d in domains])
+        model.bias = np.log(known / known.sum())
         return model
 
 
 def learn_domains(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text") -> DomainModel:
-    """Learn from about TRAINING_DOCS random rows of the table of labels."""
-    rows = labelled_sample(docs, labels, id_column, text_column, label_column, TRAINING_DOCS).collect()
-    return DomainModel.fit([r.text.encode() for r in rows], [str(r.label) for r in rows])
+    """Learn from about TRAINING_DOCS random rows of the table of labels, equally many per domain."""
+    named = labels.withColumn(label_column, F.col(label_column).cast("string"))
+    known = named.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
+    sizes = {r[0]: r[1] for r in known.groupBy(label_column).count().collect()}
+    rows = labelled_sample(docs, named, id_column, text_column, label_column, TRAINING_DOCS, sizes).collect()
+    return DomainModel.fit([r.text.encode() for r in rows], [r.label for r in rows], sizes)
 
 
 class Mix:
-    """Rates for documents, by their shares in the domains and the solver's steps."""
+    """Rates for documents, by their shares in the domains and the solver's steps. ``missed`` has the
+    domains off their target, with the expected tokens and the target."""
 
     def __init__(self, domains: list[str], least: float, most: float):
         self.domains, self.least, self.most = domains, least, most
         self.steps: list[np.ndarray] = []
+        self.missed: dict[str, tuple[float, float]] = {}
 
     def rates(self, shares: np.ndarray) -> np.ndarray:
         rate = np.clip(np.ones(len(shares)), self.least, self.most)
@@ -108,11 +121,13 @@ def profile(docs: DataFrame, model: DomainModel, bpe, text_column: str = "text")
     return docs.withColumn("profile", of(F.col(text_column)))
 
 
-def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_tokens: float | None = None, least: float = 0.0, most: float = 8.0) -> Mix:
-    """For documents with profiles, find the rates, between ``least`` and ``most``, whose expected tokens per domain are
-    ``targets`` (weights of any scale; a domain left out gets none) times ``total_tokens``.
+def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_tokens: float | None = None, least: float = 0.0, most: float = math.inf) -> Mix:
+    """For documents with profiles, find the rates, between ``least`` and ``most``, whose expected
+    tokens per domain are ``targets`` (weights of any scale; a domain left out gets none) times
+    ``total_tokens``.
     Without a total, it is that of the documents; with ``least`` 1, the smallest total at which no
-    domain has to shrink. Where the bounds leave no exact solution, the nearest one is found."""
+    domain has to shrink. Where the bounds leave no exact solution, the nearest one is found, with
+    a warning that names the targets missed."""
     unknown = set(targets) - set(model.domains)
     if unknown or not sum(targets.values()) > 0:
         raise ValueError(f"targets need a positive weight, and domains with labels; unknown: {sorted(unknown)}")
@@ -134,13 +149,19 @@ def solve(docs: DataFrame, model: DomainModel, targets: dict[str, float], total_
     if not held.sum():
         return mix
     metric = np.linalg.pinv(products, rcond=1e-9)
-    for _ in range(STEPS):
+    wanted = total_tokens * weights
+    # A domain without a target is measured by the total.
+    scale = np.where(wanted > 0, wanted, total_tokens)
+    for step in range(STEPS + 1):
         rated = F.col("tokens") * F.col("rate")
-        sums = known.withColumn("rate", _rate(mix, F.col("shares"))).agg(*[F.sum(rated * a) for a in share]).first()
-        missing = total_tokens * weights - np.array(sums, float)
-        if np.abs(missing).sum() <= TOLERANCE * total_tokens:
+        sums = np.array(known.withColumn("rate", _rate(mix, F.col("shares"))).agg(*[F.sum(rated * a) for a in share]).first(), float)
+        off = np.abs(wanted - sums) / scale
+        if off.max() <= TOLERANCE or step == STEPS:
             break
-        mix.steps.append(metric @ missing)
+        mix.steps.append(metric @ (wanted - sums))
+    mix.missed = {d: (s, w) for d, s, w, o in zip(model.domains, sums.tolist(), wanted.tolist(), off) if o > MISSED}
+    if mix.missed:
+        warnings.warn("targets missed: " + ", ".join(f"{d} has {s:.0f} tokens, not {w:.0f}" for d, (s, w) in mix.missed.items()), stacklevel=2)
     return mix
 
 

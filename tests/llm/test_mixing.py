@@ -55,6 +55,21 @@ def test_nothing_shrinks_with_least_one(mixed_docs, bpe):
     assert got["de"] == pytest.approx(got["en"], rel=0.02)
 
 
+def test_scarce_domains_reach_their_target(spark, bpe, monkeypatch):
+    """Made up: 4 German texts beside 600 English ones, and a sample much smaller than the labels."""
+    monkeypatch.setattr(mixing, "TRAINING_DOCS", 60)
+    rows = [(i, made_up("en", i), "en") for i in range(600)] + [(1000 + i, made_up("de", i), "de") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = mixing.learn_domains(docs, docs, "lang")
+    assert model.domains == ["de", "en"]
+    profiles = mixing.profile(docs, model, bpe).localCheckpoint()
+    mix = mixing.solve(profiles, model, {"en": 1, "de": 1})
+    got, _ = sums(mixing.apply_mix(profiles, mix))
+    assert got["de"] == pytest.approx(got["en"], rel=0.01) and not mix.missed
+    with pytest.warns(UserWarning, match="de has"):
+        assert "de" in mixing.solve(profiles, model, {"en": 1, "de": 1}, most=8.0).missed
+
+
 def test_odd_and_empty(spark, mixed_docs, odd_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
     odd_docs = mixing.profile(odd_docs, model, bpe).localCheckpoint()
