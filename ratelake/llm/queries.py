@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, quality, token_counts, toxicity
+from ratelake.llm import byte_bpe, exact_dedup, language_id, licenses, line_dedup, mixing, near_dedup, quality, token_counts, toxicity
 from ratelake.llm.tables import corpus_session, stored
 from ratelake.sources.tables import read_table
 
@@ -98,3 +98,15 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_dedup.near_duplicates(_documents(spark, folder), words=2)
+
+
+def license_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a license, and which licenses it has."""
+    found = licenses.find_licenses(_documents(spark, folder))
+    named = F.filter("places", lambda p: p["exact"])
+    labels = [F.array_join(F.array_sort(F.array_distinct(p["label"])), ",") for p in (named, F.col("places"))]
+    starts = named["first_word"]
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels[0].alias("base_labels"), labels[1].alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
+    )
