@@ -108,6 +108,22 @@ def load_batches(table: DataFrame, batches: DataFrame, keys: Sequence[str] = DAY
     return kept.select(*HISTORY_COLUMNS).unionByName(fresh.select(*HISTORY_COLUMNS))
 
 
+def load_changes(table: DataFrame, batches: DataFrame) -> DataFrame:
+    """What :func:`load_batches` would change: date, base, currency and rate of each row whose number
+    differs, with rows_before and rows_after. A changed rate shows as one row gone and one added.
+
+    Only the days that a load replaces are compared, by adding up counts of either side.
+    """
+    accepted = accepted_batches(batches)
+    winners = KeyTable(accepted.groupBy("date").agg(F.max("run_date").alias("run_date")))
+    fresh = accepted.join(winners.side(), ["date", "run_date"], "left_semi")
+    replaced = table.join(winners.side("date"), "date", "left_semi")
+    before, after = F.lit(1).alias("before"), F.lit(0).alias("after")
+    sides = replaced.select(*HISTORY_COLUMNS, before, after).unionByName(fresh.select(*HISTORY_COLUMNS, after.alias("before"), before.alias("after")))
+    counted = sides.groupBy(*HISTORY_COLUMNS).agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
+    return counted.where("rows_before <> rows_after")
+
+
 def replay_in_order(table: DataFrame, batches: DataFrame) -> DataFrame:
     """The daily loads replayed one run date after another, stated as one query.
 
@@ -204,6 +220,14 @@ UNION ALL
 SELECT a.date, a.base, a.currency, a.rate FROM a JOIN w USING (date, run_date)
 """
 
+LOAD_CHANGES_SQL = f"""
+WITH b AS (SELECT date, base, currency, rate, 1 AS before, 0 AS after FROM rate_history),
+     a AS (SELECT date, base, currency, rate, 0 AS before, 1 AS after FROM ({LOADED_HISTORY_SQL}))
+SELECT date, base, currency, rate, CAST(sum(before) AS BIGINT) AS rows_before, CAST(sum(after) AS BIGINT) AS rows_after
+FROM (SELECT * FROM b UNION ALL SELECT * FROM a)
+GROUP BY date, base, currency, rate HAVING sum(before) <> sum(after)
+"""
+
 # The latest run date's batch alone, refused whole when it holds a null day.
 LOADED_LATEST_BATCH_SQL = f"""
 WITH c AS ({CONFORMED_QUOTES_SQL}),

@@ -124,7 +124,38 @@ def rerun_dates(validated: DataFrame) -> DataFrame:
     )
 
 
+def refused_run_dates(validated: DataFrame) -> DataFrame:
+    """Run dates whose batch a history load refuses, as it holds a row without a date: its rows,
+    undated_rows, and quote_days, the days that stay unreplaced."""
+    day = utc_day("date")
+    return (
+        validated.groupBy("run_date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("date").isNull().cast("long")).alias("undated_rows"), F.countDistinct(day).alias("quote_days"))
+        .where("undated_rows > 0")
+    )
+
+
+def rate_history_summary(history: DataFrame) -> DataFrame:
+    """Per base (null is one): first and last day, number of days present and of currencies ever
+    quoted. Rows count whatever their rate; those without a date count for the currencies only."""
+    return history.groupBy("base").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.countDistinct("date").alias("days"), F.countDistinct("currency").alias("currencies")
+    )
+
+
 # SQL stating the expected result (DuckDB, over the feed tables as views).
+REFUSED_RUN_DATES_SQL = """
+SELECT run_date, count(*) AS rows, count(*) - count(date) AS undated_rows,
+       count(DISTINCT CAST(timezone('UTC', date) AS DATE)) AS quote_days
+FROM validated_quotes GROUP BY run_date HAVING count(*) > count(date)
+"""
+
+RATE_HISTORY_SUMMARY_SQL = """
+SELECT base, min(date) AS first_day, max(date) AS last_day, count(DISTINCT date) AS days,
+       count(DISTINCT currency) AS currencies
+FROM rate_history GROUP BY base
+"""
+
 HISTORY_DUPLICATES_SQL = """
 SELECT date, base, currency, count(*) AS n_rows, count(DISTINCT rate) AS n_rates
 FROM rate_history GROUP BY date, base, currency HAVING count(*) > 1

@@ -5,6 +5,7 @@ them to a new folder under the shared checkpoint folder and return what they rea
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from ratelake.functions.text import parse_quote_ts, parse_rate, utc_day
 from ratelake.operators import clean as clean_ops
 from ratelake.operators import history as hist
 from ratelake.operators import replies as reply_ops
-from ratelake.operators import reports
+from ratelake.operators import rates, reports
 from ratelake.operators import snapshots as snap
 from ratelake.plans import jobs
-from ratelake.session import configure, scratch_path
+from ratelake.schemas import HISTORY
+from ratelake.session import checkpoint_dir, configure, scratch_path
 from ratelake.sinks.files import CSV_READ_OPTIONS, land_documents, write_daily_csv as write_daily_files
-from ratelake.sinks.history_table import load_history_batches, read_history
+from ratelake.sinks.history_table import load_history_batches, read_history, write_history
 from ratelake.sources.files import read_landed_lines, read_validated_csv
 from ratelake.sources.rest import fetch_quotes
 from ratelake.sources.tables import read_table
@@ -38,6 +40,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def new_history(spark: SparkSession, start: DataFrame) -> str:
+    """Name of a new history table that starts with the given rows, in a new folder."""
+    name = f"ratelake_history_{uuid.uuid4().hex[:12]}"
+    write_history(start, name, scratch_path(spark, "history"))
+    return name
+
+
 # Cleaning raw quote rows.
 
 
@@ -130,6 +139,8 @@ def parse_snapshot_bodies(spark, folder):
 def land_raw_snapshots(spark, folder):
     """Accepted replies landed in the raw zone, one document per line by run date."""
     docs = reply_ops.accepted_documents(_table(spark, folder, "quote_responses"))
+    checkpoint_dir(spark)
+    docs = docs.checkpoint()  # landed and returned, but judged once
     land_documents(docs, scratch_path(spark, "raw"))
     return docs
 
@@ -237,26 +248,25 @@ def replay_loads_in_order(spark, folder):
 
 
 def validated_to_history(spark, folder):
-    """The Parquet history table after loading every run date's batch in order."""
-    path = scratch_path(spark, "history")
-    start = _table(spark, folder, "rate_history")
-    jobs.validated_to_history(spark, _table(spark, folder, "validated_quotes"), path, initial=start)
-    return read_history(spark, path)
+    """The history table after loading every run date's batch in order."""
+    history = new_history(spark, _table(spark, folder, "rate_history"))
+    jobs.validated_to_history(spark, _table(spark, folder, "validated_quotes"), history)
+    return read_history(spark, history)
 
 
 def load_history_table(spark, folder):
-    """The Parquet history table after loading the latest run's batch."""
-    path = scratch_path(spark, "history")
+    """The history table after loading the latest run's batch."""
+    history = new_history(spark, _table(spark, folder, "rate_history"))
     batch = hist.conform(hist.latest_run_batch(_table(spark, folder, "validated_quotes")))
-    load_history_batches(spark, path, batch, initial=_table(spark, folder, "rate_history"))
-    return read_history(spark, path)
+    load_history_batches(spark, history, batch)
+    return read_history(spark, history)
 
 
 def publish_to_targets(spark, folder):
     """Two history tables loaded in turn with the same batches."""
-    targets = [scratch_path(spark, f"target{i}") for i in (1, 2)]
     start = _table(spark, folder, "rate_history")
-    jobs.publish(spark, _table(spark, folder, "validated_quotes"), targets, initial=start)
+    targets = [new_history(spark, start), new_history(spark, start)]
+    jobs.publish(spark, _table(spark, folder, "validated_quotes"), targets)
     frames = [read_history(spark, p).select(F.lit(i).alias("target"), "*") for i, p in enumerate(targets, 1)]
     return frames[0].unionByName(frames[1])
 
@@ -268,21 +278,53 @@ def end_to_end_run(spark, folder):
         _table(spark, folder, "quote_responses"),
         raw_path=scratch_path(spark, "raw"),
         validated_path=scratch_path(spark, "validated"),
-        history_path=scratch_path(spark, "history"),
-        initial=_table(spark, folder, "rate_history"),
+        history=new_history(spark, _table(spark, folder, "rate_history")),
     )
 
 
 def rebuild_history_from_raw(spark, folder):
     """The history rebuilt afresh from every landed document."""
-    path = scratch_path(spark, "history")
-    jobs.rebuild_history(spark, _table(spark, folder, "snapshot_docs"), path)
-    return read_history(spark, path)
+    history = new_history(spark, spark.createDataFrame([], HISTORY))
+    jobs.rebuild_history(spark, _table(spark, folder, "snapshot_docs"), history)
+    return read_history(spark, history)
+
+
+def history_load_changes(spark, folder):
+    """Every row that loading the validated quotes would remove from or add to the history."""
+    batches = hist.conform(_table(spark, folder, "validated_quotes"))
+    return hist.load_changes(_table(spark, folder, "rate_history"), batches)
+
+
+def quarantine_suspect_quotes(spark, folder):
+    """Validated quotes set aside because their rate is far off their pair's history."""
+    validated = _table(spark, folder, "validated_quotes")
+    suspects, _ = jobs.quarantine_quotes(validated, _table(spark, folder, "rate_history"), scratch_path(spark, "quarantine"))
+    return suspects
 
 
 # Reports.
 
 
+def cross_rate_check(spark, folder):
+    """Pairs quoted both ways on a day, and whether the two rates agree."""
+    return rates.cross_rate_check(_table(spark, folder, "rate_history"))
+
+
+def monthly_rates(spark, folder):
+    """Average, lowest, highest and closing rate of every pair per month."""
+    return rates.monthly_rates(_table(spark, folder, "rate_history"))
+
+
+def refused_run_dates(spark, folder):
+    """Run dates whose batch a history load refuses, with what they hold."""
+    return reports.refused_run_dates(_table(spark, folder, "validated_quotes"))
+
+
+def rate_history_summary(spark, folder):
+    """Per base: first and last day, days present and currencies ever quoted."""
+    return reports.rate_history_summary(_table(spark, folder, "rate_history"))
+
+
 def rerun_dates(spark, folder):
     """Quote days delivered by more than one run."""
     return reports.rerun_dates(_table(spark, folder, "validated_quotes"))
@@ -354,11 +396,12 @@ def incremental_snapshot_load(spark, folder):
     from ratelake.streaming.history_stream import incremental_snapshot_load as run
     from ratelake.streaming.sources import table_glob
 
+    start = _table(spark, folder, "rate_history")
     return run(
         spark,
         table_glob(folder, "snapshot_docs"),
-        start=_table(spark, folder, "rate_history"),
-        history=scratch_path(spark, "history"),
+        start=start,
+        history=new_history(spark, start),
         state=scratch_path(spark, "fold-state"),
         checkpoint=scratch_path(spark, "stream-checkpoint"),
     )

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.operators.clean import clean_quotes
-from ratelake.operators.history import accepted_batches, conform, latest_run_wins, refused_runs
+from ratelake.operators.history import accepted_batches, conform, latest_run_wins, load_batches, refused_runs
+from ratelake.operators.rates import judge_quotes
 from ratelake.operators.replies import accepted_documents
 from ratelake.operators.snapshots import flatten_rates, rate_count
 from ratelake.schemas import VALIDATED_COLUMNS
-from ratelake.sinks.files import land_documents, write_csv_by_run_date, write_daily_csv
+from ratelake.sinks.files import clear_run_dates, land_documents, write_csv_by_run_date, write_daily_csv
 from ratelake.sinks.history_table import load_history_batches, read_history, write_history
-from ratelake.sources.files import read_landed_lines
+from ratelake.sinks.layout import cluster_by
+from ratelake.sources.files import read_flat_archive, read_landed_lines
 from ratelake.sources.rest import fetch_quotes
 
 log = logging.getLogger(__name__)
@@ -63,49 +65,81 @@ def raw_to_validated(docs: DataFrame, validated_path: str, rejects_path: str | N
     return validated
 
 
-def export_uncleaned(docs: DataFrame, path: str) -> DataFrame:
-    """Flatten every document without cleaning and write CSV by run date (that run date only)."""
-    rows = snapshot_quotes(docs).select("run_date", "date", "base", "currency", "rate")
-    write_csv_by_run_date(rows, path, single_file=False)
-    return rows
+def export_uncleaned(docs: DataFrame, path: str) -> None:
+    """Flatten every document without cleaning and write CSV by run date. Only the run dates of
+    ``docs`` are replaced; one that has no rates any more loses its old files."""
+    rows = snapshot_quotes(docs).select("run_date", "date", "base", "currency", "rate").persist()
+    try:
+        write_csv_by_run_date(rows, path, single_file=False)
+        clear_run_dates(rows, path, run_dates_of(docs))
+    finally:
+        rows.unpersist()
 
 
-def validated_to_history(
-    spark: SparkSession, validated: DataFrame, history_path: str, initial: DataFrame | None = None
-) -> list:
-    """Load validated quotes into the Parquet history table, one batch per run date in
-    run-date order, each replacing whole quote days. A missing table starts from ``initial``.
-    Returns the refused run dates."""
-    return load_history_batches(spark, history_path, conform(validated), initial)
+def quarantine_quotes(validated: DataFrame, history: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Split validated quotes by whether their rate can be right, in one pass over them.
 
+    Suspect rows go to ``path``/suspect=true, with typical_rate and reason; the others, ready to load,
+    to ``path``/suspect=false, each by run date. Returns both, read back.
+    """
+    spark = validated.sparkSession
+    judged = judge_quotes(validated.select(*VALIDATED_COLUMNS), history).withColumn("suspect", F.col("reason").isNotNull()).persist()
+    try:
+        cluster_by(judged, "run_date").write.mode("overwrite").partitionBy("suspect", "run_date").parquet(path)
+    finally:
+        judged.unpersist()
+    written = spark.read.schema(judged.schema).parquet(path)
+    return written.where("suspect").select(*VALIDATED_COLUMNS, "typical_rate", "reason"), written.where("not suspect").select(*VALIDATED_COLUMNS)
 
-def daily_run(
-    spark: SparkSession,
-    replies: DataFrame,
-    raw_path: str,
-    validated_path: str,
-    history_path: str,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """The whole daily flow on raw replies: gate, land, parse, flatten, clean, write the
-    validated files and load the history. Returns the history table after the load.
 
-    Later steps read the landed zone back, restricted to the run dates just landed, so the
-    service replies are never recomputed. A missing history table starts from ``initial``.
-    Rerunning the same run dates changes nothing.
-    """
-    docs = accepted_documents(replies).persist()
+def validated_to_history(spark: SparkSession, validated: DataFrame, history: str) -> list:
+    """Load validated quotes into the history table of that name, one batch per run date in
+    run-date order, each replacing whole quote days. Returns the refused run dates."""
+    return load_history_batches(spark, history, conform(validated))
+
+
+def land_and_validate(spark: SparkSession, docs: DataFrame, raw_path: str, validated_path: str) -> DataFrame:
+    """Land accepted documents in the raw zone and turn them into validated files. Later steps read
+    the landed zone back, restricted to the run dates just landed, so that the documents are not
+    computed again. Returns the validated rows, persisted."""
+    docs = docs.persist()
     run_dates = run_dates_of(docs)
     land_documents(docs, raw_path)
     docs.unpersist()
     landed = read_landed_lines(spark, raw_path, run_dates, with_unusable=True).persist()
     validated = raw_to_validated(landed, validated_path)
     landed.unpersist()
-    refused = validated_to_history(spark, validated, history_path, initial)
+    return validated
+
+
+def daily_run(spark: SparkSession, replies: DataFrame, raw_path: str, validated_path: str, history: str) -> DataFrame:
+    """The whole daily flow on raw replies: gate, land, parse, flatten, clean, write the
+    validated files and load the history. Returns the history table after the load.
+
+    Rerunning the same run dates changes nothing.
+    """
+    validated = land_and_validate(spark, accepted_documents(replies), raw_path, validated_path)
+    refused = validated_to_history(spark, validated, history)
     if refused:
         log.warning("run dates refused for the history: %s", refused)
     validated.unpersist()
-    return read_history(spark, history_path)
+    return read_history(spark, history)
+
+
+def import_flat_archive(spark: SparkSession, archive: str, raw_path: str, validated_path: str, run_dates: list | None = None) -> tuple[DataFrame, list[str]]:
+    """Bring a flat folder of documents, whose run dates stand in the file names, into the raw zone and
+    turn it into validated files, by the rules of :func:`daily_run`.
+
+    With ``run_dates``, only their files are read. Returns the validated rows, persisted, and the
+    names of files without a valid date, which are logged and left out. Files that hold no usable
+    document are passed over. Importing again changes nothing.
+    """
+    files, undated = read_flat_archive(spark, archive, run_dates)
+    left_out = [r.file for r in undated.orderBy("file").collect()]
+    if left_out:
+        log.warning("%d files have no valid date in their names: %s", len(left_out), left_out)
+    docs = accepted_documents(files.select("run_date", F.lit(200).alias("http_status"), F.col("value").alias("body"), F.xxhash64("file").alias("response_id")))
+    return land_and_validate(spark, docs, raw_path, validated_path), left_out
 
 
 def fetch_and_run(spark: SparkSession, requests: DataFrame, replies_path: str, fetch_options: dict, **run) -> DataFrame:
@@ -119,8 +153,8 @@ def fetch_and_run(spark: SparkSession, requests: DataFrame, replies_path: str, f
     return daily_run(spark, spark.read.parquet(stored), **run)
 
 
-def rebuild_history(spark: SparkSession, docs: DataFrame, history_path: str) -> list:
-    """Rebuild the whole history from snapshot rows and write it afresh, partitioned by day.
+def rebuild_history(spark: SparkSession, docs: DataFrame, history: str) -> list:
+    """Rebuild the whole history from snapshot rows and write it afresh, as a new version.
 
     Documents are flattened and cleaned as in :func:`raw_to_validated`, conformed, and grouped
     into one batch per run date; batches holding a null day are refused. Each quote day keeps
@@ -131,24 +165,22 @@ def rebuild_history(spark: SparkSession, docs: DataFrame, history_path: str) ->
         refused = [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
         if refused:
             log.warning("refused %d run dates holding a null quote date: %s", len(refused), refused)
-        write_history(latest_run_wins(accepted_batches(batches)), history_path)
+        write_history(latest_run_wins(accepted_batches(batches)), history)
     finally:
         batches.unpersist()
     return refused
 
 
-def publish(spark: SparkSession, validated: DataFrame, targets: list[str], initial: DataFrame | None = None) -> dict:
+def publish(spark: SparkSession, validated: DataFrame, targets: list[str]) -> list:
     """Load the same validated batches into several history tables, in order.
 
-    The batch is computed once and cached; each target is loaded only after the previous one
-    succeeded, so a failure stops before touching the next target. Missing targets start from
-    ``initial``. Returns refused run dates per target.
+    Each target gets a complete new version, so its load shows as a whole or not at all, and is
+    loaded only after the one before has succeeded. Returns the refused run dates.
     """
     batches = conform(validated).persist()
-    refused = {}
     try:
-        for path in targets:
-            refused[path] = load_history_batches(spark, path, batches, initial)
+        for name in targets:
+            write_history(load_batches(read_history(spark, name), batches), name)
+        return [r[0] for r in refused_runs(batches).orderBy("run_date").collect()]
     finally:
         batches.unpersist()
-    return refused

@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.sinks.layout import cluster_by, write_tasks
 
@@ -33,6 +34,24 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table.
+
+    The commit marker of a finished write is checked first, which costs one file lookup;
+    folders written without one are opened, which lists all their files.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        pass
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
@@ -50,7 +69,7 @@ def land_documents(docs: DataFrame, path: str) -> None:
 def write_csv_by_run_date(rows: DataFrame, path: str, single_file: bool = True) -> None:
     """Write rows as CSV with a header, one folder per run_date, replacing only the run dates
     present. With ``single_file`` each run date is written by one task, so it gets exactly
-    one file."""
+    one file; otherwise ``rows`` are read twice and should be persisted."""
     data = rows.repartition(write_tasks(rows), "run_date") if single_file else cluster_by(rows, "run_date")
     _dynamic(data.write).options(**CSV_OPTIONS).partitionBy("run_date").csv(path)
 

@@ -1,9 +1,12 @@
-"""The rate history as Parquet files that no failed load can damage.
+"""The rate history as a catalog table, with a Parquet folder for each quote day.
 
-A load writes the rows of the days it replaces to a folder of its own, ``rows/load=<id>/date=<day>``.
-Only then one small file under ``loads`` names these days, and from then on readers take them from
-there. So a load shows as a whole or not at all, a table being read keeps its files, and days that
-a load does not replace are neither rewritten nor copied.
+Anything that reads Spark tables or Parquet folders reads it. A daily load overwrites just the days
+that it replaces. A rewrite of the whole table goes to a new folder first, and the table is pointed
+there once it is complete, so that it shows as a whole or not at all. Folders of earlier versions
+stay where they are.
+
+The table finds its days by listing its folder, not from a list of partitions in the catalog, so that
+moving it to another folder is a single change.
 """
 
 from __future__ import annotations
@@ -11,11 +14,11 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratelake.operators.history import accepted_batches, refused_runs
 from ratelake.operators.joins import KeyTable, join_null_safe
@@ -24,82 +27,78 @@ from ratelake.sinks.layout import cluster_by
 
 log = logging.getLogger(__name__)
 
-STORED_ROWS = T.StructType([*HISTORY.fields, T.StructField("load", T.StringType())])
-
-# One row per load and day it replaced; ``whole`` marks loads that replaced the entire table.
-LOADS = T.StructType(
-    [
-        T.StructField("number", T.LongType()),
-        T.StructField("load", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("whole", T.BooleanType()),
-    ]
-)
-
-
-def _loads(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LOADS).parquet(f"{path}/loads")
-
+_TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows in (date, base, currency, rate) order, as of this call."""
-    loads = _loads(spark, path)
-    start = loads.where("whole").agg(F.max("number")).first()[0]
-    latest = loads.where(F.col("number") >= start).groupBy("date").agg(F.max(F.struct("number", "load")).alias("last"))
-    current = latest.select(F.col("date").alias("day"), F.col("last.load").alias("current"))
-    rows = spark.read.schema(STORED_ROWS).parquet(f"{path}/rows")
-    held = rows.join(current, (F.col("load") == F.col("current")) & F.col("date").eqNullSafe(F.col("day")), "left_semi")
-    return held.select(*HISTORY_COLUMNS)
 
+def _quoted(name: str) -> str:
+    if not _TABLE_NAME.match(name):
+        raise ValueError(f"invalid table name: {name!r}")
+    return ".".join(f"`{part}`" for part in name.split("."))
 
-def table_exists_at(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table.
 
-    The commit marker of a finished write is checked first, which costs one file lookup;
-    folders written without one are opened, which lists all their files.
-    """
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        pass
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
-def history_exists(spark: SparkSession, path: str) -> bool:
-    """True when a load onto the table at ``path`` has been completed."""
-    return table_exists_at(spark, f"{path}/loads")
+def read_history(spark: SparkSession, name: str) -> DataFrame:
+    """The table's rows in (date, base, currency, rate) order."""
+    spark.catalog.refreshTable(_quoted(name))
+    return spark.table(_quoted(name)).select(*HISTORY_COLUMNS)
 
 
-def _write_load(rows: DataFrame, path: str, days: DataFrame, whole: bool, counts: KeyTable | None = None) -> None:
-    """Write the rows, then name the days that they replace."""
-    spark = rows.sparkSession
-    last = _loads(spark, path).agg(F.max("number")).first()[0] if history_exists(spark, path) else None
-    number, load = (last or 0) + 1, uuid.uuid4().hex
-    cluster_by(rows.select(*HISTORY_COLUMNS), "date", counts).write.partitionBy("date").parquet(f"{path}/rows/load={load}")
-    entries = days.select(F.lit(number).cast("long").alias("number"), F.lit(load).alias("load"), "date", F.lit(whole).alias("whole"))
-    # A single file, so that all days appear at once.
-    entries.coalesce(1).write.mode("append").parquet(f"{path}/loads")
+def history_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(_quoted(name))
 
 
-def write_days(rows: DataFrame, path: str, days: DataFrame, counts: KeyTable | None = None) -> None:
-    """Replace the given days of the table by ``rows``; a day without rows becomes empty."""
-    _write_load(rows, path, days.select("date"), False, counts)
+def history_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the table's days now."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}")
+    return details.where("col_name = 'Location'").first()["data_type"]
 
 
-def write_history(rows: DataFrame, path: str) -> None:
-    """Replace the whole table, or create it."""
+def write_history(rows: DataFrame, name: str, folder: str | None = None) -> None:
+    """Replace the whole table, or create it under ``folder`` (default: the warehouse). A write that
+    fails leaves the table as it was."""
+    spark, table = rows.sparkSession, _quoted(name)
+    exists = history_exists(spark, name)
+    if exists:
+        folder = history_location(spark, name).rpartition("/")[0]
+    elif folder is None:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+    version = f"{folder}/{uuid.uuid4().hex}"
     data = rows.select(*HISTORY_COLUMNS).persist()
     try:
-        # The null day is always named, so that an empty table has an entry too.
-        no_day = data.sparkSession.createDataFrame([(None,)], "date date")
-        _write_load(data, path, data.select("date").union(no_day).distinct(), True)
+        cluster_by(data, "date").write.partitionBy("date").parquet(version)
     finally:
         data.unpersist()
+    place = version.replace("\\", "\\\\").replace("'", "\\'")
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
+    else:
+        with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            spark.sql(f"CREATE TABLE {table} (date DATE, base STRING, currency STRING, rate FLOAT) USING parquet PARTITIONED BY (date) LOCATION '{place}'")
+
+
+def write_days(rows: DataFrame, name: str, days: DataFrame, counts: KeyTable | None = None) -> None:
+    """Replace the given days of the table by ``rows``, which hold no others; a day without rows
+    becomes empty. Days are replaced when all rows are written; if that last step is cut short, the
+    same load has to be run again."""
+    spark = rows.sparkSession
+    # Inserts bind by position, with the partition column last.
+    ordered = cluster_by(rows.select(*HISTORY_COLUMNS), "date", counts).select("base", "currency", "rate", "date")
+    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        ordered.write.insertInto(_quoted(name), overwrite=True)
+    held = counts.frame if counts else rows
+    emptied = [r[0] for r in days.select("date").distinct().join(held.select("date").distinct(), "date", "left_anti").collect()]
+    location = history_location(spark, name)
+    for day in emptied:
+        ordered.drop("date").limit(0).write.mode("overwrite").parquet(f"{location}/date={day}")
 
 
 def _latest_rows(batches: DataFrame) -> tuple[list, DataFrame, KeyTable]:
@@ -116,60 +115,16 @@ def _latest_rows(batches: DataFrame) -> tuple[list, DataFrame, KeyTable]:
     return refused, fresh, winners
 
 
-def load_history_batches(spark: SparkSession, path: str, batches: DataFrame, initial: DataFrame | None = None) -> list:
-    """Load conformed batches (rows with run_date) into the table at ``path``.
+def load_history_batches(spark: SparkSession, name: str, batches: DataFrame) -> list:
+    """Load conformed batches (rows with run_date) into the table, which is created if absent.
 
-    A missing table is created first, from ``initial`` if given (such as an export of another
-    history), else empty. Batches holding a null day are refused before any write and their run
-    dates returned. Each day held by an accepted batch is replaced by the rows of the latest
-    accepted batch holding it; the files of other days stay, so loading the same batches again
-    changes nothing.
+    Batches holding a null day are refused before any write and their run dates returned. Each day
+    held by an accepted batch is replaced by the rows of the latest accepted batch holding it; other
+    days are not touched, and loading the same batches again changes nothing.
     """
-    if not history_exists(spark, path):
-        write_history(initial if initial is not None else spark.createDataFrame([], HISTORY), path)
+    if not history_exists(spark, name):
+        write_history(spark.createDataFrame([], HISTORY), name)
     refused, fresh, winners = _latest_rows(batches)
     if winners.rows:
-        write_days(fresh, path, winners.frame, winners)
-    return refused
-
-
-_TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
-
-
-def _quoted(name: str) -> str:
-    if not _TABLE_NAME.match(name):
-        raise ValueError(f"invalid table name: {name!r}")
-    return ".".join(f"`{part}`" for part in name.split("."))
-
-
-def create_history_catalog_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the catalog table ``name`` (date, base, currency, rate) partitioned by date,
-    if absent; ``location`` places its files."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} (date DATE, base STRING, currency STRING, rate FLOAT) "
-        f"USING parquet PARTITIONED BY (date){where}"
-    )
-
-
-def load_history_catalog_table(spark: SparkSession, name: str, batches: DataFrame, location: str | None = None) -> list:
-    """:func:`load_history_batches` for a catalog table: creates it if absent and overwrites
-    only the partitions of the days the accepted batches hold.
-
-    ``insertInto`` ignores the writer's partition-overwrite option, so the session setting is
-    switched to dynamic for the insert and restored afterwards.
-    """
-    create_history_catalog_table(spark, name, location)
-    refused, fresh, winners = _latest_rows(batches)
-    if winners.rows == 0:
-        return refused
-    # Catalog inserts bind by position, with the partition column last.
-    ordered = cluster_by(fresh.select(*HISTORY_COLUMNS), "date", winners).select("base", "currency", "rate", "date")
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        ordered.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+        write_days(fresh, name, winners.frame, winners)
     return refused

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 
 from ratelake.functions.replies import with_parsed_reply
 from ratelake.operators.replies import parse_documents
+from ratelake.session import checkpoint_dir
 from ratelake.sinks.files import CSV_OPTIONS, CSV_READ_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -34,27 +36,28 @@ def read_landed_lines(
     return parse_documents(lines, "value", with_unusable).select("run_date", "date", "base", "rates")
 
 
-def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+def read_document_files(spark: SparkSession, path: str, folders: str = "run_date date") -> DataFrame:
     """Documents stored one per file under ``path``, each file read whole, in one scan.
 
-    Returns the file path, every partition column of the folder layout (such as
-    ``run_date=YYYY-MM-DD``) and ``value``, the file text.
+    ``folders`` declares the columns that the folder names hold (``run_date=YYYY-MM-DD``). Returns the
+    file path, these columns and ``value``, the file text.
     """
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.schema(f"value string, {folders}").text(path, wholetext=True)
     others = [c for c in files.columns if c != "value"]
     return files.select(F.col("_metadata.file_path").alias("file"), *others, "value")
 
 
-def scan_document_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def scan_document_files(spark: SparkSession, path: str, folders: str = "run_date date") -> tuple[DataFrame, DataFrame]:
     """(snapshot rows, rejects) from one-document-per-file storage.
 
     Snapshot rows carry the file, the partition columns, date, base and rates, parsed by the
     reply rules (numbers as written). ``rejects`` lists files whose text is not one usable
-    document, with the reason; they are counted, never fatal.
+    document, with the reason; they are counted, never fatal. Every file is read and parsed once.
     """
-    files = read_document_files(spark, path)
+    files = read_document_files(spark, path, folders)
     keep = [c for c in files.columns if c != "value"]
-    parsed = with_parsed_reply(files, "value", "doc")
+    checkpoint_dir(spark)
+    parsed = with_parsed_reply(files, "value", "doc").drop("value").checkpoint()
     good = parsed.where(F.col("doc.verdict").isNull()).select(
         *keep, F.col("doc.date").alias("date"), F.col("doc.base").alias("base"), F.col("doc.rates").alias("rates")
     )
@@ -62,32 +65,61 @@ def scan_document_files(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     return good, rejects
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the column names in their headers. This reads the files once more;
+    the driver gets one row per distinct header, with the names of its files."""
+    name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path).select(name.alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    first = lines.where("start = 0").groupBy("file").agg(F.first("value").alias("header"))
+    found = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    return {tuple(next(csv.reader(io.StringIO(r.header)))): r.files for r in found}
+
+
 def read_validated_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
     """Validated daily CSV files (folders run_date=...) with columns bound by header name.
 
-    ``header`` is the column order the files were written with; when not given it is read from
-    the first line of the files. The declared schema follows that order and, with
-    ``enforceSchema`` off, every file's header is checked against it: a file whose header lacks
-    a name, or orders the names differently, is refused instead of read by position.
+    Files may order their columns differently: those with the same header are read together, with a
+    declared schema in that order. With ``header``, the order that all files are known to have, the
+    headers are not looked up first. Either way every header is checked while reading: a file that
+    lacks one of the four names is refused instead of read by position.
     """
-    if header is None:
-        first = spark.read.text(path).limit(1).collect()
-        if not first:
-            raise ValueError(f"no validated CSV data under {path}")
-        header = next(csv.reader(io.StringIO(first[0][0])))
-    names = [c for c in header if c != "run_date"]
-    missing = sorted(set(VALIDATED_TYPES) - set(names))
-    if missing:
-        raise ValueError(f"validated CSV header lacks columns {missing}: {names}")
-    schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in names] + [T.StructField("run_date", T.DateType())]
-    )
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", False).schema(schema).csv(path)
-    ts_format = CSV_OPTIONS["timestampFormat"]
-    return raw.select(
-        "run_date",
-        F.try_to_timestamp("date", F.lit(ts_format)).alias("date"),
-        "base",
-        "currency",
-        F.col("rate").cast("double").alias("rate"),
-    )
+    groups = {tuple(header): [path]} if header else csv_headers(spark, path)
+    if not groups:
+        raise ValueError(f"no validated CSV data under {path}")
+    frames = []
+    for names, files in sorted(groups.items()):
+        names = [c for c in names if c != "run_date"]
+        missing = sorted(set(VALIDATED_TYPES) - set(names))
+        if missing:
+            raise ValueError(f"validated CSV header lacks columns {missing}: {names}")
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("run_date", T.DateType())])
+        reader = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", False).option("basePath", path)
+        frames.append(
+            reader.schema(schema).csv(files if len(groups) > 1 else path).select(
+                "run_date",
+                F.try_to_timestamp("date", F.lit(CSV_OPTIONS["timestampFormat"])).alias("date"),
+                "base",
+                "currency",
+                F.col("rate").cast("double").alias("rate"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
+# The date that ends a file's name, before its extension.
+DATED_NAME = r"(?<![0-9])([0-9]{4}-[0-9]{2}-[0-9]{2})\.[^.]*$"
+
+
+def read_flat_archive(spark: SparkSession, path: str, run_dates: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """Documents from one flat folder, each in a file whose name ends in its run date, such as
+    ``quotes_17_2025-06-12.json``.
+
+    Returns (run_date, file, value) per file, and the files without a valid date in their names. With
+    ``run_dates`` only files with these dates are opened.
+    """
+    reader = spark.read
+    if run_dates is not None:
+        reader = reader.option("pathGlobFilter", "*{" + ",".join(sorted({str(d) for d in run_dates})) + "}.*")
+    name = F.col("_metadata.file_name")
+    files = reader.text(path, wholetext=True).select(F.try_to_date(F.regexp_extract(name, DATED_NAME, 1), "yyyy-MM-dd").alias("run_date"), name.alias("file"), "value")
+    return files.where("run_date is not null"), files.where("run_date is null").select("file")

@@ -9,7 +9,10 @@ executor from an environment variable and never appears in a column or an error
 from __future__ import annotations
 
 import datetime as dt
+import html
+import json
 import os
+import re
 import sys
 import time
 import urllib.error
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratelake.functions.replies import BAD_RATES, assess_body
 from ratelake.functions.text import run_date_or_today
 
 # Ship this module's code with the tasks, so executors need not have the package installed.
@@ -41,8 +45,9 @@ REPLY_ROW = T.StructType(
     ]
 )
 
-# (url, timeout seconds) -> (status or None, body or None, error or None)
-Transport = Callable[[str, float], tuple]
+# (url, timeout seconds) -> (status or None, body or None, error or None); None instead of the three
+# when there is nothing more to ask, which ends the request.
+Transport = Callable[[str, float], tuple | None]
 
 
 def http_get(url: str, timeout: float) -> tuple:
@@ -65,9 +70,13 @@ def _with_key(url: str, key: str | None, param: str) -> str:
 
 
 def _scrub(text: str | None, key: str | None) -> str | None:
+    """The text without the key, as it is or as addresses, JSON and HTML write it."""
     if text is None or not key:
         return text
-    return text.replace(key, "***").replace(urllib.parse.quote(key), "***")
+    quote, quote_plus = urllib.parse.quote, urllib.parse.quote_plus
+    forms = {key, quote(key), quote(key, safe=""), quote_plus(key), json.dumps(key)[1:-1], html.escape(key)}
+    forms |= {form.replace("/", "\\/") for form in forms}
+    return re.sub("|".join(map(re.escape, sorted(forms, key=len, reverse=True))), "***", text, flags=re.IGNORECASE)
 
 
 def fetch_quotes(
@@ -80,15 +89,20 @@ def fetch_quotes(
     max_attempts: int = 1,
     backoff: float = 1.0,
     concurrency: int = 8,
+    transport_for: Callable[[tuple], Transport] | None = None,
+    until_accepted: bool = False,
 ) -> DataFrame:
     """Fetch every request (request_id, run_date, endpoint) and keep every attempt. An attempt's
     response_id follows from its request, run date and number.
 
-    ``transport`` replaces the HTTP client (for tests or another protocol). The API key comes
+    ``transport`` replaces the HTTP client (for tests or another protocol); ``transport_for`` makes
+    one for each request from its row, which then has all columns of ``requests``. The API key comes
     from ``key_provider``, called on the executor, or else from the executor's environment
     variable ``key_env``.
+
+    Up to ``max_attempts`` times, a request is tried again after 429, 5xx and network errors; with
+    ``until_accepted`` also after a reply that holds no document to land.
     """
-    get = transport or http_get
     env_name = key_env
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,8 +113,12 @@ def fetch_quotes(
         for batch in batches:
             out = []
             for req in batch.itertuples(index=False):
+                get = transport_for(req) if transport_for else transport or http_get
                 for attempt in range(1, max_attempts + 1):
-                    status, body, error = get(_with_key(req.endpoint, key, key_param), timeout)
+                    reply = get(_with_key(req.endpoint, key, key_param), timeout)
+                    if reply is None:
+                        break
+                    status, body, error = reply
                     out.append(
                         (
                             req.request_id,
@@ -114,6 +132,8 @@ def fetch_quotes(
                         )
                     )
                     retry = status is None or status == 429 or status >= 500
+                    if until_accepted:
+                        retry = status is None or not 200 <= status < 300 or assess_body(body)[0] not in (None, BAD_RATES)
                     if not retry or attempt == max_attempts:
                         break
                     time.sleep(backoff * attempt)
@@ -121,8 +141,7 @@ def fetch_quotes(
                 {"http_status": "Int32", "attempt": "int32"}
             )
 
-    spread = requests.select(
-        "request_id", run_date_or_today("run_date").alias("run_date"), "endpoint"
-    ).repartition(concurrency)
+    asked = requests.withColumn("run_date", run_date_or_today("run_date"))
+    spread = (asked if transport_for else asked.select("request_id", "run_date", "endpoint")).repartition(concurrency)
     replies = spread.mapInPandas(fetch, REPLY_ROW)
     return replies.select(F.xxhash64("request_id", "run_date", "attempt").alias("response_id"), "*")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratelake.functions.text import DEFAULT_SENTINELS, parse_quote_ts, parse_rate
 from ratelake.operators.clean import drop_missing_rates
 from ratelake.schemas import RAW_QUOTE, RAW_QUOTE_COLUMNS
-from ratelake.sinks.history_table import table_exists_at
+from ratelake.sinks.files import parquet_exists
 from ratelake.sinks.layout import cluster_by
 from ratelake.streaming.sources import read_stream, run_to_completion
 
@@ -38,7 +38,7 @@ def append_clean_batch(batch: DataFrame, zone: str, sentinels=DEFAULT_SENTINELS)
         if not run_dates:
             return
         fresh = kept
-        if table_exists_at(spark, zone):
+        if parquet_exists(spark, zone):
             seen = spark.read.parquet(zone).where(F.col("run_date").isin(run_dates)).select("run_date", "row_key")
             fresh = kept.join(seen, ["run_date", "row_key"], "left_anti")
         typed = fresh.withColumn("date", parse_quote_ts("date")).select(*ZONE_COLUMNS, "row_key").persist()

@@ -28,7 +28,8 @@ from ratelake.operators.history import conform
 from ratelake.operators.joins import KeyTable
 from ratelake.operators.snapshots import flatten_rates
 from ratelake.schemas import HISTORY_COLUMNS
-from ratelake.sinks.history_table import history_exists, read_history, table_exists_at, write_days, write_history
+from ratelake.sinks.files import parquet_exists
+from ratelake.sinks.history_table import history_exists, read_history, write_days, write_history
 from ratelake.sinks.layout import cluster_by
 from ratelake.streaming.sources import read_stream, run_to_completion
 
@@ -77,7 +78,7 @@ class HistoryFold:
 
     def _run_days(self, batch_id: int) -> DataFrame | None:
         """The index as the micro-batch before this one left it."""
-        if not table_exists_at(self.spark, self.index):
+        if not parquet_exists(self.spark, self.index):
             return None
         earlier = self.spark.read.schema(RUN_DAYS).parquet(self.index).where(F.col("batch") < batch_id)
         last = earlier.agg(F.max("batch")).first()[0]
@@ -93,7 +94,7 @@ class HistoryFold:
         flat = flatten_rates(docs, keep=("run_date", "date", "base")).persist()
         cluster_by(flat, "run_date").write.mode("append").partitionBy("run_date").parquet(self.staged)
         flat.unpersist()
-        if not table_exists_at(spark, self.staged):
+        if not parquet_exists(spark, self.staged):
             return
         staged = spark.read.parquet(self.staged)  # listed once for the rest of the fold
 
@@ -150,7 +151,7 @@ def incremental_snapshot_load(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Fold snapshot-document files under ``source`` into the history table at ``history``,
+    """Fold snapshot-document files under ``source`` into the catalog table ``history``,
     which starts as ``start`` when absent. Returns the table once the stream is drained."""
     fold = HistoryFold(spark, start, history, state)
     stream = read_stream(spark, source, SNAPSHOT_DOC, files_per_batch)

@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+import uuid
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ratelake-test-checkpoint-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ratelake-test-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -39,6 +41,12 @@ def scratch():
     return tempfile.mkdtemp(prefix="ratelake-test-")
 
 
+@pytest.fixture()
+def history():
+    """Name for a new history table."""
+    return f"history_{uuid.uuid4().hex}"
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def ansi(spark, request):
     before = spark.conf.get("spark.sql.ansi.enabled")

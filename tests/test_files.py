@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ratelake.operators import replies as reply_ops
 from ratelake.plans import jobs
 from ratelake.schemas import VALIDATED_QUOTE
-from ratelake.sinks.files import land_documents, write_daily_csv
-from ratelake.sources.files import read_landed_lines, read_validated_csv
+from ratelake.sinks.files import CSV_OPTIONS, land_documents, write_daily_csv
+from ratelake.sources.files import read_flat_archive, read_landed_lines, read_validated_csv, scan_document_files
 from tests.helpers import assert_same_rows
 
 D = dt.date
@@ -66,6 +66,52 @@ def test_csv_header_bound_by_name_and_refused_when_incomplete(spark, scratch):
         read_validated_csv(spark, bad)
 
 
+def test_files_with_different_headers_are_read_together(spark, scratch):
+    """Two files of one folder order their columns differently, and one of them holds a line break."""
+    path = f"{scratch}/mixed files"
+    df = spark.createDataFrame(ODD_ROWS + [(D(2025, 6, 14), None, "a\nb", "date,base", 1.0)], VALIDATED_QUOTE)
+    for columns, days in ((["rate", "currency", "date", "base"], "day(run_date) = 12"), (["date", "base", "currency", "rate"], "day(run_date) > 12")):
+        df.where(days).select(*columns, "run_date").write.options(**CSV_OPTIONS).mode("append").partitionBy("run_date").csv(path)
+    assert_same_rows(read_validated_csv(spark, path), df.collect())
+
+
+def test_flat_archive_import(spark, scratch):
+    """Files are made up for the test: dated, undated, impossible, repeated and unreadable ones."""
+    body = '{{"date": "2025-01-0{}",\n "base": "USD", "rates": {{"EUR": "{}", "JPY": "na"}}}}'
+    files = {
+        "quotes_1_2025-06-12.json": body.format(1, 1.5),
+        "quotes_2_2025-06-12.json": body.format(2, 2.5),
+        "quotes_3_2025-06-13.json": body.format(3, 3.5),
+        "quotes_4_2025-06-13.json": "{ not json",
+        "quotes_5_2025-02-30.json": body.format(5, 5.5),
+        "quotes_6.json": body.format(6, 6.5),
+        "quotes_7_12025-06-12.json": body.format(7, 7.5),
+    }
+    os.makedirs(f"{scratch}/archive")
+    for name, text in files.items():
+        with open(f"{scratch}/archive/{name}", "w") as out:
+            out.write(text)
+    args = (spark, f"{scratch}/archive", f"{scratch}/raw", f"{scratch}/validated")
+    expected = [(D(2025, 6, 12), TS(2025, 1, 1), "USD", "EUR", 1.5), (D(2025, 6, 12), TS(2025, 1, 2), "USD", "EUR", 2.5), (D(2025, 6, 13), TS(2025, 1, 3), "USD", "EUR", 3.5)]
+    for _ in range(2):
+        rows, left_out = jobs.import_flat_archive(*args)
+        assert_same_rows(rows, expected)
+        assert left_out == ["quotes_5_2025-02-30.json", "quotes_6.json", "quotes_7_12025-06-12.json"]
+        assert_same_rows(read_validated_csv(spark, f"{scratch}/validated"), expected)
+        assert read_landed_lines(spark, f"{scratch}/raw").count() == 3
+    files, _ = read_flat_archive(spark, f"{scratch}/archive", [D(2025, 6, 13), "2025-06-14"])
+    assert sorted(r.file for r in files.select("file").collect()) == ["quotes_3_2025-06-13.json", "quotes_4_2025-06-13.json"]
+
+
+def test_document_files_are_parsed_once(spark, scratch):
+    rows = [("2025-06-12", 7, '{"date": "d", "base": "b", "rates": {"X": 1.50}}'), ("2025-06-12", 8, "[]"), ("2025-06-13", 9, "")]
+    spark.createDataFrame(rows, "run_date string, response_id long, value string").write.partitionBy("run_date", "response_id").text(f"{scratch}/docs")
+    good, rejects = scan_document_files(spark, f"{scratch}/docs", "run_date date, response_id long")
+    assert_same_rows(good.select("run_date", "response_id", "base", F.to_json("rates")), [(D(2025, 6, 12), 7, "b", '{"X":"1.50"}')])
+    assert {r.response_id for r in rejects.collect()} <= {8, 9}
+    assert "ArrowEvalPython" not in good._jdf.queryExecution().toString()
+
+
 def test_landed_lines_round_trip(spark, data_dir, scratch):
     replies = spark.read.parquet(str(data_dir / "odd" / "quote_responses.parquet"))
     raw = f"{scratch}/raw"

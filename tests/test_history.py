@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelake.operators import history as hist
 from ratelake.schemas import HISTORY
-from ratelake.sinks.history_table import load_history_batches, read_history, write_history
+from ratelake.sinks.history_table import history_location, load_history_batches, read_history, write_days, write_history
 from ratelake.sinks.layout import cluster_by
 from tests.helpers import assert_same_rows, bag
 
@@ -125,23 +125,21 @@ def test_latest_run_groups(spark):
     )
 
 
-def test_parquet_table_load_matches_transform(spark, scratch):
+def test_parquet_table_load_matches_transform(spark, history):
     table, batches = frames(spark)
-    path = f"{scratch}/history"
-    write_history(table, path)
-    refused = load_history_batches(spark, path, batches)
+    write_history(table, history)
+    refused = load_history_batches(spark, history, batches)
     assert refused == [D(2025, 6, 15)]
     expected = replay(TABLE, BATCHES)
-    assert_same_rows(read_history(spark, path), expected)
-    load_history_batches(spark, path, batches)  # a second identical load changes nothing
-    assert_same_rows(read_history(spark, path), expected)
+    assert_same_rows(read_history(spark, history), expected)
+    load_history_batches(spark, history, batches)  # a second identical load changes nothing
+    assert_same_rows(read_history(spark, history), expected)
 
 
-def test_missing_table_is_created(spark, scratch):
+def test_missing_table_is_created(spark, history):
     _, batches = frames(spark)
-    path = f"{scratch}/new-history"
-    load_history_batches(spark, path, batches.where(F.col("run_date") == D(2025, 6, 12)))
-    assert_same_rows(read_history(spark, path), [(D(2025, 6, 12), "USD", "THB", 5.0)])
+    load_history_batches(spark, history, batches.where(F.col("run_date") == D(2025, 6, 12)))
+    assert_same_rows(read_history(spark, history), [(D(2025, 6, 12), "USD", "THB", 5.0)])
 
 
 def test_refused_single_batch(spark):
@@ -171,61 +169,54 @@ def test_preview_order(spark):
     assert got[2][4] is None and got[3][4] == 2.0 and got[3][0] == D(2025, 1, 1)
 
 
-def test_catalog_table_load(spark, scratch):
-    from ratelake.sinks.history_table import load_history_catalog_table
-
-    table, batches = frames(spark)
-    name = "ratelake_test_history"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    try:
-        load_history_catalog_table(spark, name, spark.createDataFrame([], BATCH_SCHEMA), location=f"{scratch}/catalog")
-        table.select("base", "currency", "rate", "date").write.insertInto(name)
-        refused = load_history_catalog_table(spark, name, batches)
-        assert refused == [D(2025, 6, 15)]
-        assert_same_rows(spark.table(name).select("date", "base", "currency", "rate"), replay(TABLE, BATCHES))
-        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def test_new_table_from_initial_rows_equals_load(spark, scratch):
+def test_any_reader_sees_the_table(spark, history, scratch):
+    """After every load and rewrite, the catalog and a plain read of the folder agree."""
     table, batches = frames(spark)
-    path = f"{scratch}/fresh"
-    refused = load_history_batches(spark, path, batches, initial=table)
-    assert refused == [D(2025, 6, 15)]
-    assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
-    load_history_batches(spark, path, batches, initial=table)  # existing table: a normal load
-    assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
+    write_history(table, history, f"{scratch}/it's here")
+    for step in (lambda: load_history_batches(spark, history, batches), lambda: write_history(read_history(spark, history), history)):
+        step()
+        expected = replay(TABLE, BATCHES)
+        assert_same_rows(spark.table(history).select("date", "base", "currency", "rate"), expected)
+        assert_same_rows(spark.read.parquet(history_location(spark, history)).select("date", "base", "currency", "rate"), expected)
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_days_can_become_empty(spark, history):
+    table, _ = frames(spark)
+    write_history(table, history)
+    days = table.where("date is not null").select("date").distinct()
+    write_days(table.where("false"), history, days)
+    assert_same_rows(read_history(spark, history), [r for r in TABLE if r[0] is None])
 
 
-def data_files(path):
-    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rows/**/*.parquet", recursive=True)}
+def data_files(spark, history):
+    folder = history_location(spark, history).removeprefix("file:")
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
 
 
-def test_load_writes_only_the_days_it_replaces(spark, scratch):
+def test_load_writes_only_the_days_it_replaces(spark, history):
     table, batches = frames(spark)
-    path = f"{scratch}/history"
-    write_history(table, path)
-    before = data_files(path)
-    load_history_batches(spark, path, batches)
-    after = data_files(path)
-    assert before.items() <= after.items()
+    write_history(table, history)
+    before = data_files(spark, history)
+    load_history_batches(spark, history, batches)
+    after = data_files(spark, history)
     written = {os.path.basename(os.path.dirname(f)) for f in after.keys() - before.keys()}
+    kept = {f: t for f, t in before.items() if os.path.basename(os.path.dirname(f)) not in written}
+    assert kept.items() <= after.items()
     assert written == {f"date={r[0]}" for r in hist.accepted_batches(batches).select("date").distinct().collect()}
 
 
-def test_failed_write_leaves_the_table_as_it_was(spark, scratch):
+def test_failed_write_leaves_the_table_as_it_was(spark, history):
     table, batches = frames(spark)
-    path = f"{scratch}/history"
-    write_history(table, path)
+    write_history(table, history)
     failing = F.when(F.col("currency").isNotNull(), F.raise_error(F.lit("stopped"))).otherwise(F.col("rate"))
     with pytest.raises(Exception, match="stopped"):
-        load_history_batches(spark, path, batches.withColumn("rate", failing.cast("float")))
+        load_history_batches(spark, history, batches.withColumn("rate", failing.cast("float")))
     with pytest.raises(Exception, match="stopped"):
-        write_history(table.withColumn("rate", failing.cast("float")), path)
-    assert_same_rows(read_history(spark, path), TABLE)
-    load_history_batches(spark, path, batches)
-    assert_same_rows(read_history(spark, path), replay(TABLE, BATCHES))
+        write_history(table.withColumn("rate", failing.cast("float")), history)
+    assert_same_rows(read_history(spark, history), TABLE)
+    load_history_batches(spark, history, batches)
+    assert_same_rows(read_history(spark, history), replay(TABLE, BATCHES))
 
 
 def test_rows_without_a_day_are_split_over_tasks(spark):

@@ -1,5 +1,7 @@
 """Composite jobs against the operators they are made of."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from ratelake.operators import history as hist
@@ -16,20 +18,20 @@ def odd(spark, data_dir, name):
     return spark.read.parquet(str(data_dir / "odd" / f"{name}.parquet"))
 
 
-def test_rebuild_equals_loading_onto_empty_table(spark, data_dir, scratch):
+def test_rebuild_equals_loading_onto_empty_table(spark, data_dir, history):
     docs = odd(spark, data_dir, "snapshot_docs")
-    refused = jobs.rebuild_history(spark, docs, f"{scratch}/history")
+    refused = jobs.rebuild_history(spark, docs, history)
     batches = hist.conform(jobs.validate_snapshots(docs))
     empty = spark.createDataFrame([], HISTORY)
-    assert_same_rows(read_history(spark, f"{scratch}/history"), hist.load_batches(empty, batches).collect())
+    assert_same_rows(read_history(spark, history), hist.load_batches(empty, batches).collect())
     assert refused == [r[0] for r in hist.refused_runs(batches).orderBy("run_date").collect()]
 
 
-def test_daily_run_equals_set_based_load(spark, data_dir, scratch):
+def test_daily_run_equals_set_based_load(spark, data_dir, scratch, history):
     replies = odd(spark, data_dir, "quote_responses")
     start = odd(spark, data_dir, "rate_history")
-    write_history(start, f"{scratch}/history")
-    paths = dict(raw_path=f"{scratch}/raw", validated_path=f"{scratch}/validated", history_path=f"{scratch}/history")
+    write_history(start, history)
+    paths = dict(raw_path=f"{scratch}/raw", validated_path=f"{scratch}/validated", history=history)
     got = jobs.daily_run(spark, replies, **paths).collect()
     snapshots = reply_ops.parse_snapshot_bodies(replies).drop("response_id")
     expected = hist.load_batches(start, hist.conform(jobs.validate_snapshots(snapshots))).collect()
@@ -38,10 +40,10 @@ def test_daily_run_equals_set_based_load(spark, data_dir, scratch):
     assert bag(jobs.daily_run(spark, replies, **paths).collect()) == bag(expected)
 
 
-def test_publish_loads_both_targets_alike(spark, data_dir, scratch):
+def test_publish_loads_both_targets_alike(spark, data_dir, history):
     validated = odd(spark, data_dir, "validated_quotes")
     start = odd(spark, data_dir, "rate_history")
-    targets = [f"{scratch}/t1", f"{scratch}/t2"]
+    targets = [f"{history}_1", f"{history}_2"]
     for t in targets:
         write_history(start, t)
     jobs.publish(spark, validated, targets)
@@ -50,9 +52,27 @@ def test_publish_loads_both_targets_alike(spark, data_dir, scratch):
         assert_same_rows(read_history(spark, t), expected)
 
 
+def test_quarantine_splits_all_rows(spark, data_dir, scratch):
+    """Suspect and remaining rows together are the validated quotes."""
+    validated = odd(spark, data_dir, "validated_quotes")
+    suspects, ready = jobs.quarantine_quotes(validated, odd(spark, data_dir, "rate_history"), f"{scratch}/judged")
+    assert suspects.count() and ready.count()
+    columns = ["run_date", "date", "base", "currency", "rate"]
+    assert_same_rows(ready.unionByName(suspects.select(*columns)), validated.select(*columns).collect())
+
+
+def test_export_clears_run_dates_without_rates(spark, scratch):
+    schema = "run_date date, date string, base string, rates map<string,string>"
+    day = dt.date(2025, 6, 12)
+    jobs.export_uncleaned(spark.createDataFrame([(day, "d", "USD", {"EUR": "1"})], schema), scratch + "/out")
+    jobs.export_uncleaned(spark.createDataFrame([(day, "d", "USD", {})], schema), scratch + "/out")
+    assert spark.read.options(**CSV_READ_OPTIONS).schema("date string, base string, currency string, rate string, run_date date").csv(scratch + "/out").isEmpty()
+
+
 def test_export_uncleaned_round_trip(spark, data_dir, scratch):
     docs = odd(spark, data_dir, "snapshot_docs")
-    rows = jobs.export_uncleaned(docs, f"{scratch}/export")
+    jobs.export_uncleaned(docs, f"{scratch}/export")
+    rows = jobs.snapshot_quotes(docs).select("run_date", "date", "base", "currency", "rate")
     back = (
         spark.read.schema("date string, base string, currency string, rate string, run_date date")
         .options(**CSV_READ_OPTIONS)

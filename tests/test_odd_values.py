@@ -45,19 +45,19 @@ def test_csv_keeps_line_breaks(spark, scratch):
     assert {r.currency for r in read_validated_csv(spark, scratch + "/csv", ["date", "base", "currency", "rate"]).collect()} == {"A\nB", 'C,"D"'}
 
 
-def test_every_refused_run_date_is_logged(spark, scratch, caplog):
+def test_every_refused_run_date_is_logged(spark, scratch, caplog, history):
     rows = spark.range(30).select(
         F.expr("date_add(date'2025-01-01', cast(id as int))").alias("run_date"), F.lit(None).cast("timestamp").alias("date"),
         F.lit("USD").alias("base"), F.lit("EUR").alias("currency"), F.lit(1.0).alias("rate"),
     )
-    refused = jobs.validated_to_history(spark, rows, scratch + "/history")
+    refused = jobs.validated_to_history(spark, rows, history)
     assert len(refused) == 30
     assert all(repr(d) in caplog.text for d in refused)
 
 
-def test_daily_run_reads_its_own_run_dates_and_reports_empty_documents(spark, scratch, caplog):
+def test_daily_run_reads_its_own_run_dates_and_reports_empty_documents(spark, scratch, caplog, history):
     bodies = [json.dumps({"date": "2025-01-01", "base": "USD", "rates": r}) for r in ({"EUR": "1.5"}, {})]
-    table = jobs.daily_run(spark, replies(spark, bodies), scratch + "/raw", scratch + "/csv", scratch + "/history")
+    table = jobs.daily_run(spark, replies(spark, bodies), scratch + "/raw", scratch + "/csv", history)
     assert [(r.currency, r.rate) for r in table.collect()] == [("EUR", 1.5)]
     assert "1 documents failed the structure gate" in caplog.text
     day = table.sparkSession.sql("select date'2025-01-02'").first()[0]

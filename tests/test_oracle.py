@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from ratelake.operators import clean, history, reports, snapshots
+from ratelake.operators import clean, history, rates, reports, snapshots
 from ratelake.plans import catalog
 from ratelake.sources.tables import FEED_TABLES
 from tests.helpers import bag
@@ -31,8 +31,17 @@ CASES = {
     "rate_as_of": reports.RATE_AS_OF_SQL,
     "latest_rates": reports.LATEST_RATES_SQL,
     "rerun_dates": reports.RERUN_DATES_SQL,
+    "history_load_changes": history.LOAD_CHANGES_SQL,
+    "refused_run_dates": reports.REFUSED_RUN_DATES_SQL,
+    "rate_history_summary": reports.RATE_HISTORY_SUMMARY_SQL,
+    "cross_rate_check": rates.CROSS_RATE_CHECK_SQL,
+    "monthly_rates": rates.MONTHLY_RATES_SQL,
+    "quarantine_suspect_quotes": rates.SUSPECT_QUOTES_SQL,
 }
 
+# Averages depend on the order of their terms in the last digits.
+AVERAGES = {"average_rate", "typical_rate"}
+
 
 def duck(folder):
     con = duckdb.connect()
@@ -42,6 +51,15 @@ def duck(folder):
     return con
 
 
+def comparable(rows, columns):
+    """Averages to 12 digits, and instants without their zone, which is UTC on both sides."""
+
+    def one(column, value):
+        if column in AVERAGES and value is not None:
+            return float(f"{value:.12g}")
+        return value.replace(tzinfo=None) if getattr(value, "tzinfo", None) else value
+
+    return [tuple(map(one, columns, r)) for r in rows]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -54,4 +72,4 @@ def test_query_matches_sql(spark, data_dir, scale, name):
     want = [tuple(v if not isinstance(v, dict) else tuple(sorted(v.items())) for v in r) for r in cur.fetchall()]
     cols = [d[0] for d in cur.description]
     assert cols == df.columns
-    assert bag(got) == bag(want), (len(got), len(want))
+    assert bag(comparable(got, cols)) == bag(comparable(want, cols)), (len(got), len(want))

@@ -50,14 +50,14 @@ def test_stream_land_equals_batch(spark, data_dir, scratch):
     assert_same_rows(stream_land_responses(spark, source, zone, cp, files_per_batch=1), expected)
 
 
-def test_incremental_load_equals_batch(spark, data_dir, scratch):
+def test_incremental_load_equals_batch(spark, data_dir, scratch, history):
     folder = data_dir / "odd"
     docs = spark.read.parquet(str(folder / "snapshot_docs.parquet"))
     start = spark.read.parquet(str(folder / "rate_history.parquet"))
     source = f"{scratch}/source"
     # Documents of one run date are spread over several files and micro-batches.
     split_table(docs, source, 4, "doc_id")
-    history, state, cp = f"{scratch}/history", f"{scratch}/state", f"{scratch}/cp"
+    state, cp = f"{scratch}/state", f"{scratch}/cp"
     got = incremental_snapshot_load(spark, source, start, history, state, cp, files_per_batch=1)
     expected = hist.load_batches(start, hist.conform(jobs.validate_snapshots(docs))).collect()
     assert_same_rows(got, expected)
@@ -65,7 +65,7 @@ def test_incremental_load_equals_batch(spark, data_dir, scratch):
     assert_same_rows(again, expected)
 
 
-def test_incremental_load_handles_late_and_refusing_documents(spark, scratch):
+def test_incremental_load_handles_late_and_refusing_documents(spark, scratch, history):
     """Documents are made up for the test and arrive one per micro-batch, out of order."""
     import datetime as dt
     import time
@@ -87,7 +87,7 @@ def test_incremental_load_handles_late_and_refusing_documents(spark, scratch):
     for doc in docs:
         spark.createDataFrame([doc], SNAPSHOT_DOC).coalesce(1).write.mode("append").parquet(source)
         time.sleep(1.1)  # distinct modification times keep the arrival order
-    history, state, cp = f"{scratch}/history", f"{scratch}/state", f"{scratch}/cp"
+    state, cp = f"{scratch}/state", f"{scratch}/cp"
     got = incremental_snapshot_load(spark, source, start, history, state, cp, files_per_batch=1)
     all_docs = spark.createDataFrame(docs, SNAPSHOT_DOC)
     expected = hist.load_batches(start, hist.conform(jobs.validate_snapshots(all_docs))).collect()
@@ -99,14 +99,14 @@ def test_incremental_load_handles_late_and_refusing_documents(spark, scratch):
 
 
 @pytest.mark.parametrize("name", ["clean_quotes", "write_days"])
-def test_incremental_load_resumes_after_a_stop(spark, data_dir, scratch, monkeypatch, name):
+def test_incremental_load_resumes_after_a_stop(spark, data_dir, scratch, monkeypatch, history, name):
     """The second micro-batch stops once its documents are staged, or just before its load."""
     folder = data_dir / "odd"
     docs = spark.read.parquet(str(folder / "snapshot_docs.parquet"))
     start = spark.read.parquet(str(folder / "rate_history.parquet"))
     source = f"{scratch}/source"
     split_table(docs, source, 3, "doc_id")
-    args = (spark, source, start, f"{scratch}/history", f"{scratch}/state", f"{scratch}/cp")
+    args = (spark, source, start, history, f"{scratch}/state", f"{scratch}/cp")
     real, calls = getattr(history_stream, name), []
 
     def stopping(*a, **k):
