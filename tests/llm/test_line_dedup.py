@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ratelake.llm import line_dedup
 from ratelake.llm.cuckoo import CuckooFilter
 from ratelake.llm.line_dedup import LineIndex
 
@@ -66,6 +67,33 @@ def test_insertions_and_deletions(spark, table):
     assert rows(index.deduplicate(table)) == expected(DOCS)
 
 
+def test_growing_batches_and_reopening(spark, scratch, monkeypatch):
+    """Each batch repeats lines of those before it, and outgrows the filters made so far."""
+    monkeypatch.setattr(line_dedup, "SHARDS", 2)
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 300)
+    docs, start = [], 0
+    for n in (40, 1500, 300):
+        docs += [(i, f"repeated line {i % (n // 2 + 1)}\nline number {i}\nrepeated line {i // 2}") for i in range(start, start + n)]
+        batch = spark.createDataFrame(docs[start:], "doc_id long, text string")
+        start += n
+        index = LineIndex(spark, scratch).insert(batch)
+        assert rows(index.deduplicate(spark.createDataFrame(docs, batch.schema))) == expected(docs)
+    assert index.shards > 2
+    index = LineIndex(spark, scratch).delete(spark.range(0, 900).toDF("doc_id"))
+    rest = spark.createDataFrame(docs[900:], batch.schema)
+    assert rows(LineIndex(spark, scratch).deduplicate(rest)) == expected(docs[900:])
+
+
+def test_unfinished_insertion_is_not_read(spark, scratch, table, monkeypatch):
+    index = LineIndex(spark, scratch).insert(table.where("doc_id < 5"))
+    monkeypatch.setattr(LineIndex, "_finish", lambda self: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        index.insert(table.where("doc_id >= 5 or doc_id is null"))
+    monkeypatch.undo()
+    index.insert(table.where("doc_id >= 5 or doc_id is null"))
+    assert rows(index.deduplicate(table)) == expected(DOCS)
+
+
 def test_empty_table(spark, table):
     assert LineIndex(spark).insert(table.limit(0)).deduplicate(table.limit(0)).count() == 0
 
