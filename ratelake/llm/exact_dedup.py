@@ -1,7 +1,8 @@
 """Exact deduplication by sorting content.
 
 Texts are compared without white space. Sampled splitters deal the normalised texts out by range,
-an external sort puts equal ones next to each other, and neighbours are compared in full. A text
+an external sort puts equal ones next to each other, and neighbours are compared in full. Splitters
+hold the beginning of a text and a hash of it all, so that no whole text leaves the executors. A text
 that makes up a noticeable share of all rows is dealt over many cells, each sorted on its own;
 the few results of its cells are then merged. Everything runs as DataFrame operations.
 """
@@ -19,6 +20,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 HOT_SHARE = 5_000
 TRACKED_TEXTS = 20_000
 CELLS = 4096
+# Characters of a text's beginning in the splitters.
+START_CHARS = 24
 
 
 def frequent_texts(keyed: DataFrame) -> list[int]:
@@ -45,8 +48,10 @@ def keep_one_per_text(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     hot = F.xxhash64("__text").isin(frequent_texts(keyed))
     cell = F.pmod(F.xxhash64("__id"), F.when(hot, F.lit(CELLS)).otherwise(F.lit(1)))
-    sorted_cells = keyed.withColumn("__cell", cell).repartitionByRange("__text", "__cell")
-    neighbours = Window.partitionBy("__text", "__cell")
+    start = F.left("__text", F.lit(START_CHARS))
+    dealt = keyed.select("*", start.alias("__start"), F.xxhash64("__text").alias("__hash"), cell.alias("__cell"))
+    sorted_cells = dealt.repartitionByRange("__start", "__hash", "__cell")
+    neighbours = Window.partitionBy("__start", "__hash", "__cell", "__text")
     compared = sorted_cells.select(
         "__id",
         "__cell",
