@@ -13,12 +13,14 @@ def test_automaton_accepts_exactly_the_substrings():
     chance = random.Random(1)
     for _ in range(30):
         text = [chance.randrange(3) for _ in range(25)]
-        table = language_id.suffix_automaton(text, 3)
+        # Some letters lie in the table, the others in the sorted list.
+        text = [c * 60 for c in text]
+        automaton = language_id.SuffixAutomaton(text)
         parts = {tuple(text[i:j]) for i in range(26) for j in range(i, 26)}
         for _ in range(200):
-            word, state = [chance.randrange(3) for _ in range(chance.randrange(1, 7))], 0
+            word, state = [60 * chance.randrange(3) for _ in range(chance.randrange(1, 7))], 0
             for c in word:
-                state = table[state, c] if state >= 0 else -1
+                state = automaton.step(np.array([state]), np.array([c]))[0] if state >= 0 else -1
             assert (state >= 0) == (tuple(word) in parts)
 
 
@@ -58,3 +60,26 @@ def test_held_out_accuracy_and_odd_texts(spark, odd_docs):
 def test_no_labels(spark, odd_docs):
     model = spark.sparkContext.broadcast(language_id.learn(odd_docs.withColumn("lang", F.lit(None).cast("string"))))
     assert {r.f.lang for r in odd_docs.select(language_id.identify(model, F.col("text")).alias("f")).collect()} == {"und"}
+
+
+def test_large_scripts_are_told_apart():
+    """Made up: two languages of 900 letters each, all of them in one script."""
+    letters = [chr(0x4E00 + i) for i in range(1800)]
+    chance = random.Random(2)
+    write = lambda some: "".join(chance.choices(some, k=4000))
+    model = language_id.LanguageModel({"a": write(letters[:900]), "b": write(letters[900:])})
+    assert model.predict([write(letters[:900]), write(letters[900:])])[0] == ["a", "b"]
+
+
+def test_signs_are_no_letters():
+    model = language_id.LanguageModel({"a": "some text"})
+    assert model.predict(["½ ²", "12 !", "ª"])[0] == ["und", "und", "a"]
+    # With a single language, the other texts of a batch do not matter.
+    assert model.predict(["some tex"])[1][0] == model.predict(["some tex", "zzz " * 100])[1][0] > 0.5
+
+
+def test_references_come_from_the_whole_text(spark):
+    """Made up: a text whose beginning is in the other language, and copies that would fill all places."""
+    rows = [(i, "der " * 300 + "water house " * 200, "en") for i in range(80)] + [(100, "with from have " * 300, "en"), (101, "und das haus " * 100, "de")]
+    model = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict(["water house", "with from have", "das haus"])[0] == ["en", "en", "de"]
