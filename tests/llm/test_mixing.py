@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ratelake.llm import byte_bpe, mixing
+from ratelake.llm.tables import stored
 from tests.llm.conftest import ODD_TEXTS, RANKS
 from tests.llm.test_language_id import made_up
 
@@ -29,7 +30,7 @@ def sums(frame):
 
 def test_targets_are_met(mixed_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
-    profiles = mixing.profile(mixed_docs, model, bpe).localCheckpoint()
+    profiles = stored(mixing.profile(mixed_docs, model, bpe))
     for targets in ({"en": 1, "de": 1}, {"en": 1, "de": 4}, {"en": 99, "de": 1}):
         mix = mixing.solve(profiles, model, targets)
         got, rows = sums(mixing.apply_mix(profiles, mix))
@@ -42,14 +43,14 @@ def test_targets_are_met(mixed_docs, bpe):
 
 def test_tokens_are_those_of_the_tokenizer(spark, mixed_docs, odd_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
-    profiles = mixing.profile(odd_docs, model, bpe).localCheckpoint()
+    profiles = stored(mixing.profile(odd_docs, model, bpe))
     rows = mixing.apply_mix(profiles, mixing.solve(profiles, model, {"en": 1})).select("text", "mix.tokens").collect()
     assert [r.tokens for r in rows] == [len(bpe.value.encode(r.text or "")) for r in rows]
 
 
 def test_nothing_shrinks_with_least_one(mixed_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
-    profiles = mixing.profile(mixed_docs, model, bpe).localCheckpoint()
+    profiles = stored(mixing.profile(mixed_docs, model, bpe))
     got, rows = sums(mixing.apply_mix(profiles, mixing.solve(profiles, model, {"en": 1, "de": 1}, least=1.0)))
     assert min(r.copies for r in rows) >= 1
     assert got["de"] == pytest.approx(got["en"], rel=0.02)
@@ -62,7 +63,7 @@ def test_scarce_domains_reach_their_target(spark, bpe, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = mixing.learn_domains(docs, docs, "lang")
     assert model.domains == ["de", "en"]
-    profiles = mixing.profile(docs, model, bpe).localCheckpoint()
+    profiles = stored(mixing.profile(docs, model, bpe))
     mix = mixing.solve(profiles, model, {"en": 1, "de": 1})
     got, _ = sums(mixing.apply_mix(profiles, mix))
     assert got["de"] == pytest.approx(got["en"], rel=0.01) and not mix.missed
@@ -72,10 +73,30 @@ def test_scarce_domains_reach_their_target(spark, bpe, monkeypatch):
 
 def test_odd_and_empty(spark, mixed_docs, odd_docs, bpe):
     model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
-    odd_docs = mixing.profile(odd_docs, model, bpe).localCheckpoint()
+    odd_docs = stored(mixing.profile(odd_docs, model, bpe))
     rows = mixing.apply_mix(odd_docs, mixing.solve(odd_docs, model, {"en": 1})).collect()
     assert len(rows) == len(ODD_TEXTS)
     assert all(np.isclose(sum(r.mix.shares.values()), 1) for r in rows)
     assert mixing.apply_mix(odd_docs.limit(0), mixing.solve(odd_docs.limit(0), model, {"en": 1})).count() == 0
     with pytest.raises(ValueError):
         mixing.solve(odd_docs, model, {"xx": 1})
+    nothing = mixing.learn_domains(mixed_docs.limit(0), mixed_docs.limit(0), "lang")
+    unlabelled = stored(mixing.profile(mixed_docs, nothing, bpe))
+    assert {r.mix.rate for r in mixing.apply_mix(unlabelled, mixing.solve(unlabelled, nothing, {})).collect()} == {1.0}
+
+
+def test_rates_equal_the_nearest_solution(mixed_docs, bpe):
+    """Within the bounds, the rates are those nearest to 1 that meet the targets: no shift between
+    documents that keeps both totals brings them nearer."""
+    model = mixing.learn_domains(mixed_docs, mixed_docs, "lang")
+    profiles = stored(mixing.profile(mixed_docs, model, bpe))
+    mix = mixing.solve(profiles, model, {"en": 1, "de": 1})
+    _, rows = sums(mixing.apply_mix(profiles, mix))
+    tokens = np.array([r.tokens for r in rows], float)
+    shares = np.array([[r.shares[d] for d in mix.domains] for r in rows])
+    rates = np.array([r.rate for r in rows])
+    assert ((rates > 0) & (rates < 8)).all()
+    # Plain least squares over all documents at once.
+    a = (shares * tokens[:, None]).T / np.sqrt(tokens)
+    exact = 1 + np.linalg.lstsq(a, tokens.sum() / 2 - (shares * tokens[:, None]).sum(axis=0), rcond=None)[0] / np.sqrt(tokens)
+    assert rates == pytest.approx(exact, abs=1e-3)
