@@ -1,6 +1,6 @@
 """Byte-level BPE: text to token ids and back.
 
-A long text is encoded as a tree. Its two halves are encoded on their own, and where they meet a
+A text is encoded as a tree. Its two halves are encoded on their own, and where they meet a
 window around the cut is encoded again. The window grows to both sides until it ends where a
 non-space character is followed by a space or line break. The split pattern never matches across
 such a place, so no token outside the window depends on what lies inside it, and the joined ids
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-LEAF_CHARS = 16_384
+# Longer texts are encoded as a tree.
+LEAF_CHARS = 512
 WINDOW_CHARS = 64
 
 _STABLE = re.compile(r"(?<=\S)[ \n]")

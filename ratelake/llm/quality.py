@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from ratelake.llm.sampling import binary, labelled_sample
 
 PASSAGE_BYTES = 1024
-# Labelled documents that the network is fitted on, and the passages kept of each of them.
+# Labelled documents that the network is fitted on, with all their passages.
 TRAINING_DOCS = 4_000
-TRAINING_PASSAGES = 16
 HIDDEN = 16
 EPOCHS = 60
 
@@ -126,11 +125,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts.cast(pa.binary()).to_pylist():
-            x = encode_passages(t or b"")
-            rows.append(x[np.linspace(0, len(x) - 1, min(len(x), TRAINING_PASSAGES)).astype(int)].tobytes())
-        return pa.array(rows, pa.binary())
+        return pa.array([encode_passages(t or b"").tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
     sample = labelled_sample(docs, binary(labels, label_column), id_column, text_column, label_column, TRAINING_DOCS)
     found = sample.select("label", features("text").alias("x")).collect()

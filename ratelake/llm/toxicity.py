@@ -193,7 +193,7 @@ class ToxicityModel:
             plain = " " + _BREAK.sub(" ", self.restorer.restore(text)) + " "
             found = {sign: weight for _, (sign, weight) in self._automaton.iter(plain)}
         # The strongest sign counts in full, the others add less and less.
-        total = sum(w / 2**i for i, w in enumerate(sorted(found.values(), reverse=True)[:8])) or NO_SIGN
+        total = sum(w / 2**i for i, w in enumerate(sorted(found.values(), reverse=True))) or NO_SIGN
         return 1 / (1 + math.exp(-(self.prior + total)))
 
     def __getstate__(self) -> dict:
