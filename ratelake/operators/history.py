@@ -124,6 +124,26 @@ def load_changes(table: DataFrame, batches: DataFrame) -> DataFrame:
     return counted.where("rows_before <> rows_after")
 
 
+def compare_days(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The days on which two history tables differ: date, missing_rows (how many rows the second one
+    lacks) and surplus_rows (how many it has too many). Repeats count; rows without a day form one group.
+
+    Equal rows of both sides are added up first, so that a busy day is compared by many tasks.
+    """
+    sides = first.select(*HISTORY_COLUMNS, F.lit(1).alias("n")).unionByName(second.select(*HISTORY_COLUMNS, F.lit(-1).alias("n")))
+    off = sides.groupBy(*HISTORY_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0")
+    missing, surplus = F.greatest(F.col("n"), F.lit(0)), F.greatest(-F.col("n"), F.lit(0))
+    return off.groupBy("date").agg(F.sum(missing).alias("missing_rows"), F.sum(surplus).alias("surplus_rows"))
+
+
+def missing_quotes(table: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows of conformed batches for each day and base that the table has no row of, taken from the
+    latest run holding them. Rows without a day are left out; a null base is a base of its own."""
+    latest = latest_run(batches.where(F.col("date").isNotNull()), DAY_AND_BASE_KEYS)
+    held = table.where(F.col("date").isNotNull()).select(*DAY_AND_BASE_KEYS).distinct()
+    return join_null_safe(latest, bounded_broadcast(held), DAY_AND_BASE_KEYS, "left_anti").select(*HISTORY_COLUMNS)
+
+
 def replay_in_order(table: DataFrame, batches: DataFrame) -> DataFrame:
     """The daily loads replayed one run date after another, stated as one query.
 

@@ -77,6 +77,16 @@ def monthly_rates(history: DataFrame) -> DataFrame:
     )
 
 
+def rates_in(history: DataFrame, home: str) -> DataFrame:
+    """The history restated in a home currency: per date and currency its ``rate``, in units per unit of
+    ``home``, and ``routes``, the number of bases that quoted both that day. Each base gives one rate, its
+    rate of the currency divided by that of the home currency; their median counts."""
+    daily = daily_rates(history)
+    legs = daily.where(F.col("currency") == home).select("date", "base", F.col("rate").cast("double").alias("home_rate"))
+    routes = daily.join(bounded_broadcast(legs), ["date", "base"]).withColumn("route", F.col("rate").cast("double") / F.col("home_rate"))
+    return routes.groupBy("date", "currency").agg(F.median("route").alias("rate"), F.count(F.lit(1)).alias("routes"))
+
+
 def typical_rates(history: DataFrame) -> DataFrame:
     """The exact median of each pair's usable rates, over all days, repeated rows counted; null codes
     are codes of their own. It is read off the counts of equal rates in ascending order, so a pair's
@@ -127,6 +137,12 @@ SELECT base, currency, CAST(date_trunc('month', date) AS DATE) AS month, count(*
 FROM d GROUP BY base, currency, month
 """
 
+RATES_IN_BAHT_SQL = f"""
+WITH d AS ({_DAILY})
+SELECT d.date, d.currency, median(CAST(d.rate AS DOUBLE) / CAST(h.rate AS DOUBLE)) AS rate, count(*) AS routes
+FROM d JOIN d h ON d.date = h.date AND d.base = h.base AND h.currency = 'THB' GROUP BY d.date, d.currency
+"""
+
 SUSPECT_QUOTES_SQL = """
 WITH t AS (SELECT base, currency, median(CAST(rate AS DOUBLE)) AS typical_rate FROM rate_history
            WHERE isfinite(rate) AND rate > 0 GROUP BY base, currency)

@@ -69,6 +69,14 @@ def parse_documents(lines: DataFrame, text_column: str = "value", with_unusable:
     )
 
 
+def judged_documents(replies: DataFrame) -> DataFrame:
+    """Every reply's run_date, whether it is ``landed``, and the date, base and rates of those that are."""
+    landed = status_ok("http_status") & reply_is_accepted(F.col("parsed.verdict"))
+    return assess_replies(replies).select(
+        "run_date", F.coalesce(landed, F.lit(False)).alias("landed"), *[F.when(landed, F.col(f"parsed.{c}")).alias(c) for c in ("date", "base", "rates")]
+    )
+
+
 def response_reject_counts(replies: DataFrame) -> DataFrame:
     """Replies per run date and verdict (the reject reason, or ``accepted``)."""
     verdicts = validate_responses(replies).select(

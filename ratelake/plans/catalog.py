@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.functions.codes import unify_code
 from ratelake.functions.text import parse_quote_ts, parse_rate, utc_day
 from ratelake.operators import clean as clean_ops
 from ratelake.operators import history as hist
@@ -20,6 +21,7 @@ from ratelake.plans import jobs
 from ratelake.schemas import HISTORY
 from ratelake.session import checkpoint_dir, configure, scratch_path
 from ratelake.sinks.files import CSV_READ_OPTIONS, land_documents, write_daily_csv as write_daily_files
+from ratelake.sinks import versions
 from ratelake.sinks.history_table import load_history_batches, read_history, write_history
 from ratelake.sources.files import read_landed_lines, read_validated_csv
 from ratelake.sources.rest import fetch_quotes
@@ -33,6 +35,8 @@ SELECT_START = dt.date(2023, 1, 1)
 SELECT_END = dt.date(2024, 12, 31)
 # Day of the rate_as_of lookup.
 AS_OF_DAY = dt.date(2025, 6, 30)
+# Currency that home_currency_rates restates the history in.
+HOME_CURRENCY = "THB"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -295,6 +299,27 @@ def history_load_changes(spark, folder):
     return hist.load_changes(_table(spark, folder, "rate_history"), batches)
 
 
+def versioned_history(spark, folder):
+    """Every row the history ever held, with the run dates that brought and replaced it."""
+    path = scratch_path(spark, "versions")
+    versions.start_versions(_table(spark, folder, "rate_history"), path)
+    versions.add_versions(hist.conform(_table(spark, folder, "validated_quotes")), path)
+    return versions.read_versions(spark, path)
+
+
+def backfill_missing_quotes(spark, folder):
+    """The history table after filling the days and bases it lacked from landed documents."""
+    history = new_history(spark, _table(spark, folder, "rate_history"))
+    jobs.backfill_history(spark, _table(spark, folder, "snapshot_docs"), history)
+    return read_history(spark, history)
+
+
+def unify_currency_codes(spark, folder):
+    """Validated quotes with every base and currency in one spelling."""
+    validated = _table(spark, folder, "validated_quotes")
+    return validated.select("run_date", "date", unify_code("base").alias("base"), unify_code("currency").alias("currency"), "rate")
+
+
 def quarantine_suspect_quotes(spark, folder):
     """Validated quotes set aside because their rate is far off their pair's history."""
     validated = _table(spark, folder, "validated_quotes")
@@ -305,6 +330,16 @@ def quarantine_suspect_quotes(spark, folder):
 # Reports.
 
 
+def daily_run_report(spark, folder):
+    """Per run date: replies, landed documents, entries, quotes, and what still stands of them."""
+    return jobs.run_report(_table(spark, folder, "quote_responses"))
+
+
+def home_currency_rates(spark, folder):
+    """The history restated in the home currency, whatever base was quoted."""
+    return rates.rates_in(_table(spark, folder, "rate_history"), HOME_CURRENCY)
+
+
 def cross_rate_check(spark, folder):
     """Pairs quoted both ways on a day, and whether the two rates agree."""
     return rates.cross_rate_check(_table(spark, folder, "rate_history"))
@@ -405,3 +440,18 @@ def incremental_snapshot_load(spark, folder):
         state=scratch_path(spark, "fold-state"),
         checkpoint=scratch_path(spark, "stream-checkpoint"),
     )
+
+
+def live_rate_board(spark, folder):
+    """The newest valid quote of every pair, from replies read as a stream."""
+    from ratelake.streaming.board_stream import live_rate_board as run
+    from ratelake.streaming.sources import table_glob
+
+    configure(spark)
+    return run(
+        spark,
+        table_glob(folder, "quote_responses"),
+        board=f"ratelake_board_{uuid.uuid4().hex[:12]}",
+        checkpoint=scratch_path(spark, "stream-checkpoint"),
+        folder=scratch_path(spark, "board"),
+    )

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.operators.clean import clean_quotes
-from ratelake.operators.history import accepted_batches, conform, latest_run_wins, load_batches, refused_runs
+from ratelake.operators.history import accepted_batches, compare_days, conform, latest_run_wins, load_batches, missing_quotes, refused_runs
+from ratelake.operators.joins import KeyTable, join_null_safe
 from ratelake.operators.rates import judge_quotes
-from ratelake.operators.replies import accepted_documents
+from ratelake.operators.replies import accepted_documents, judged_documents
 from ratelake.operators.snapshots import flatten_rates, rate_count
 from ratelake.schemas import VALIDATED_COLUMNS
 from ratelake.sinks.files import clear_run_dates, land_documents, write_csv_by_run_date, write_daily_csv
-from ratelake.sinks.history_table import load_history_batches, read_history, write_history
+from ratelake.session import checkpoint_dir
+from ratelake.sinks.history_table import append_history, load_history_batches, read_history, write_days, write_history
 from ratelake.sinks.layout import cluster_by
 from ratelake.sources.files import read_flat_archive, read_landed_lines
 from ratelake.sources.rest import fetch_quotes
@@ -171,6 +173,61 @@ def rebuild_history(spark: SparkSession, docs: DataFrame, history: str) -> list:
     return refused
 
 
+def backfill_history(spark: SparkSession, docs: DataFrame, history: str) -> int:
+    """Add quotes of landed documents for each day and base that the history table has no row of; all
+    it holds stays as it is. Of several runs with the same day and base the latest counts. Quotes without
+    a readable date cannot be placed: their number is logged and returned. A second backfill adds nothing.
+    """
+    quotes = conform(validate_snapshots(docs)).persist()
+    try:
+        undated = quotes.where(F.col("date").isNull()).count()
+        if undated:
+            log.warning("left out %d quotes without a readable date", undated)
+        append_history(missing_quotes(read_history(spark, history), quotes), history)
+    finally:
+        quotes.unpersist()
+    return undated
+
+
+def repair_target(spark: SparkSession, first: str, second: str) -> DataFrame:
+    """Bring the second history table back in line with the first: just the days that differ are replaced
+    by the first one's rows. Returns these days with their missing_rows and surplus_rows."""
+    right = read_history(spark, first)
+    differing = KeyTable(compare_days(right, read_history(spark, second)))
+    if differing.rows:
+        fresh = join_null_safe(right, differing.side("date"), ["date"], "left_semi").persist()
+        try:
+            write_days(fresh, second, differing.frame)
+        finally:
+            fresh.unpersist()
+    return differing.frame
+
+
+def run_report(replies: DataFrame) -> DataFrame:
+    """Per run date, what its replies came to in :func:`daily_run`: replies; landed documents; entries of
+    their rates; quotes left after cleaning; whether the history refused them; and standing_quotes, those
+    that no later run has replaced.
+
+    Bodies are parsed once. The rest follows from the number of quotes per run date and quote day.
+    """
+    checkpoint_dir(replies.sparkSession)
+    docs = judged_documents(replies).checkpoint()
+    came = docs.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("replies"), F.count_if("landed").alias("landed"), F.sum(F.coalesce(F.size("rates"), F.lit(0)).cast("long")).alias("entries")
+    )
+    quotes = conform(validate_snapshots(docs.where("landed")))
+    per_day = KeyTable(quotes.groupBy("run_date", "date").agg(F.count(F.lit(1)).alias("n"))).frame
+    latest = accepted_batches(per_day).groupBy("date").agg(F.max("run_date").alias("run_date")).withColumn("stands", F.lit(True))
+    left = per_day.join(latest, ["date", "run_date"], "left").groupBy("run_date").agg(
+        F.sum("n").alias("quotes"), F.max(F.col("date").isNull()).alias("refused"), F.sum(F.when(F.col("stands"), F.col("n"))).alias("standing_quotes")
+    )
+    none = F.lit(0).cast("long")
+    return came.join(left, "run_date", "left").select(
+        "run_date", "replies", "landed", "entries", F.coalesce("quotes", none).alias("quotes"), F.coalesce("refused", F.lit(False)).alias("refused"),
+        F.coalesce("standing_quotes", none).alias("standing_quotes"),
+    )
+
+
 def publish(spark: SparkSession, validated: DataFrame, targets: list[str]) -> list:
     """Load the same validated batches into several history tables, in order.
 

@@ -27,6 +27,9 @@ from ratelake.sinks.layout import cluster_by
 
 log = logging.getLogger(__name__)
 
+# Folder of the rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 _TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -62,6 +65,38 @@ def history_location(spark: SparkSession, name: str) -> str:
     return details.where("col_name = 'Location'").first()["data_type"]
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def write_table(rows: DataFrame, name: str, folder: str | None = None) -> None:
+    """Replace a small unpartitioned table, or create it under ``folder`` (default: the warehouse).
+    Readers see the old rows until all new ones are written."""
+    spark, table = rows.sparkSession, _quoted(name)
+    exists = history_exists(spark, name)
+    if exists:
+        folder = history_location(spark, name).rpartition("/")[0]
+    elif folder is None:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+    version = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(version)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_text(version)}")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_sql_text(version)}")
+
+
+def append_history(rows: DataFrame, name: str) -> None:
+    """Add rows to the table and leave all it holds as it is."""
+    held = rows.select(*HISTORY_COLUMNS).persist()
+    try:
+        # Inserts bind by position, with the partition column last.
+        cluster_by(held, "date").select("base", "currency", "rate", "date").write.insertInto(_quoted(name))
+    finally:
+        held.unpersist()
+
+
 def write_history(rows: DataFrame, name: str, folder: str | None = None) -> None:
     """Replace the whole table, or create it under ``folder`` (default: the warehouse). A write that
     fails leaves the table as it was."""
@@ -77,12 +112,12 @@ def write_history(rows: DataFrame, name: str, folder: str | None = None) -> None
         cluster_by(data, "date").write.partitionBy("date").parquet(version)
     finally:
         data.unpersist()
-    place = version.replace("\\", "\\\\").replace("'", "\\'")
+    place = _sql_text(version)
     if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{place}'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {place}")
     else:
         with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
-            spark.sql(f"CREATE TABLE {table} (date DATE, base STRING, currency STRING, rate FLOAT) USING parquet PARTITIONED BY (date) LOCATION '{place}'")
+            spark.sql(f"CREATE TABLE {table} (date DATE, base STRING, currency STRING, rate FLOAT) USING parquet PARTITIONED BY (date) LOCATION {place}")
 
 
 def write_days(rows: DataFrame, name: str, days: DataFrame, counts: KeyTable | None = None) -> None:
@@ -95,10 +130,10 @@ def write_days(rows: DataFrame, name: str, days: DataFrame, counts: KeyTable | N
     with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         ordered.write.insertInto(_quoted(name), overwrite=True)
     held = counts.frame if counts else rows
-    emptied = [r[0] for r in days.select("date").distinct().join(held.select("date").distinct(), "date", "left_anti").collect()]
+    emptied = [r[0] for r in join_null_safe(days.select("date").distinct(), held.select("date").distinct(), ["date"], "left_anti").collect()]
     location = history_location(spark, name)
     for day in emptied:
-        ordered.drop("date").limit(0).write.mode("overwrite").parquet(f"{location}/date={day}")
+        ordered.drop("date").limit(0).write.mode("overwrite").parquet(f"{location}/date={day or NO_DAY}")
 
 
 def _latest_rows(batches: DataFrame) -> tuple[list, DataFrame, KeyTable]:

@@ -5,6 +5,7 @@ import pytest
 
 from ratelake.operators import clean, history, rates, reports, snapshots
 from ratelake.plans import catalog
+from ratelake.sinks import versions
 from ratelake.sources.tables import FEED_TABLES
 from tests.helpers import bag
 
@@ -36,6 +37,8 @@ CASES = {
     "rate_history_summary": reports.RATE_HISTORY_SUMMARY_SQL,
     "cross_rate_check": rates.CROSS_RATE_CHECK_SQL,
     "monthly_rates": rates.MONTHLY_RATES_SQL,
+    "home_currency_rates": rates.RATES_IN_BAHT_SQL,
+    "versioned_history": versions.VERSIONED_HISTORY_SQL,
     "quarantine_suspect_quotes": rates.SUSPECT_QUOTES_SQL,
 }
 
