@@ -24,7 +24,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # Longer texts are encoded as a tree.
-LEAF_CHARS = 512
+LEAF_CHARS = 2048
 WINDOW_CHARS = 64
 
 _STABLE = re.compile(r"(?<=\S)[ \n]")
