@@ -3,18 +3,16 @@
 Writers disguise words with digits and symbols (``1d10t``), spaces (``i d i o t``) and repeated
 letters (``idiiiot``). Such a stretch is a lattice of the letters and word breaks it may stand for.
 A Viterbi search finds the likeliest words in it under a character language model of the whole
-corpus. The
-restored text is then scored by words and word beginnings that labelled toxic texts have and
-others have not.
+corpus. The restored text is then scored by logistic regression over all its words and word beginnings.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +22,16 @@ from pyspark.sql import functions as F
 from ratelake.llm.sampling import binary, labelled_sample
 
 TRAINING_DOCS = 12_000
-# Signs of toxicity that are considered.
-# A sign must explain so many toxic texts that stronger signs do not, or occur in so large a share
-# of them. So the words that copies of one toxic text share do not become signs.
-SIGNS = 2_000
-LEAST_TEXTS = 3
-COMMON_SHARE = 0.12
-LEAST_WEIGHT = 3.0
+EPOCHS = 5
+# Share of a text's features that each pass learns from, chosen at random. So a word that mostly stands
+# beside a stronger one gets a weight too.
+KEPT = 0.5
+# Of the harmless texts learned from, at most this share scores ALARM or more.
+ALARM, FALSE_ALARMS = 0.7, 0.005
+# Evidence that a feature must gather before it gets a weight. With one toxic text in ten, it has to
+# tell about four of them apart, so the words that two or three copies of one text share get none.
+LEAST_EVIDENCE = 10.0
 STEMS = (4, 5, 6)
-# Weight of a text without any sign.
-NO_SIGN = -2.0
 
 # Letters that digits and symbols stand for.
 LOOKALIKES = {
@@ -169,79 +167,92 @@ class Deobfuscator:
 _BREAK = re.compile(r"[\W\d_]+")
 
 
-def signs_of(text: str) -> set[str]:
-    """Words (`` word ``) and word beginnings (`` wor``) of a text in lower case."""
+def word_features(word: str) -> list[int]:
+    """A word (`` word ``) and its beginnings (`` wor``), hashed."""
+    return [crc32(f" {word} ".encode()), *(crc32(f" {word[:n]}".encode()) for n in STEMS if len(word) >= n)]
+
+
+def text_features(text: str) -> np.ndarray:
+    """The distinct features of a text in lower case."""
     words = set(_BREAK.split(text)) - {""}
-    return {f" {w} " for w in words} | {" " + w[:n] for n in STEMS for w in words if len(w) >= n}
+    return np.unique(np.fromiter((f for w in words for f in word_features(w)), np.uint32))
+
+
+def fit_weights(texts: list[np.ndarray], labels: np.ndarray) -> tuple[dict[int, float], float]:
+    """Weights by feature, and the bias, of a logistic regression in which both labels weigh alike.
+
+    Features are learned text by text, each at a pace that slows with what it has learned, and stay at
+    zero until they have gathered LEAST_EVIDENCE (the FTRL-proximal method). No weight is negative, as
+    harmless words around an insult do not excuse it. With one label only, or none, just the bias
+    tells."""
+    toxic, clean = int((labels == 1).sum()), int((labels == 0).sum())
+    if not toxic or not clean:
+        return {}, math.log((toxic + 0.5) / (clean + 0.5))
+    names, places = np.unique(np.concatenate(texts), return_inverse=True)
+    each = np.split(places, np.cumsum([len(t) for t in texts])[:-1])
+    part = np.where(labels == 1, len(labels) / toxic, len(labels) / clean) / 2
+    evidence, squares = np.zeros(len(names)), np.zeros(len(names))
+
+    def weights(at: np.ndarray | slice) -> np.ndarray:
+        return np.maximum(0, evidence[at] - LEAST_EVIDENCE) / (0.1 + np.sqrt(squares[at]))
+
+    bias, bias_squares = 0.0, 1e-8
+    rng = np.random.default_rng(0)
+    for _ in range(EPOCHS):
+        for i in rng.permutation(len(each)):
+            at = each[i][rng.random(len(each[i])) < KEPT]
+            now = weights(at)
+            error = (_sigmoid(now.sum() + bias) - labels[i]) * part[i]
+            before = squares[at]
+            squares[at] = before + error**2
+            evidence[at] += (np.sqrt(squares[at]) - np.sqrt(before)) * now - error
+            bias_squares += error**2
+            bias -= 0.1 * error / math.sqrt(bias_squares)
+    found = weights(slice(None))
+    # Whole texts have more features than those learned from, so harmless ones may score too high.
+    harmless = np.array([found[at].sum() for at, y in zip(each, labels) if not y])
+    bias = min(bias, math.log(ALARM / (1 - ALARM)) - float(np.quantile(harmless, 1 - FALSE_ALARMS)) - 0.01)
+    return {int(names[i]): float(found[i]) for i in np.flatnonzero(found)}, bias
+
+
+def _sigmoid(x: float) -> float:
+    return 1 / (1 + math.exp(-min(30.0, max(-30.0, x))))
 
 
 class ToxicityModel:
-    def __init__(self, restorer: Deobfuscator, weights: dict[str, float], prior: float):
-        self.restorer, self.weights, self.prior = restorer, weights, prior
+    """Restores a text and adds up the weights of its distinct features. Features without a weight,
+    and so an empty text too, leave the score at the bias."""
 
-    def score(self, text: str) -> float:
-        import ahocorasick
-
-        if not hasattr(self, "_automaton"):
-            self._automaton = ahocorasick.Automaton()
-            for sign, weight in self.weights.items():
-                self._automaton.add_word(sign, (sign, weight))
-            if self.weights:
-                self._automaton.make_automaton()
-        found = {}
-        if self.weights:
-            plain = " " + _BREAK.sub(" ", self.restorer.restore(text)) + " "
-            found = {sign: weight for _, (sign, weight) in self._automaton.iter(plain)}
-        # The strongest sign counts in full, the others add less and less.
-        total = sum(w / 2**i for i, w in enumerate(sorted(found.values(), reverse=True))) or NO_SIGN
-        return 1 / (1 + math.exp(-(self.prior + total)))
+    def __init__(self, restorer: Deobfuscator, weights: dict[int, float], bias: float):
+        self.restorer, self.weights, self.bias = restorer, weights, bias
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "_automaton"}
+    def _weighted(self, word: str) -> tuple[int, ...]:
+        return tuple(f for f in word_features(word) if f in self.weights)
 
+    def score(self, text: str) -> float:
+        if not hasattr(self, "_known"):
+            self._known = lru_cache(200_000)(self._weighted)
+        words = set(_BREAK.split(self.restorer.restore(text))) - {""}
+        found = set().union(*map(self._known, words))
+        return _sigmoid(self.bias + math.fsum(self.weights[f] for f in found))
 
-def choose_signs(texts: list[list[str]], weights: dict[str, float]) -> dict[str, float]:
-    """Signs that cover the toxic texts, picked one by one: each time the one that occurs in most
-    texts without a sign so far, on a tie the first in the alphabet."""
-    total = Counter(s for t in texts for s in set(t))
-    chosen = {s for s, n in total.items() if n >= max(LEAST_TEXTS, COMMON_SHARE * len(texts))}
-    open_texts = [set(t) for t in texts if not chosen & set(t)]
-    while counts := Counter(s for t in open_texts for s in t):
-        best = min(counts, key=lambda s: (-counts[s], s))
-        if counts[best] < LEAST_TEXTS:
-            break
-        chosen.add(best)
-        open_texts = [t for t in open_texts if best not in t]
-    return {s: weights[s] for s in chosen}
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "_known"}
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Character counts come from all documents, signs from about TRAINING_DOCS labelled ones."""
+    """Character counts come from all documents, weights from about TRAINING_DOCS labelled ones. Their
+    texts are restored where the rows are; only hashed features reach the driver."""
     restorer = Deobfuscator(gram_counts(docs, text_column))
 
-    @F.arrow_udf("array<string>")
-    def signs(texts: pa.Array) -> pa.Array:
-        return pa.array([list(signs_of(restorer.restore(t))) for t in texts.to_pylist()], pa.list_(pa.string()))
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([text_features(restorer.restore(t)).tobytes() for t in texts.to_pylist()], pa.binary())
 
     sample = labelled_sample(docs, binary(labels, label_column), id_column, text_column, label_column, TRAINING_DOCS)
-    sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    found = (
-        sample.select("label", F.explode(signs("text")).alias("sign"))
-        .groupBy("sign")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(F.col("toxic") >= LEAST_TEXTS)
-        .withColumn("weight", weight)
-        .where(F.col("weight") >= LEAST_WEIGHT)
-        .orderBy(F.desc(F.col("toxic") * F.col("weight")), "sign")
-        .limit(SIGNS)
-    )
-    weights = {r.sign: r.weight for r in found.collect()}
-    known = sorted(weights)
-    held = sample.where("label = 1").select(F.array_intersect(signs("text"), F.lit(known)).alias("signs")) if known else None
-    weights = choose_signs([r.signs for r in held.collect()], weights) if known else {}
-    return ToxicityModel(restorer, weights, math.log((toxic + 1) / (clean + 1)))
+    found = sample.select("label", features("text").alias("features")).collect()
+    weights = fit_weights([np.frombuffer(r.features, np.uint32) for r in found], np.array([r.label for r in found], float))
+    return ToxicityModel(restorer, *weights)
 
 
 def score(model, text: Column) -> Column:

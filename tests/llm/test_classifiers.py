@@ -88,3 +88,33 @@ def test_one_label_or_none(spark, judged):
     for labels in (judged.limit(0), judged.where("quality = 1 and toxic = 0")):
         assert 0 <= quality.learn(docs, labels).score(*quality._bags([quality.encode_passages(b"x")]))[0] <= 1
         assert 0 <= toxicity.learn(docs, labels).score("x") <= 1
+
+
+def test_toxicity_weights():
+    """Made-up features: 1 marks toxic texts, 2 marks others, 3 is in all, the rest are rare."""
+    rng = np.random.default_rng(1)
+    labels = (np.arange(600) % 6 == 0).astype(float)
+    texts = [np.array([1 if y else 2, 3, *rng.integers(100, 10_000, 5)], np.uint32) for y in labels]
+    weights, bias = toxicity.fit_weights(texts, labels)
+    assert weights[1] > 1 and weights.get(2, 0) <= 0 and abs(weights.get(3, 0)) < weights[1]
+    assert len(weights) <= 3
+    assert toxicity.fit_weights(texts[:1], labels[:1])[0] == {} == toxicity.fit_weights([], np.zeros(0))[0]
+
+
+def test_likeliest_reading():
+    """The search finds the cheapest of all readings of a short word, tried one by one."""
+    import itertools
+
+    counts = toxicity.count_grams(" ".join(plain(i) for i in range(50)).encode()).astype(float)
+    restorer = toxicity.Deobfuscator(counts)
+
+    def cost(word):
+        context, total = 0, 0.0
+        for c in word + " ":
+            at = context * toxicity._ORDER + (toxicity._code(c) if c != " " else 0)
+            total, context = total + float(restorer.cost[at]), at % toxicity._ORDER ** (toxicity._GRAM - 1)
+        return total
+
+    for hidden in ("w4t3r", "h0u5e", "r1v3r", "9r33n"):
+        readings = ["".join(r) for r in itertools.product(*[toxicity.LOOKALIKES.get(c, c) for c in hidden])]
+        assert restorer.restore_word(hidden) == min(readings, key=cost)
