@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -167,15 +168,16 @@ class Deobfuscator:
 _BREAK = re.compile(r"[\W\d_]+")
 
 
-def word_features(word: str) -> list[int]:
+@lru_cache(200_000)
+def word_features(word: str) -> tuple[int, ...]:
     """A word (`` word ``) and its beginnings (`` wor``), hashed."""
-    return [crc32(f" {word} ".encode()), *(crc32(f" {word[:n]}".encode()) for n in STEMS if len(word) >= n)]
+    return crc32(f" {word} ".encode()), *(crc32(f" {word[:n]}".encode()) for n in STEMS if len(word) >= n)
 
 
 def text_features(text: str) -> np.ndarray:
     """The distinct features of a text in lower case."""
     words = set(_BREAK.split(text)) - {""}
-    return np.unique(np.fromiter((f for w in words for f in word_features(w)), np.uint32))
+    return np.fromiter(set(chain.from_iterable(map(word_features, words))), np.uint32)
 
 
 def fit_weights(texts: list[np.ndarray], labels: np.ndarray) -> tuple[dict[int, float], float]:
@@ -227,13 +229,13 @@ class ToxicityModel:
         self.restorer, self.weights, self.bias = restorer, weights, bias
 
     def _weighted(self, word: str) -> tuple[int, ...]:
-        return tuple(f for f in word_features(word) if f in self.weights)
+        return tuple(f for f in word_features.__wrapped__(word) if f in self.weights)
 
     def score(self, text: str) -> float:
         if not hasattr(self, "_known"):
             self._known = lru_cache(200_000)(self._weighted)
         words = set(_BREAK.split(self.restorer.restore(text))) - {""}
-        found = set().union(*map(self._known, words))
+        found = set(chain.from_iterable(map(self._known, words)))
         return _sigmoid(self.bias + math.fsum(self.weights[f] for f in found))
 
     def __getstate__(self) -> dict:
