@@ -42,11 +42,18 @@ LOOKALIKES = {
 _LETTER = r"[^\W\d_]"
 _SYMBOL = r"[0-9@$!|+]"
 _ANY = r"(?:[^\W_]|[@$!|+])"
-_HIDDEN = re.compile(
-    rf"(?<![^\W_@$!|+])(?:"
-    rf"{_ANY}(?:[ .*_-]{_ANY}(?![^\W_])){{2,}}"  # s p a c e d
-    rf"|(?={_LETTER}*+{_SYMBOL}|{_ANY}*?({_LETTER})\1\1){_ANY}++)"  # d1sgu1$ed or repeaaated
-)
+_REPEATED = re.compile(rf"({_LETTER})\1\1")
+
+
+def _hidden(*signs: str) -> re.Pattern:
+    """Finds stretches that are s p a c e d out, or begin with one of the signs of a disguise."""
+    return re.compile(rf"(?<![^\W_@$!|+])(?:{_ANY}(?:[ .*_-]{_ANY}(?![^\W_])){{2,}}|(?={'|'.join(signs)}){_ANY}++)")
+
+
+_WITH_SYMBOL = rf"{_LETTER}*+{_SYMBOL}"  # d1sgu1$ed
+_HIDDEN = _hidden(_WITH_SYMBOL)
+# Slower, so only for texts that have a repeaaated letter.
+_HIDDEN_OR_REPEATED = _hidden(_WITH_SYMBOL, rf"{_ANY}*?({_LETTER})\1\1")
 _HAS_LETTER = re.compile(_LETTER)
 _RUN = re.compile(r"(.)\1\1+", re.DOTALL)
 # Costs, in nats, of reading a symbol as a letter, and of skipping a separator or repeated letter.
@@ -152,7 +159,8 @@ class Deobfuscator:
         """A text in lower case with its disguised words restored."""
         if not hasattr(self, "_known"):
             self._known = lru_cache(100_000)(self.restore_word)
-        return _HIDDEN.sub(self._restored, text.lower())
+        text = text.lower()
+        return (_HIDDEN_OR_REPEATED if _REPEATED.search(text) else _HIDDEN).sub(self._restored, text)
 
     def _restored(self, found: re.Match) -> str:
         if not _HAS_LETTER.search(found[0]):
