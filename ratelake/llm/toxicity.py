@@ -198,8 +198,8 @@ def fit_weights(texts: list[np.ndarray], labels: np.ndarray) -> tuple[dict[int,
     toxic, clean = int((labels == 1).sum()), int((labels == 0).sum())
     if not toxic or not clean:
         return {}, math.log((toxic + 0.5) / (clean + 0.5))
-    names, places = np.unique(np.concatenate(texts), return_inverse=True)
-    each = np.split(places, np.cumsum([len(t) for t in texts])[:-1])
+    names = np.unique(np.concatenate(texts))
+    each = [np.searchsorted(names, t).astype(np.int32) for t in texts]
     part = np.where(labels == 1, len(labels) / toxic, len(labels) / clean) / 2
     evidence, squares = np.zeros(len(names)), np.zeros(len(names))
 
