@@ -16,30 +16,42 @@ from ratelake.schemas import HISTORY_COLUMNS
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]{0,62}$")
 
 # Column types of the target table; the rate is a 4-byte REAL.
-TABLE_COLUMN_TYPES = "date DATE, base VARCHAR(64), currency VARCHAR(64), rate REAL"
+COLUMN_TYPES = {"date": "DATE", "base": "VARCHAR(64)", "currency": "VARCHAR(64)", "rate": "REAL"}
 
 
 def quote_identifier(name: str) -> str:
-    """A validated, double-quoted SQL identifier."""
+    """A validated, double-quoted SQL identifier. Quoted names keep their case."""
     if not _IDENTIFIER.match(name):
         raise ValueError("invalid table identifier")
-    return f'"{name.upper()}"'
+    return f'"{name}"'
+
+
+def replace_statements(table: str, staging: str) -> list[str]:
+    """SQL that creates the table if absent and replaces the quote days that the staged rows hold."""
+    target, staged = quote_identifier(table), quote_identifier(staging)
+    columns = ", ".join(map(quote_identifier, HISTORY_COLUMNS))
+    types = ", ".join(f"{quote_identifier(c)} {COLUMN_TYPES[c]}" for c in HISTORY_COLUMNS)
+    return [
+        f"CREATE TABLE IF NOT EXISTS {target} ({types})",
+        f'DELETE FROM {target} WHERE "date" IN (SELECT "date" FROM {staged})',
+        f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staged}",
+    ]
 
 
 def load_jdbc(batch: DataFrame, url: str, table: str, properties: dict, staging: str | None = None) -> None:
     """Replace the batch's quote days in ``table`` in one transaction.
 
-    The batch must be conformed and hold no null day. Credentials travel only in
-    ``properties``; errors raised here never include them.
+    The batch must be conformed and hold no null day. Tables are named as the database stores them,
+    for PostgreSQL usually in lower case. Credentials travel only in ``properties``; errors raised
+    here never include them.
     """
-    target = quote_identifier(table)
-    stage = quote_identifier(staging or f"{table}_staging")
+    staging = staging or f"{table}_staging"
+    statements = replace_statements(table, staging)
     rows = batch.select(*HISTORY_COLUMNS)
-    if rows.where("date IS NULL").limit(1).count():
+    if not rows.where("date IS NULL").isEmpty():
         raise ValueError("batch holds a null quote date")
-    rows.write.mode("overwrite").option("createTableColumnTypes", TABLE_COLUMN_TYPES).jdbc(
-        url, stage.strip('"'), properties=properties
-    )
+    types = ", ".join(f"{c} {COLUMN_TYPES[c]}" for c in HISTORY_COLUMNS)
+    rows.write.mode("overwrite").option("createTableColumnTypes", types).jdbc(url, quote_identifier(staging), properties=properties)
     jvm = batch.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for key, value in properties.items():
@@ -49,15 +61,12 @@ def load_jdbc(batch: DataFrame, url: str, table: str, properties: dict, staging:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         try:
-            meta = conn.getMetaData().getTables(None, None, target.strip('"'), None)
-            if not meta.next():
-                stmt.executeUpdate(f"CREATE TABLE {target} ({TABLE_COLUMN_TYPES})")
-            stmt.executeUpdate(f"DELETE FROM {target} WHERE date IN (SELECT DISTINCT date FROM {stage})")
-            stmt.executeUpdate(f"INSERT INTO {target} SELECT date, base, currency, rate FROM {stage}")
+            for sql in statements:
+                stmt.executeUpdate(sql)
             conn.commit()
         except Exception:
             conn.rollback()
-            raise RuntimeError(f"load into {target} failed and was rolled back") from None
+            raise RuntimeError(f"load into {table} failed and was rolled back") from None
         finally:
             stmt.close()
     finally:

@@ -12,24 +12,11 @@ from ratelake.schemas import HISTORY
 from ratelake.sinks.history_table import history_location, load_history_batches, read_history, write_days, write_history
 from ratelake.sinks.layout import cluster_by
 from tests.helpers import assert_same_rows, bag
+from tests.plain_rules import replay
 
 D = dt.date
 BATCH_SCHEMA = "run_date date, date date, base string, currency string, rate float"
 
-
-def replay(table, batches, keys=("date",)):
-    """Apply batches one run date at a time, as the daily job does."""
-    rows = [tuple(r) for r in table]
-    for run in sorted({b[0] for b in batches}):
-        batch = [b[1:] for b in batches if b[0] == run]
-        if any(b[0] is None for b in batch):
-            continue
-        idx = [("date", "base", "currency", "rate").index(k) for k in keys]
-        held = {tuple(b[i] for i in idx) for b in batch if all(b[i] is not None for i in idx)}
-        rows = [r for r in rows if tuple(r[i] for i in idx) not in held] + batch
-    return rows
-
-
 TABLE = [
     (D(2025, 6, 11), "USD", "EUR", 1.0),
     (D(2025, 6, 12), "USD", "EUR", 2.0),

@@ -1,4 +1,4 @@
-"""Composite jobs against the operators they are made of."""
+"""Composite jobs against plain rules."""
 
 import datetime as dt
 
@@ -8,10 +8,10 @@ from ratelake.operators import history as hist
 from ratelake.operators import replies as reply_ops
 from ratelake.operators.snapshots import rate_count
 from ratelake.plans import jobs
-from ratelake.schemas import HISTORY
 from ratelake.sinks.history_table import read_history, write_history
 from ratelake.sinks.files import CSV_READ_OPTIONS
 from tests.helpers import assert_same_rows, bag
+from tests.plain_rules import py_batches, replay
 
 
 def odd(spark, data_dir, name):
@@ -21,20 +21,18 @@ def odd(spark, data_dir, name):
 def test_rebuild_equals_loading_onto_empty_table(spark, data_dir, history):
     docs = odd(spark, data_dir, "snapshot_docs")
     refused = jobs.rebuild_history(spark, docs, history)
-    batches = hist.conform(jobs.validate_snapshots(docs))
-    empty = spark.createDataFrame([], HISTORY)
-    assert_same_rows(read_history(spark, history), hist.load_batches(empty, batches).collect())
-    assert refused == [r[0] for r in hist.refused_runs(batches).orderBy("run_date").collect()]
+    batches = py_batches(docs.collect())
+    assert_same_rows(read_history(spark, history), replay([], batches))
+    assert refused == sorted({run for run, day, *_ in batches if day is None})
 
 
-def test_daily_run_equals_set_based_load(spark, data_dir, scratch, history):
+def test_daily_run_equals_loading_run_by_run(spark, data_dir, scratch, history):
     replies = odd(spark, data_dir, "quote_responses")
     start = odd(spark, data_dir, "rate_history")
     write_history(start, history)
     paths = dict(raw_path=f"{scratch}/raw", validated_path=f"{scratch}/validated", history=history)
     got = jobs.daily_run(spark, replies, **paths).collect()
-    snapshots = reply_ops.parse_snapshot_bodies(replies).drop("response_id")
-    expected = hist.load_batches(start, hist.conform(jobs.validate_snapshots(snapshots))).collect()
+    expected = replay(start.collect(), py_batches(reply_ops.parse_snapshot_bodies(replies).collect()))
     assert bag(got) == bag(expected)
     # Rerunning the same replies changes nothing.
     assert bag(jobs.daily_run(spark, replies, **paths).collect()) == bag(expected)
@@ -47,7 +45,7 @@ def test_publish_loads_both_targets_alike(spark, data_dir, history):
     for t in targets:
         write_history(start, t)
     jobs.publish(spark, validated, targets)
-    expected = hist.load_batches(start, hist.conform(validated)).collect()
+    expected = replay(start.collect(), [tuple(r) for r in hist.conform(validated).collect()])
     for t in targets:
         assert_same_rows(read_history(spark, t), expected)
 

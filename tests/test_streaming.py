@@ -7,15 +7,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.operators import history as hist
 from ratelake.operators import replies as reply_ops
 from ratelake.operators.clean import clean_quotes
-from ratelake.plans import jobs
 from ratelake.streaming import history_stream
 from ratelake.streaming.clean_stream import stream_clean_quotes
 from ratelake.streaming.history_stream import incremental_snapshot_load
 from ratelake.streaming.land_stream import stream_land_responses
 from tests.helpers import assert_same_rows
+from tests.plain_rules import py_batches, replay
 
 
 def split_table(df, folder, parts, key):
@@ -59,7 +58,7 @@ def test_incremental_load_equals_batch(spark, data_dir, scratch, history):
     split_table(docs, source, 4, "doc_id")
     state, cp = f"{scratch}/state", f"{scratch}/cp"
     got = incremental_snapshot_load(spark, source, start, history, state, cp, files_per_batch=1)
-    expected = hist.load_batches(start, hist.conform(jobs.validate_snapshots(docs))).collect()
+    expected = replay(start.collect(), py_batches(docs.collect()))
     assert_same_rows(got, expected)
     again = incremental_snapshot_load(spark, source, start, history, state, cp, files_per_batch=1)
     assert_same_rows(again, expected)
@@ -89,9 +88,6 @@ def test_incremental_load_handles_late_and_refusing_documents(spark, scratch, hi
         time.sleep(1.1)  # distinct modification times keep the arrival order
     state, cp = f"{scratch}/state", f"{scratch}/cp"
     got = incremental_snapshot_load(spark, source, start, history, state, cp, files_per_batch=1)
-    all_docs = spark.createDataFrame(docs, SNAPSHOT_DOC)
-    expected = hist.load_batches(start, hist.conform(jobs.validate_snapshots(all_docs))).collect()
-    assert_same_rows(got, expected)
     assert sorted((r["date"], r["currency"], r["rate"]) for r in got.collect()) == [
         (D(2025, 6, 10), "GBP", 8.0),
         (D(2025, 6, 12), "EUR", 1.0),
@@ -120,4 +116,4 @@ def test_incremental_load_resumes_after_a_stop(spark, data_dir, scratch, monkeyp
         incremental_snapshot_load(*args, files_per_batch=1)
     monkeypatch.undo()
     got = incremental_snapshot_load(*args, files_per_batch=1)
-    assert_same_rows(got, hist.load_batches(start, hist.conform(jobs.validate_snapshots(docs))).collect())
+    assert_same_rows(got, replay(start.collect(), py_batches(docs.collect())))
