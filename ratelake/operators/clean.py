@@ -3,7 +3,7 @@
 The order is fixed: the missing-rate filter, then whole-row deduplication on the raw text,
 then parsing. ``1.0`` and ``1.00`` are therefore two rows that become equal after parsing,
 and both stay. Catalyst moves the positive-rate filter below the deduplication, so only
-surviving rows are shuffled, once.
+surviving rows are shuffled, once, before they are compared.
 """
 
 from __future__ import annotations
@@ -15,17 +15,35 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.text import DEFAULT_SENTINELS, is_missing_rate, parse_quote_ts, parse_rate, utc_day
 
+# Rows that one task compares as a whole; they take some 100 to 200 MB.
+ROWS_PER_TASK = 250_000
+
 
 def drop_missing_rates(quotes: DataFrame, sentinels: Iterable[str] = DEFAULT_SENTINELS) -> DataFrame:
     """Keep rows whose rate is present: not null, not blank, not a sentinel (case matters)."""
     return quotes.where(~is_missing_rate("rate", sentinels))
 
 
+def spread_by_content(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``rows`` dealt out so that equal ones (in ``columns``, by default all) meet in one task, with
+    about ``ROWS_PER_TASK`` rows each.
+
+    Grouping whole rows keeps every distinct row of a task in memory. Few rows repeat, so grouping
+    them before the shuffle as well would hold a whole input split and save nothing. The rows are
+    counted first; streams, which cannot be, are left to the session's partition count.
+    """
+    if rows.isStreaming:
+        return rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    return rows.repartition(tasks, *(columns or rows.columns))
+
+
 def dedupe_quotes(quotes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct raw row, comparing ``columns`` (all columns by default) exactly."""
+    spread = spread_by_content(quotes, columns)
     if columns is None:
-        return quotes.distinct()
-    return quotes.dropDuplicates(list(columns))
+        return spread.distinct()
+    return spread.dropDuplicates(list(columns))
 
 
 def clean_quotes(
@@ -68,7 +86,7 @@ def clean_reject_counts(quotes: DataFrame, sentinels: Iterable[str] = DEFAULT_SE
     an early stage, or else gives n - 1 duplicates and one row assessed by the parse stages.
     """
     cols = quotes.columns
-    groups = quotes.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    groups = spread_by_content(quotes).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     rate = F.col("rate")
     trimmed = F.trim(rate)
     value = parse_rate(rate)

@@ -32,6 +32,14 @@ def test_dedupe_before_parse(spark):
     assert [r["rate"] for r in ops.clean_quotes(df).collect()] == [1.0, 1.0]
 
 
+def test_tasks_compare_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 50)
+    df = raw(spark, map(str, range(1, 1001)))
+    cleaned = ops.clean_quotes(df.union(df))
+    per_task = [r["count"] for r in cleaned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) <= 100
+
+
 def test_reject_counts_laws(spark, data_dir):
     for folder in ("odd", "sf0.001"):
         df = spark.read.parquet(str(data_dir / folder / "flat_quotes.parquet"))

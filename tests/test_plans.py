@@ -33,6 +33,12 @@ def test_cleaning_shuffles_once_and_stays_in_jvm(spark, folder):
     assert "Python" not in text
 
 
+@pytest.mark.parametrize("name", ["clean_quotes"])
+def test_whole_rows_are_compared_only_after_the_shuffle(spark, folder, name):
+    above, below = plan(getattr(catalog, name)(spark, folder)).split("Exchange hashpartitioning")
+    assert "HashAggregate" in above and "Aggregate" not in below
+
+
 def test_history_loads_broadcast_key_tables(spark, folder):
     for name in ("replace_by_date", "replay_loads_in_order", "latest_run_wins"):
         text = plan(getattr(catalog, name)(spark, folder))
