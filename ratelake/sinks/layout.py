@@ -1,10 +1,10 @@
 """Clustering rows for a write partitioned by a column (a quote day or a run date).
 
 Each partition value gets ``ceil(rows / rows_per_file)`` buckets, chosen by a hash of the row,
-and rows are hash-partitioned on (value, bucket) over a fixed number of tasks. A small value
-is written as one file; a value holding a large share of the rows is spread over several
-tasks and files instead of landing in one. Bucketing by row content is deterministic, so a
-retried task writes the same rows again.
+and rows are hash-partitioned on (value, bucket) over at least as many tasks as the session
+sets. A small value is written as one file; a value holding a large share of the rows is spread
+over several tasks and files instead of landing in one. Bucketing by row content is
+deterministic, so a retried task writes the same rows again.
 """
 
 from __future__ import annotations
@@ -44,4 +44,7 @@ def cluster_by(
     salted = join_null_safe(rows, side, [column], "left").withColumn(
         "__bucket", F.pmod(F.xxhash64(*data_columns), F.coalesce(F.col("__buckets"), F.lit(1)))
     )
-    return salted.repartition(write_tasks(rows), column, "__bucket").select(*data_columns)
+    # A write by partition sorts a task's rows in memory, so the tasks grow in number with the rows.
+    n_rows = counts.frame.agg(F.sum("n_rows")).first()[0] or 0
+    tasks = max(write_tasks(rows), -(-n_rows // rows_per_file))
+    return salted.repartition(tasks, column, "__bucket").select(*data_columns)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.functions.text import DEFAULT_SENTINELS, parse_quote_ts, parse_rate
-from ratelake.operators.clean import drop_missing_rates
+from ratelake.operators.clean import dedupe_quotes, drop_missing_rates
 from ratelake.schemas import RAW_QUOTE, RAW_QUOTE_COLUMNS
 from ratelake.sinks.files import parquet_exists
 from ratelake.sinks.layout import cluster_by
@@ -27,12 +27,17 @@ def raw_row_key(columns=RAW_QUOTE_COLUMNS):
     return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)
 
 
+def keyed_rates(batch: DataFrame, sentinels=DEFAULT_SENTINELS) -> DataFrame:
+    """The distinct rows of a micro-batch whose rate is above zero, with their keys."""
+    unique = dedupe_quotes(drop_missing_rates(batch.select(*RAW_QUOTE_COLUMNS), sentinels))
+    keyed = unique.withColumn("row_key", raw_row_key())
+    return keyed.withColumn("rate", parse_rate("rate")).where(F.col("rate") > 0)
+
+
 def append_clean_batch(batch: DataFrame, zone: str, sentinels=DEFAULT_SENTINELS) -> None:
     """Clean one micro-batch and append its new rows to the validated zone."""
     spark = batch.sparkSession
-    present = drop_missing_rates(batch.select(*RAW_QUOTE_COLUMNS), sentinels).distinct()
-    keyed = present.withColumn("row_key", raw_row_key())
-    kept = keyed.withColumn("rate", parse_rate("rate")).where(F.col("rate") > 0).persist()
+    kept = keyed_rates(batch, sentinels).persist()
     try:
         run_dates = [r[0] for r in kept.select("run_date").distinct().collect()]
         if not run_dates:

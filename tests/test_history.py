@@ -211,3 +211,8 @@ def test_rows_without_a_day_are_split_over_tasks(spark):
     clustered = cluster_by(rows, "date", rows_per_file=100)
     assert clustered.select(F.spark_partition_id()).distinct().count() > 1
     assert clustered.count() == 1000
+
+
+def test_write_tasks_grow_with_the_rows(spark):
+    rows = spark.range(1000).select(F.date_add(F.lit(D(2025, 1, 1)), (F.col("id") % 100).cast("int")).alias("date"), "id")
+    assert cluster_by(rows, "date", rows_per_file=20).rdd.getNumPartitions() == 50

@@ -10,6 +10,7 @@ from ratelake.operators import replies as reply_ops
 from ratelake.operators.snapshots import select_run_dates
 from ratelake.plans import catalog
 from ratelake.sinks.files import land_documents
+from ratelake.streaming.clean_stream import keyed_rates
 
 
 def plan(df) -> str:
@@ -39,6 +40,12 @@ def test_whole_rows_are_compared_only_after_the_shuffle(spark, folder, name):
     assert "HashAggregate" in above and "Aggregate" not in below
 
 
+def test_stream_compares_rows_only_after_the_shuffle(spark, folder):
+    batch = spark.read.parquet(f"{folder}/flat_quotes.parquet")
+    above, below = plan(keyed_rates(batch)).split("Exchange hashpartitioning")
+    assert "HashAggregate" in above and "Aggregate" not in below
+
+
 def test_history_loads_broadcast_key_tables(spark, folder):
     for name in ("replace_by_date", "replay_loads_in_order", "latest_run_wins"):
         text = plan(getattr(catalog, name)(spark, folder))
