@@ -34,7 +34,7 @@ def test_cleaning_shuffles_once_and_stays_in_jvm(spark, folder):
     assert "Python" not in text
 
 
-@pytest.mark.parametrize("name", ["clean_quotes", "clean_quotes_finite"])
+@pytest.mark.parametrize("name", ["dedupe_quotes", "clean_quotes", "clean_quotes_finite"])
 def test_whole_rows_are_compared_only_after_the_shuffle(spark, folder, name):
     above, below = plan(getattr(catalog, name)(spark, folder)).split("Exchange hashpartitioning")
     assert "HashAggregate" in above and "Aggregate" not in below
