@@ -7,7 +7,7 @@ import io
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from ratelake.functions.replies import with_parsed_reply
 from ratelake.operators.replies import parse_documents
 from ratelake.session import checkpoint_dir
 from ratelake.sinks.files import CSV_OPTIONS, CSV_READ_OPTIONS
+from ratelake.sinks.layout import write_tasks
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +37,31 @@ def read_landed_lines(
     return parse_documents(lines, "value", with_unusable).select("run_date", "date", "base", "rates")
 
 
-def read_document_files(spark: SparkSession, path: str, folders: str = "run_date date") -> DataFrame:
+# Endings of packed files, which only Spark's text reader unpacks.
+PACKED = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
+
+
+def read_document_files(spark: SparkSession, path: str, folders: str = "run_date date", packed: bool = False) -> DataFrame:
     """Documents stored one per file under ``path``, each file read whole, in one scan.
 
     ``folders`` declares the columns that the folder names hold (``run_date=YYYY-MM-DD``). Returns the
-    file path, these columns and ``value``, the file text.
+    file path, these columns and ``value``, the file text. The text of packed files (``.gz`` and the like)
+    is null; ``packed`` reads only these, and unpacks them.
     """
-    files = spark.read.schema(f"value string, {folders}").text(path, wholetext=True)
-    others = [c for c in files.columns if c != "value"]
-    return files.select(F.col("_metadata.file_path").alias("file"), *others, "value")
+    file = F.col("_metadata.file_path").alias("file")
+    if packed:
+        files = spark.read.schema(f"value string, {folders}").option("pathGlobFilter", f"*.{{{','.join(PACKED)}}}").text(path, wholetext=True)
+        return files.select(file, *[c for c in files.columns if c != "value"], "value")
+    # The text reader takes several times as long to open a file.
+    own = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.read.format("binaryFile").schema(f"{own}, {folders}").load(path)
+    text = F.when(~is_packed("path"), F.col("content").cast("string")).alias("value")
+    # Spark plans a task for every few dozen files, however small they are.
+    return files.select(file, *files.columns[4:], text).coalesce(write_tasks(files))
+
+
+def is_packed(file: str) -> Column:
+    return F.col(file).rlike(rf"\.({'|'.join(PACKED)})$")
 
 
 def scan_document_files(spark: SparkSession, path: str, folders: str = "run_date date") -> tuple[DataFrame, DataFrame]:
@@ -54,10 +71,15 @@ def scan_document_files(spark: SparkSession, path: str, folders: str = "run_date
     reply rules (numbers as written). ``rejects`` lists files whose text is not one usable
     document, with the reason; they are counted, never fatal. Every file is read and parsed once.
     """
-    files = read_document_files(spark, path, folders)
-    keep = [c for c in files.columns if c != "value"]
     checkpoint_dir(spark)
-    parsed = with_parsed_reply(files, "value", "doc").drop("value").checkpoint()
+
+    def parse(files):
+        return with_parsed_reply(files, "value", "doc").drop("value").checkpoint()
+
+    parsed = parse(read_document_files(spark, path, folders))
+    keep = [c for c in parsed.columns if c != "doc"]
+    if not parsed.where(is_packed("file")).isEmpty():
+        parsed = parsed.where(~is_packed("file")).unionByName(parse(read_document_files(spark, path, folders, packed=True)))
     good = parsed.where(F.col("doc.verdict").isNull()).select(
         *keep, F.col("doc.date").alias("date"), F.col("doc.base").alias("base"), F.col("doc.rates").alias("rates")
     )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import gzip
 import os
 
 import pytest
@@ -11,7 +12,8 @@ from ratelake.operators import replies as reply_ops
 from ratelake.plans import jobs
 from ratelake.schemas import VALIDATED_QUOTE
 from ratelake.sinks.files import CSV_OPTIONS, land_documents, write_daily_csv
-from ratelake.sources.files import read_flat_archive, read_landed_lines, read_validated_csv, scan_document_files
+from ratelake.sinks.layout import write_tasks
+from ratelake.sources.files import read_document_files, read_flat_archive, read_landed_lines, read_validated_csv, scan_document_files
 from tests.helpers import assert_same_rows
 
 D = dt.date
@@ -112,6 +114,24 @@ def test_document_files_are_parsed_once(spark, scratch):
     assert "ArrowEvalPython" not in good._jdf.queryExecution().toString()
 
 
+def test_many_document_files_take_few_tasks(spark, scratch):
+    """However many files there are; packed ones are read too. The documents are made up for the test."""
+    for k in range(150):
+        os.makedirs(f"{scratch}/docs/run_date=2025-06-{k % 3 + 10}", exist_ok=True)
+        with (gzip.open if k % 50 == 7 else open)(f"{scratch}/docs/run_date=2025-06-{k % 3 + 10}/{k}.json{'.gz' * (k % 50 == 7)}", "wb") as out:
+            out.write(b'{"rates": {"X": "%d\xc3\xa9"}}' % k)
+    # One task per file, as a large table of small files would get one for every few dozen.
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        assert read_document_files(spark, f"{scratch}/docs").rdd.getNumPartitions() == write_tasks(spark.range(1))
+        good, rejects = scan_document_files(spark, f"{scratch}/docs")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert_same_rows(good.select("run_date", F.col("rates")["X"]), [(D(2025, 6, k % 3 + 10), f"{k}é") for k in range(150)])
+    assert rejects.count() == 0
+
+
 def test_landed_lines_round_trip(spark, data_dir, scratch):
     replies = spark.read.parquet(str(data_dir / "odd" / "quote_responses.parquet"))
     raw = f"{scratch}/raw"
