@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.text import DEFAULT_SENTINELS, is_missing_rate, parse_quote_ts, parse_rate, utc_day
 
-# Rows that one task compares as a whole; they take some 100 to 200 MB.
+# Rows that one task compares as a whole, up to MAX_TASKS tasks; they take some 100 to 200 MB.
 ROWS_PER_TASK = 250_000
+# With more partitions than this (spark.shuffle.sort.bypassMergeThreshold), a shuffle sorts each
+# input split in memory, which takes far more than the rows compared by a task.
+MAX_TASKS = 200
 
 
 def drop_missing_rates(quotes: DataFrame, sentinels: Iterable[str] = DEFAULT_SENTINELS) -> DataFrame:
@@ -26,7 +29,7 @@ def drop_missing_rates(quotes: DataFrame, sentinels: Iterable[str] = DEFAULT_SEN
 
 def spread_by_content(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``rows`` dealt out so that equal ones (in ``columns``, by default all) meet in one task, with
-    about ``ROWS_PER_TASK`` rows each.
+    about ``ROWS_PER_TASK`` rows each, or more where that would take over ``MAX_TASKS`` tasks.
 
     Grouping whole rows keeps every distinct row of a task in memory. Few rows repeat, so grouping
     them before the shuffle as well would hold a whole input split and save nothing. The rows are
@@ -34,7 +37,7 @@ def spread_by_content(rows: DataFrame, columns: Sequence[str] | None = None) ->
     """
     if rows.isStreaming:
         return rows
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, min(MAX_TASKS, -(-rows.count() // ROWS_PER_TASK)))
     return rows.repartition(tasks, *(columns or rows.columns))
 
 

@@ -40,6 +40,13 @@ def test_tasks_compare_a_bounded_number_of_rows(spark, monkeypatch):
     assert sum(per_task) == 1000 and max(per_task) <= 100
 
 
+def test_large_tables_are_dealt_to_a_bounded_number_of_tasks(spark, monkeypatch):
+    """With more, each task of the shuffle would sort its whole input split in memory."""
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 1)
+    unique = ops.dedupe_quotes(raw(spark, map(str, range(1, 301))))
+    assert unique.rdd.getNumPartitions() == 200 and unique.count() == 300
+
+
 def test_reject_counts_laws(spark, data_dir):
     for folder in ("odd", "sf0.001"):
         df = spark.read.parquet(str(data_dir / folder / "flat_quotes.parquet"))
