@@ -47,6 +47,12 @@ def test_large_tables_are_dealt_to_a_bounded_number_of_tasks(spark, monkeypatch)
     assert unique.rdd.getNumPartitions() == 200 and unique.count() == 300
 
 
+def test_finite_rates_of_large_tables_take_a_bounded_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 1)
+    finite = ops.clean_quotes(raw(spark, ["nan", "1e400", *map(str, range(1, 301))]), finite_only=True)
+    assert finite.rdd.getNumPartitions() == 200 and finite.count() == 300
+
+
 def test_reject_counts_laws(spark, data_dir):
     for folder in ("odd", "sf0.001"):
         df = spark.read.parquet(str(data_dir / folder / "flat_quotes.parquet"))
